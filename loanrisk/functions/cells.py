@@ -4,6 +4,10 @@ Every parser gives null for text that it cannot read. Whether that drops a row,
 is merely reported is the caller's rule.
 """
 
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +48,11 @@ def null_if_missing(cell: Column) -> Column:
     return F.when(~cell.isin(*MISSING_TOKENS), cell)
 
 
+def all_present(columns: Iterable[str]) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the scan."""
+    return reduce(operator.and_, map(F.isnotnull, columns))
+
+
 def without_percent(cell: Column) -> Column:
     """The cell with every percent sign removed: rates are kept in percentage points."""
     return F.replace(cell, F.lit("%"))

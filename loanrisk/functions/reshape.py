@@ -6,14 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def named(**columns: Column) -> list[Column]:
-    """Columns under the names of their keywords, for ``select`` and ``agg``."""
-    return [column.alias(name) for name, column in columns.items()]
-
-
 def record(**fields: Column) -> Column:
     """A struct with the given fields."""
-    return F.struct(*named(**fields))
+    return F.struct(*[field.alias(name) for name, field in fields.items()])
 
 
 def as_rows(records: Iterable[Column]) -> Column:

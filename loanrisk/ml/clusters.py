@@ -2,14 +2,15 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.ml.features import VECTOR, standardized
+from loanrisk.ml.features import VECTOR, WEIGHT, standardized
 from loanrisk.ml.splits import SEED
 from loanrisk.operators.scaling import stable_layout
 
 _AXES = ("int_rate", "loan_amnt", "annual_inc")
+_CELLS_PER_DEVIATION = 10
 
 
 def borrower_clusters(loans: DataFrame, clusters: int = 5, seed: int = SEED) -> DataFrame:
@@ -18,18 +19,38 @@ def borrower_clusters(loans: DataFrame, clusters: int = 5, seed: int = SEED) ->
     Amount and income enter as logarithms, so that a few huge ones do not claim a cluster of their
     own. Clusters are numbered from 1 by ascending mean interest rate.
     """
-    positive = loans.where(F.least(*[F.coalesce(name, F.lit(0)) for name in _AXES]) > 0)
-    row_count = positive.count()
-    if row_count == 0:
-        return positive.select("id", "grade", F.lit(1).alias("cluster"))
+    positive = loans.where("loan_amnt > 0 AND int_rate > 0 AND annual_inc > 0")
     logarithms = {name: F.log(name) for name in ("loan_amnt", "annual_inc")}
-    stored = stable_layout(positive.select("id", "grade", *_AXES), row_count, "id")
-    points = standardized(stored.withColumns(logarithms), _AXES).withColumn(
-        VECTOR, array_to_vector(F.array(*_AXES))
+    points = standardized(positive.withColumns(logarithms), _AXES)
+    assigned = points.withColumn("centre", _nearest(_fit_centres(points, clusters, seed)))
+    rates = assigned.groupBy("centre").agg(F.avg("int_rate").alias("rate"))
+    by_rate = [row.centre for row in rates.orderBy("rate", "centre").take(clusters)]
+    cluster = F.array_position(F.lit(by_rate).cast("array<int>"), F.col("centre"))
+    return assigned.select("id", "grade", cluster.cast("int").alias("cluster"))
+
+
+def _fit_centres(points: DataFrame, clusters: int, seed: int) -> list[list[float]]:
+    """K-means on the weighted cells of a fine grid, so that its iterations do not reread loans."""
+    cells = stable_layout(
+        points.groupBy(F.array(*[F.floor(F.col(axis) * _CELLS_PER_DEVIATION) for axis in _AXES]))
+        .agg(F.array(*[F.round(F.avg(axis), 6) for axis in _AXES]), F.count("*"))
+        .toDF("cell", "mean", WEIGHT),
+        "cell",
     )
-    model = KMeans(featuresCol=VECTOR, k=clusters, seed=seed, maxIter=100, tol=2e-3).fit(points)
-    assigned = model.transform(points)
-    rates = assigned.groupBy("prediction").agg(F.avg("int_rate").alias("rate"))
-    by_rate = [row["prediction"] for row in rates.orderBy("rate", "prediction").take(clusters)]
-    cluster = F.array_position(F.lit(by_rate), F.col("prediction")).cast("int")
-    return assigned.select("id", "grade", cluster.alias("cluster"))
+    few = [row["mean"] for row in cells.take(clusters + 1)]
+    if len(few) <= clusters:
+        return few or [[0.0] * len(_AXES)]
+    kmeans = KMeans(k=clusters, weightCol=WEIGHT, seed=seed, maxIter=100, tol=2e-3)
+    model = kmeans.fit(cells.withColumn(VECTOR, array_to_vector(F.col("mean"))))
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    candidates = [
+        F.struct(
+            sum((F.col(axis) - value) ** 2 for axis, value in zip(_AXES, centre)).alias("distance"),
+            F.lit(index).alias("index"),
+        )
+        for index, centre in enumerate(centres)
+    ]
+    return F.array_min(F.array(*candidates))["index"]

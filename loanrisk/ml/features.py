@@ -7,9 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanrisk.functions.cells import all_present
 from loanrisk.operators.evaluation import with_outcome
 from loanrisk.schema import CATEGORIES, FEATURES, LABEL, MEASURES
 
@@ -24,9 +25,7 @@ _TAGS = "array(" + ", ".join(f"concat('{name}=', {name})" for name in CATEGORIES
 
 def complete_loans(loans: DataFrame) -> DataFrame:
     """The loans that have all seven features. Only these can be learned from or scored."""
-    for feature in FEATURES:
-        loans = loans.where(F.isnotnull(feature))
-    return loans
+    return loans.where(all_present(FEATURES))
 
 
 def training_examples(loans: DataFrame, *extra: str) -> DataFrame:
@@ -34,15 +33,15 @@ def training_examples(loans: DataFrame, *extra: str) -> DataFrame:
     return with_outcome(complete_loans(loans)).select("id", *FEATURES, LABEL, *extra)
 
 
-def class_sizes(examples: DataFrame) -> dict[int, int]:
-    """The number of examples of each class that occurs."""
-    return dict(examples.groupBy(LABEL).count().collect())
+def class_sizes(examples: DataFrame, loans: Column | int = 1) -> dict[int, float]:
+    """The number of loans in each class that occurs, where a row stands for ``loans`` of them."""
+    return dict(examples.groupBy(LABEL).agg(F.round(F.sum(F.lit(loans)))).collect())
 
 
-def with_balanced_weights(examples: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
-    """Add a ``weight`` that makes each class count the same in total."""
+def balanced_weight(sizes: Mapping[int, float]) -> Column:
+    """The weight per loan that makes each class count the same in total."""
     own_class = F.when(F.col(LABEL) == 1, sizes.get(1)).otherwise(sizes.get(0)).cast("double")
-    return examples.withColumn(WEIGHT, sum(sizes.values()) / (len(sizes) * own_class))
+    return sum(sizes.values()) / (len(sizes) * own_class)
 
 
 def standardized(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -65,19 +64,25 @@ class Encoder:
     pipeline: PipelineModel
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> Encoder:
-        """Learn the values of all categories in one scan, each in code point order."""
+    def fit(cls, examples: DataFrame, measures: Sequence[str] = MEASURES) -> Encoder:
+        """Learn the values of all categories in one scan, each in code point order.
+
+        ``measures`` names the columns that hold the four measures.
+        """
         distinct_tags = examples.select(F.explode(F.expr(_TAGS))).distinct()
         tags = [row[0] for row in distinct_tags.take(MAX_VOCABULARY + 1)]
         if len(tags) > MAX_VOCABULARY:
             raise ValueError(f"{', '.join(CATEGORIES)} hold over {MAX_VOCABULARY} distinct values")
         if not tags:
-            return cls(PipelineModel([VectorAssembler(inputCols=MEASURES, outputCol=VECTOR)]))
+            return cls(PipelineModel([VectorAssembler(inputCols=measures, outputCol=VECTOR)]))
         tags.sort(key=lambda tag: (CATEGORIES.index(tag.partition("=")[0]), tag))
+        # Multiplying sheds ML metadata, by which MLlib would take bins for unordered categories.
+        numbers = ", ".join(f"{name} * 1 AS _{name}" for name in measures)
+        parts = ["_slots", *(f"_{name}" for name in measures)]
         stages = [
-            SQLTransformer(statement=f"SELECT *, {_TAGS} AS _tags FROM __THIS__"),
+            SQLTransformer(statement=f"SELECT *, {_TAGS} AS _tags, {numbers} FROM __THIS__"),
             CountVectorizerModel.from_vocabulary(tags, "_tags", "_slots", binary=True),
-            VectorAssembler(inputCols=["_slots", *MEASURES], outputCol=VECTOR),
+            VectorAssembler(inputCols=parts, outputCol=VECTOR),
         ]
         return cls(PipelineModel(stages))
 
@@ -87,10 +92,19 @@ class Encoder:
 
     def slots(self) -> list[tuple[str, str | None]]:
         """The feature behind each position of the vector, and its value if it is a category."""
-        tags = [
-            tag
-            for stage in self.pipeline.stages
-            if isinstance(stage, CountVectorizerModel)
-            for tag in stage.vocabulary
+        categories = [tuple(tag.split("=", 1)) for tag in self._vocabulary()]
+        return categories + [(name, None) for name in MEASURES]
+
+    def slot_indexes(self) -> list[Column]:
+        """The compact form of the categories: the slot that each one sets, or -1 for none."""
+        vocabulary = F.lit(self._vocabulary())
+        return [
+            (F.array_position(vocabulary, F.expr(_TAGS)[place]) - 1).cast("int").alias(name)
+            for place, name in enumerate(CATEGORIES)
         ]
-        return [tuple(tag.split("=", 1)) for tag in tags] + [(name, None) for name in MEASURES]
+
+    def _vocabulary(self) -> list[str]:
+        for stage in self.pipeline.stages:
+            if isinstance(stage, CountVectorizerModel):
+                return stage.vocabulary
+        return []

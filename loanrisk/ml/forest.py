@@ -1,19 +1,22 @@
-"""The default model: a category encoding and a random forest, saved and loaded as one."""
+"""The default model: bins, a category encoding and a random forest, saved and loaded as one."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.ml.features import VECTOR, WEIGHT, Encoder, class_sizes, with_balanced_weights
+from loanrisk.ml.features import VECTOR, WEIGHT, Encoder, balanced_weight, class_sizes
+from loanrisk.ml.profiles import BINS, LOANS, count_profiles, fit_bins, once_per_profile
 from loanrisk.ml.splits import SEED
-from loanrisk.operators.scaling import stable_layout, with_column_once
+from loanrisk.operators.scaling import with_column_once
 from loanrisk.schema import FEATURES, LABEL, PROBABILITY
 from loanrisk.sources.versions import current_version, publish
 
@@ -31,11 +34,11 @@ class ModelNotFound(LookupError):
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How the forest is grown. Each further level of depth is another pass over the loans."""
+    """How the forest is grown. Each further level of depth is another pass over the profiles."""
 
     trees: int = 100
-    max_depth: int = 5
-    max_bins: int = 32
+    max_depth: int = 6
+    max_bins: int = 16
     seed: int = SEED
 
 
@@ -47,25 +50,30 @@ class DefaultModel:
     than real default rates. ``loanrisk.ml.calibration`` maps them back.
     """
 
+    binning: Bucketizer
     encoder: Encoder
     forest: RandomForestClassificationModel
 
     @classmethod
     def fit(cls, examples: DataFrame, settings: ForestSettings = ForestSettings()) -> DefaultModel:
-        """Learn encoding, class weights and forest from these examples alone."""
-        return cls.fit_each(examples, [settings])[0]
+        """Learn bins, encoding, class weights and forest from these examples alone."""
+        return cls.fit_depths(examples, [settings.max_depth], settings)[0]
 
     @classmethod
-    def fit_each(cls, examples: DataFrame, choices: Sequence[ForestSettings]) -> list[DefaultModel]:
-        """One model per choice of settings, preparing the examples only once."""
-        sizes = class_sizes(examples)
+    def fit_depths(
+        cls, examples: DataFrame, depths: Sequence[int], settings: ForestSettings
+    ) -> list[DefaultModel]:
+        """One model per depth limit. The examples are read twice, however many models there are."""
+        binning = fit_bins(examples, settings.max_bins)
+        profiles = count_profiles(examples, binning)
+        sizes = class_sizes(profiles, F.col(LOANS))
         if not sizes:
             raise NoTrainingData("There are no complete loans to learn from")
-        training = stable_layout(examples.select("id", *FEATURES, LABEL), sum(sizes.values()), "id")
-        encoder = Encoder.fit(training)
-        weighted = with_balanced_weights(training, sizes)
+        encoder = Encoder.fit(profiles, BINS)
+        weighted = profiles.withColumn(WEIGHT, F.col(LOANS) * balanced_weight(sizes))
         encoded = encoder.transform(weighted).withMetadata(LABEL, _TWO_CLASSES)
-        return [cls(encoder, _classifier(settings).fit(encoded)) for settings in choices]
+        forests = [_classifier(settings).setMaxDepth(depth).fit(encoded) for depth in depths]
+        return [cls(binning, encoder, forest) for forest in forests]
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> DefaultModel:
@@ -73,15 +81,21 @@ class DefaultModel:
         version = current_version(spark, location)
         if version is None:
             raise ModelNotFound(f"There is no model at {location}")
-        *encoding, forest = PipelineModel.load(version.path).stages
-        return cls(Encoder(PipelineModel(encoding)), forest)
+        binning, *encoding, forest = PipelineModel.load(version.path).stages
+        return cls(binning, Encoder(PipelineModel(encoding)), forest)
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Replace the model at ``location`` with one ordinary MLlib pipeline, all or nothing."""
-        publish(spark, location, PipelineModel([*self.encoder.pipeline.stages, self.forest]).save)
+        stages = [self.binning, *self.encoder.pipeline.stages, self.forest]
+        publish(spark, location, PipelineModel(stages).save)
 
     def predict(self, rows: DataFrame, name: str = PROBABILITY) -> DataFrame:
-        """Add the probability to rows that have all seven features, in a batch or a stream."""
+        """Add the probability to rows that have all seven features."""
+        predicted = once_per_profile(rows, self.binning, partial(self.predict_binned, name=name))
+        return predicted.select(*rows.columns, name)
+
+    def predict_binned(self, rows: DataFrame, name: str = PROBABILITY) -> DataFrame:
+        """Run the forest on every row of a frame that has the profile columns."""
         predicted = self.forest.transform(self.encoder.transform(rows))
         probability = vector_to_array(F.col(self.forest.getProbabilityCol()))[1]
         return with_column_once(predicted, name, probability).select(*rows.columns, name)
@@ -89,7 +103,8 @@ class DefaultModel:
     def feature_importances(self) -> list[tuple[str, float]]:
         """Each feature's share of the forest's gain in purity, most important first."""
         gains = dict.fromkeys(FEATURES, 0.0)
-        for (feature, _), gain in zip(self.encoder.slots(), self.forest.featureImportances.toArray()):
+        slot_gains = self.forest.featureImportances.toArray()
+        for (feature, _), gain in zip(self.encoder.slots(), slot_gains):
             gains[feature] += float(gain)
         return sorted(gains.items(), key=lambda item: (-item[1], item[0]))
 
@@ -100,7 +115,6 @@ def _classifier(settings: ForestSettings) -> RandomForestClassifier:
         labelCol=LABEL,
         weightCol=WEIGHT,
         numTrees=settings.trees,
-        maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         featureSubsetStrategy="sqrt",
         seed=settings.seed,

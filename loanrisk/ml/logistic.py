@@ -5,13 +5,11 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loanrisk.ml.features import VECTOR, Encoder, class_sizes, standardized
 from loanrisk.operators.scaling import spread
-from loanrisk.schema import LABEL, MEASURES
+from loanrisk.schema import CATEGORIES, LABEL, MEASURES
 
 _SCHEMA = "feature string, value string, odds_ratio double"
 _MAX_NEWTON_INPUTS = 500
@@ -31,12 +29,13 @@ def odds_ratios(examples: DataFrame, penalty: float = 0.005) -> DataFrame:
         return spark.createDataFrame([], _SCHEMA)
     encoder = Encoder.fit(examples)
     inputs = encoder.slots()
-    encoded = encoder.transform(spread(standardized(examples, MEASURES))).select(VECTOR, LABEL)
+    scaled = spread(standardized(examples, MEASURES))
     if len(inputs) <= _MAX_NEWTON_INPUTS:
         start = np.append(np.zeros(len(inputs)), math.log(sizes[1] / sizes[0]))
-        coefficients = _fit_by_newton(encoded, start, penalty * sum(sizes.values()))
+        design = scaled.select(*encoder.slot_indexes(), *MEASURES, LABEL)
+        coefficients = _fit_by_newton(design, start, penalty * sum(sizes.values()))
     else:
-        coefficients = _fit_by_quasi_newton(encoded, penalty)
+        coefficients = _fit_by_quasi_newton(encoder.transform(scaled), penalty)
     rows = [
         (feature, value, math.exp(coefficient))
         for (feature, value), coefficient in zip([*inputs, ("intercept", None)], coefficients)
@@ -44,14 +43,14 @@ def odds_ratios(examples: DataFrame, penalty: float = 0.005) -> DataFrame:
     return spark.createDataFrame(rows, _SCHEMA)
 
 
-def _fit_by_newton(encoded: DataFrame, start: np.ndarray, total_penalty: float) -> np.ndarray:
+def _fit_by_newton(design: DataFrame, start: np.ndarray, total_penalty: float) -> np.ndarray:
     """Coefficients, then intercept, in about six passes.
 
     MLlib's solver needs some two hundred passes here, because rare category values make the
     problem badly conditioned. Newton's method is immune to that, but its state grows with the
     square of the number of inputs.
     """
-    design = encoded.withColumn(VECTOR, F.array_append(vector_to_array(VECTOR), 1.0)).persist()
+    design.persist()
     ridge = np.append(np.full(len(start) - 1, 2 * total_penalty), 0.0)
     weights, step, best_loss = start, np.zeros(len(start)), math.inf
     try:
@@ -78,8 +77,13 @@ def _loss_and_derivatives(design: DataFrame, weights: np.ndarray):
     def partial_sums(batches):
         sums = np.zeros(1 + width + width * width)
         for batch in batches:
-            inputs = batch.column(0).flatten().to_numpy().reshape(-1, width)
-            labels = batch.column(1).to_numpy()
+            inputs = np.zeros((batch.num_rows, width))
+            for name in CATEGORIES:
+                inputs[np.arange(batch.num_rows), batch[name].to_numpy()] = 1
+            for slot, name in enumerate(MEASURES, width - 1 - len(MEASURES)):
+                inputs[:, slot] = batch[name].to_numpy()
+            inputs[:, -1] = 1
+            labels = batch[LABEL].to_numpy()
             margins = inputs @ weights
             softplus = np.logaddexp(0, margins)
             chances = np.exp(margins - softplus)

@@ -34,7 +34,9 @@ class _Place(NamedTuple):
     rank: int
 
 
-def with_split(examples: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def with_split(
+    examples: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """Add ``split``: ``test`` for the given share, rounded up, and ``train`` for the rest.
 
     Risky loans get their proportional part of the test rows, rounded half up.
@@ -54,7 +56,7 @@ def with_folds(examples: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 1, such that the folds' sizes differ by at most one within each class."""
 
     def fold_ends(sizes: Mapping[int, int]) -> dict[int, list[int]]:
-        return {label: [size * k // folds for k in range(1, folds)] for label, size in sizes.items()}
+        return {label: [n * k // folds for k in range(1, folds)] for label, n in sizes.items()}
 
     return examples.withColumn("fold", _deal(examples, fold_ends, seed) + 1)
 
@@ -62,7 +64,9 @@ def with_folds(examples: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
 def _deal(examples: DataFrame, cut_rule: _CutRule, seed: int) -> Column:
     """The part, from 0, that each row falls in: the number of its class's cuts below its draw."""
     draw = F.xxhash64(F.lit(seed), F.col("id").cast("bigint"))
-    draws = examples.select(LABEL, F.shiftright(draw, _BUCKET_SHIFT).alias("bucket"), draw.alias("draw"))
+    draws = examples.select(
+        LABEL, F.shiftright(draw, _BUCKET_SHIFT).alias("bucket"), draw.alias("draw")
+    )
     histograms: dict[int, dict[int, int]] = {0: {}, 1: {}}
     for label, bucket, count in draws.groupBy(LABEL, "bucket").count().collect():
         histograms[label][bucket] = count

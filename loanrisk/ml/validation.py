@@ -1,7 +1,6 @@
 """Measuring the forest on loans that it did not learn from."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -12,7 +11,6 @@ from loanrisk.ml.features import training_examples
 from loanrisk.ml.forest import DefaultModel, ForestSettings
 from loanrisk.ml.splits import TEST, TRAIN, with_folds, with_split
 from loanrisk.operators.evaluation import classification_report, roc_auc
-from loanrisk.operators.scaling import spread
 from loanrisk.schema import LABEL, PROBABILITY
 from loanrisk.session import checkpoint, run_together
 
@@ -25,7 +23,7 @@ class Holdout(NamedTuple):
 
     def report(self) -> DataFrame:
         """The classification report on the held-out loans, with the area under the ROC curve."""
-        held_out = spread(self.examples.where(F.col("split") == TEST))
+        held_out = self.examples.where(F.col("split") == TEST)
         predictions = checkpoint(self.model.predict(held_out).select(LABEL, PROBABILITY))
         area = roc_auc(predictions).select("roc_auc").scalar()
         return classification_report(predictions).withColumn("roc_auc", area)
@@ -45,8 +43,7 @@ def cross_validate(
 ) -> DataFrame:
     """The area under the ROC curve per depth limit and fold, marking the best depth on average."""
     examples = with_folds(training_examples(loans), folds, settings.seed)
-    choices = [replace(settings, max_depth=depth) for depth in depths]
-    trials = [partial(_predict_fold, examples, fold, choices) for fold in range(1, folds + 1)]
+    trials = [partial(_predict_fold, examples, depths, settings, k + 1) for k in range(folds)]
     predictions = reduce(DataFrame.unionByName, run_together(loans.sparkSession, trials))
     results = checkpoint(roc_auc(predictions, ["max_depth", "fold"]))
     best_depth = (
@@ -66,14 +63,16 @@ def cross_validate(
     )
 
 
-def validate_out_of_time(loans: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
+def validate_out_of_time(
+    loans: DataFrame, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Train on all years but the latest, and measure the model on each month of that one."""
     examples = training_examples(loans, "issue_d")
     year = F.year("issue_d")
     latest_year = F.lit(examples.agg(F.max(year)).first()[0])
     model = DefaultModel.fit(examples.where(year < latest_year), settings)
     predictions = checkpoint(
-        model.predict(spread(examples.where(year == latest_year))).select(
+        model.predict(examples.where(year == latest_year)).select(
             F.trunc("issue_d", "month").alias("issue_month"), LABEL, PROBABILITY
         )
     )
@@ -85,14 +84,14 @@ def validate_out_of_time(loans: DataFrame, settings: ForestSettings = ForestSett
     )
 
 
-def _predict_fold(examples: DataFrame, fold: int, choices: Sequence[ForestSettings]) -> DataFrame:
-    """One fold's loans, predicted once per choice by a model of the other folds."""
-    models = DefaultModel.fit_each(examples.where(F.col("fold") != fold), choices)
-    held_out = spread(examples.where(F.col("fold") == fold))
+def _predict_fold(
+    examples: DataFrame, depths: Sequence[int], settings: ForestSettings, fold: int
+) -> DataFrame:
+    """One fold's loans, predicted once per depth by a model of the other folds."""
+    models = DefaultModel.fit_depths(examples.where(F.col("fold") != fold), depths, settings)
+    held_out = examples.where(F.col("fold") == fold)
     predictions = [
-        model.predict(held_out).select(
-            F.lit(settings.max_depth).alias("max_depth"), "fold", LABEL, PROBABILITY
-        )
-        for settings, model in zip(choices, models)
+        model.predict(held_out).select(F.lit(depth).alias("max_depth"), "fold", LABEL, PROBABILITY)
+        for depth, model in zip(depths, models)
     ]
     return reduce(DataFrame.unionByName, predictions)

@@ -6,12 +6,14 @@ Both work on a batch and on a stream.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.functions.cells import parse_number
+from loanrisk.functions.cells import all_present, parse_number
+from loanrisk.functions.reshape import record
 from loanrisk.operators.scaling import with_column_once
 from loanrisk.schema import CATEGORIES, FEATURES, MEASURES
 
-# Variant fields keep each value's JSON type, which string fields would hide.
-_FIELDS = ", ".join(f"{name}: variant" for name in (*FEATURES, "seal"))
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
+_MARK = "_"
+_FIELDS = ", ".join(f"{_MARK}{name}: string" for name in FEATURES)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -21,18 +23,27 @@ def validate_applications(requests: DataFrame) -> DataFrame:
     Measures must be finite numbers, bare or quoted, and categories must be strings. Ranges and
     vocabularies are not checked. A body that is no JSON object has the one error ``body``.
     """
-    parsed = with_column_once(requests, "_objects", _parse_sealed(F.col("body")))
-    objects = F.col("_objects")
-    sealed = (F.size(objects) == 2) & (_text(F.get(objects, 1)["seal"]) == _seal(F.col("body")))
-    fields = F.col("_fields")
-    features = {name: parse_number(fields[name].try_cast("string")) for name in MEASURES}
-    features |= {name: _text(fields[name]) for name in CATEGORIES}
+    objects, fields = F.col("_objects"), F.col("_fields")
+    sealed = (F.size(objects) == 2) & F.get(objects, 1)["seal"].isNotNull()
+    parsed = with_column_once(requests, "_objects", _parse_marked(F.col("body"))).withColumn(
+        "_fields", F.when(sealed, F.get(objects, 0))
+    )
+    marked = {name: fields[_MARK + name] for name in FEATURES}
+    features = record(
+        **{name: parse_number(F.coalesce(_text(marked[name]), marked[name])) for name in MEASURES},
+        **{name: _text(marked[name]) for name in CATEGORIES},
+        is_object=fields.isNotNull(),
+    )
     faulty = F.array_compact(F.array(*[F.when(F.isnull(name), name) for name in FEATURES]))
     return (
-        parsed.withColumn("_fields", F.when(sealed, F.get(objects, 0)))
-        .withColumns(features)
-        .withColumn("errors", F.when(fields.isNull(), F.array(F.lit("body"))).otherwise(faulty))
-        .select(*requests.columns, (F.size("errors") == 0).alias("accepted"), "errors", *FEATURES)
+        with_column_once(parsed, "_features", features)
+        .select(*requests.columns, "_features.*")
+        .select(
+            *requests.columns,
+            all_present(FEATURES).alias("accepted"),
+            F.when(F.col("is_object"), faulty).otherwise(F.array(F.lit("body"))).alias("errors"),
+            *FEATURES,
+        )
     )
 
 
@@ -62,19 +73,18 @@ def hourly_traffic(requests: DataFrame) -> DataFrame:
     )
 
 
-def _parse_sealed(body: Column) -> Column:
-    """Parse the body as the first of two array elements, the second being a seal.
+def _parse_marked(body: Column) -> Column:
+    """Parse the body into an array of its fields and a seal, more strictly than ``from_json``.
 
-    ``from_json`` ignores whatever follows the first JSON value. The seal is only reached in its
-    place if the body is exactly one value, and it is a hash so that a body cannot bring its own.
+    ``from_json`` reads 5 and "5" alike, so every string and key first gets a mark in front. It also
+    ignores whatever follows the first value. The seal is reached in second place only if the body
+    is exactly one value, and no body can bring a seal of its own, as all its keys are marked.
     """
-    text = F.concat(F.lit("["), body, F.lit(',{"seal":"'), _seal(body), F.lit('"}]'))
-    return F.from_json(text, f"array<struct<{_FIELDS}>>", _STRICT_JSON)
-
-
-def _seal(body: Column) -> Column:
-    return F.hex(F.xxhash64(body))
+    marked = F.regexp_replace(body, _JSON_STRING, f'"{_MARK}$1')
+    text = F.concat(F.lit("["), marked, F.lit(',{"seal":true}]'))
+    return F.from_json(text, f"array<struct<{_FIELDS}, seal: boolean>>", _STRICT_JSON)
 
 
-def _text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def _text(marked: Column) -> Column:
+    """The content of a JSON string; null for any other type."""
+    return F.when(marked.startswith(_MARK), F.substr(marked, F.lit(2)))

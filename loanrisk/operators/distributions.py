@@ -11,6 +11,7 @@ from loanrisk.operators.scaling import broadcast_if_small
 from loanrisk.schema import MEASURES
 
 PERCENTS = (1, 25, 50, 75, 99)
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
 
 
@@ -27,7 +28,7 @@ def amount_box_stats(loans: DataFrame) -> DataFrame:
     quartiles = (
         ranked.join(broadcast_if_small(sizes), "grade")
         .groupBy("grade", "n")
-        .agg(_quantile(0.25).alias("q1"), _quantile(0.5).alias("median"), _quantile(0.75).alias("q3"))
+        .agg(*[_quantile(fraction).alias(name) for name, fraction in QUARTILES.items()])
     )
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
     inside = amount.between(F.col("q1") - reach, F.col("q3") + reach)

@@ -75,7 +75,9 @@ def roc_auc(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def roc_auc_with_total(predictions: DataFrame, by: str) -> DataFrame:
     """``roc_auc`` per value of a non-null column, and for all rows together under null."""
     twice = predictions.withColumn(by, F.explode(F.array(by, F.lit(None))))
-    return roc_auc(twice, [by])
+    # A row of neither class counts for nothing, but gives an empty table its overall row.
+    nobody = predictions.sparkSession.range(1).select(F.lit(None).cast("int").alias(LABEL))
+    return roc_auc(twice.unionByName(nobody, allowMissingColumns=True), [by])
 
 
 def approximate_roc_auc(
@@ -128,7 +130,7 @@ def roc_curve(predictions: DataFrame) -> DataFrame:
 
 
 def gains_table(predictions: DataFrame, key: str) -> DataFrame:
-    """Predicted and observed risk in ten equal groups, riskiest first; ties are split by ``key``."""
+    """Predicted and observed risk in ten equal groups, riskiest first; ties go by ``key``."""
     ranked = with_row_numbers(
         predictions.select(key, LABEL, PROBABILITY), "rank", [F.desc(PROBABILITY), key]
     )

@@ -30,11 +30,13 @@ def in_order(
 ) -> OrderedRows:
     """Sort rows ``by`` some columns ``within`` each group, ready for ordered calculations."""
     sliced = _fix_positions(rows.orderBy(*within, *by))
-    return OrderedRows(sliced, tuple(within), sliced.rdd.getNumPartitions())
+    slices = sliced.rdd.getNumPartitions()
+    # Adaptive execution makes one slice of a small input. Saying so spares its windows the shuffle.
+    return OrderedRows(sliced.coalesce(1) if slices == 1 else sliced, tuple(within), slices)
 
 
 def with_row_numbers(rows: DataFrame, name: str, by: Sequence[str | Column] = ()) -> DataFrame:
-    """Number all rows from 1 without gaps. Without ``by`` the order is open and nothing shuffles."""
+    """Number all rows from 1 without gaps. Without ``by``, in any order and unshuffled."""
     sliced = _fix_positions(rows.orderBy(*by) if by else rows)
     number = F.col(_POSITION) + 1
     if sliced.rdd.getNumPartitions() > 1:
@@ -84,7 +86,7 @@ class OrderedRows:
         return self.running_sum(name, F.lit(1))
 
     def running_sum(self, name: str, value: Column) -> OrderedRows:
-        """Add the sum of a non-null ``value`` over the group's rows up to and including this one."""
+        """Add the sum of a non-null ``value`` over the group's rows so far, this one too."""
         window = self._slice_window(F.asc).rowsBetween(Window.unboundedPreceding, 0)
         rows = self.sliced.withColumn(name, F.sum(value).over(window))
         if self.slices > 1:

@@ -13,7 +13,7 @@ from loanrisk.functions.cells import (
     without_percent,
 )
 from loanrisk.functions.reshape import as_rows, record
-from loanrisk.operators.scaling import broadcast_if_small
+from loanrisk.operators.scaling import broadcast_if_small, join_strategy
 from loanrisk.schema import MEASURES
 from loanrisk.session import checkpoint
 
@@ -58,8 +58,8 @@ def unreadable_files(parsed: DataFrame) -> DataFrame:
 
 def without_files(parsed: DataFrame, refused: DataFrame) -> DataFrame:
     """The parsed rows of all files but the refused ones. A file loads whole or not at all."""
-    refused_ids = broadcast_if_small(refused.select("file_id"))
-    kept = parsed.join(refused_ids, "file_id", "left_anti")
+    refused_ids = refused.select("file_id")
+    kept = parsed.join(refused_ids.hint(join_strategy(refused_ids)), "file_id", "left_anti")
     return kept.select(*parsed.columns).drop(FAULTS)
 
 

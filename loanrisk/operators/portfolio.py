@@ -11,10 +11,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanrisk.functions.ratios import percentage
+from loanrisk.functions.reshape import as_rows, record
 from loanrisk.functions.risk import is_risky
 from loanrisk.operators.star import dimension_values
-from loanrisk.operators.totals import add_up, count_of, exposure, loan_totals, mean_of, sum_of
-
+from loanrisk.operators.totals import (
+    TOTALS,
+    add_up,
+    count_of,
+    exposure,
+    loan_totals,
+    mean_of,
+    sum_of,
+)
+
+PANEL_KEYS = {
+    "total": (),
+    "status": ("loan_status",),
+    "grade": ("grade",),
+    "segment": ("grade", "home_ownership"),
+}
 CUBE_ATTRIBUTES = ("grade", "home_ownership", "term", "emp_length")
 
 # The chosen values of a filter. None is the default and stands for every non-null value.
@@ -43,21 +58,24 @@ def preview(rows: DataFrame, key: str, count: int = 100) -> DataFrame:
 def dashboard_panels(filtered: DataFrame) -> DataFrame:
     """The headline figures and the status, grade and segment panels, from one scan."""
     keys = ["loan_status", "grade", "home_ownership"]
-    panel_keys = [[], ["loan_status"], ["grade"], ["grade", "home_ownership"]]
-    cells = loan_totals(filtered, *keys)
-    # Totals of no loans: they add nothing, but give an empty portfolio its headline row.
-    cells = cells.unionByName(loan_totals(filtered.limit(0)), allowMissingColumns=True)
-    panel = (
-        F.when(F.grouping("home_ownership") == 0, "segment")
-        .when(F.grouping("grade") == 0, "grade")
-        .when(F.grouping("loan_status") == 0, "status")
-        .otherwise("total")
+    unused = F.lit(None).cast("string")
+    places = [
+        record(panel=F.lit(panel), **{key: F.col(key) if key in used else unused for key in keys})
+        for panel, used in PANEL_KEYS.items()
+    ]
+    placed = (
+        loan_totals(filtered, *keys)
+        .select(as_rows(places), *TOTALS)
+        .where((F.col("panel") != "segment") | F.isnotnull("home_ownership"))
     )
-    panels = add_up(cells.groupingSets(panel_keys, *keys), panel.alias("panel"))
+    # Totals of no loans: they add nothing, but give an empty portfolio its headline row.
+    nothing = loan_totals(filtered.limit(0)).withColumn("panel", F.lit("total"))
+    panels = add_up(placed.unionByName(nothing, allowMissingColumns=True).groupBy("panel", *keys))
+
     by_amount = F.col("panel").isin("grade", "segment")
     loan_count = F.when(by_amount, count_of("loan_amnt")).otherwise(F.col("loans"))
     risk_rate = percentage(F.col("risky_loans"), loan_count)
-    return panels.where((F.col("panel") != "segment") | F.isnotnull("home_ownership")).select(
+    return panels.select(
         "panel",
         *keys,
         loan_count.alias("loan_count"),

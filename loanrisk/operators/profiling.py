@@ -65,7 +65,11 @@ def duplicate_loans(loans: DataFrame) -> DataFrame:
     """Groups of loans that differ only in their id, and the exposure that the copies add."""
     return (
         loans.groupBy(*_loan_columns(loans))
-        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("copies"))
+        .agg(
+            F.min("id").alias("first_id"),
+            F.max("id").alias("last_id"),
+            F.count("*").alias("copies"),
+        )
         .where(F.col("copies") > 1)
         .select(
             "first_id",

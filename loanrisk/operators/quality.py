@@ -13,8 +13,8 @@ def check_results(loans: DataFrame, scores: DataFrame) -> DataFrame:
     """The four checks as ``check_name``, ``observed`` and ``passed``, with one scan per table."""
     loan_checks = [_has_rows("loans_not_empty")]
     for name, column in POSITIVE_CHECKS.items():
-        offenders = F.count_if(_violates(column))
-        loan_checks.append(record(check_name=F.lit(name), observed=offenders, passed=offenders == 0))
+        found = F.count_if(_violates(column))
+        loan_checks.append(record(check_name=F.lit(name), observed=found, passed=found == 0))
     return _evaluate(loans, loan_checks).unionByName(_evaluate(scores, [_has_rows("scores_exist")]))
 
 

@@ -16,17 +16,27 @@ _ROWS_PER_PARTITION = 500_000
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute the small side of a join, measure it, and mark it for broadcast if it fits.
+    """Compute the small side of a join once, and mark it for broadcast if it proves to fit.
 
     A broadcast spares the large side its shuffle, so hot keys do no harm. Beyond the limit the
     join shuffles, and adaptive execution splits the partitions of hot keys.
     """
-    setting = lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
-    limit = int(setting or _DEFAULT_BROADCAST_LIMIT)
     lookup = checkpoint(lookup)
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    size = lookup.agg(F.sum(row_bytes + 8 * len(lookup.columns))).first()[0] or 0
-    return F.broadcast(lookup) if size <= limit else lookup.hint("merge")
+    return lookup.hint(join_strategy(lookup))
+
+
+def join_strategy(stored: DataFrame) -> str:
+    """The join hint for a frame that is already stored or checkpointed."""
+    return "broadcast" if fits_broadcast(stored) else "merge"
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a frame's measured size is within ``spark.loanrisk.broadcastLimitBytes``."""
+    setting = stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
+    text_bytes = F.octet_length(F.struct("*").cast("string"))
+    row_bytes = text_bytes + _ROW_OVERHEAD_BYTES + 8 * len(stored.columns)
+    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
+    return size <= int(setting or _DEFAULT_BROADCAST_LIMIT)
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -38,13 +48,14 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def stable_layout(rows: DataFrame, row_count: int, *key: str) -> DataFrame:
-    """Store rows in a layout that depends only on their unique ``key`` and their number.
+def stable_layout(rows: DataFrame, *key: str) -> DataFrame:
+    """Store rows in a layout that depends only on their number and their identifying ``key``.
 
     MLlib draws its random numbers per partition and position. On this layout a seed gives the
     same model however the input was stored, and also when lost partitions are recomputed.
     """
-    steps = max(1, math.ceil(row_count / (_ROWS_PER_PARTITION * _PARTITION_STEP)))
+    rows = checkpoint(rows)
+    steps = max(1, math.ceil(rows.count() / (_ROWS_PER_PARTITION * _PARTITION_STEP)))
     return checkpoint(rows.repartition(steps * _PARTITION_STEP, *key).sortWithinPartitions(*key))
 
 

@@ -25,7 +25,9 @@ def with_portfolio_score(predictions: DataFrame) -> DataFrame:
 
 def with_application_score(predictions: DataFrame) -> DataFrame:
     """Add score and segment by the rule for applications, and round the probability."""
-    scored = predictions.withColumns({"risk_score": risk_score(), PROBABILITY: rounded_probability()})
+    scored = predictions.withColumns(
+        {"risk_score": risk_score(), PROBABILITY: rounded_probability()}
+    )
     return scored.withColumn("risk_segment", application_segment(F.col("risk_score")))
 
 
@@ -94,7 +96,8 @@ def high_risk_watchlist(scores: DataFrame, key: str, per_grade: int = 100) -> Da
         scores.where((F.col(PROBABILITY) > HIGH_EDGE / 100) & (risk_score() > HIGH_EDGE))
         .withColumn("position", F.row_number().over(ranking))
         .where(F.col("position") <= per_grade)
-        .select("grade", "position", key, "loan_amnt", PROBABILITY, risk_score().alias("risk_score"))
+        .select("grade", "position", key, "loan_amnt", PROBABILITY)
+        .withColumn("risk_score", risk_score())
     )
 
 

@@ -2,9 +2,10 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanrisk.functions.cells import all_present
 from loanrisk.functions.csv_text import lower_name, normal_name
 from loanrisk.operators.parsing import AS_DOUBLES, FAULTS, parse_columns, without_files
 from loanrisk.schema import REQUIRED_COLUMNS
@@ -29,7 +30,7 @@ class ValidatedUploads(NamedTuple):
 
     def loans(self) -> DataFrame:
         """The complete loans of the accepted files."""
-        return without_files(self.parsed.where(_is_complete()), self.refused())
+        return without_files(self.parsed.where(all_present(ESSENTIAL_COLUMNS)), self.refused())
 
 
 def validate_uploads(uploads: CsvFiles) -> ValidatedUploads:
@@ -42,7 +43,7 @@ def validate_uploads(uploads: CsvFiles) -> ValidatedUploads:
     parsed = checkpoint(parse_columns(uploads.select(REQUIRED_COLUMNS), AS_DOUBLES))
     contents = parsed.groupBy("file_id").agg(
         F.count("*").alias("lines"),
-        F.count_if(_is_complete()).alias("complete_lines"),
+        F.count_if(all_present(ESSENTIAL_COLUMNS)).alias("complete_lines"),
         F.bool_or(F.col(FAULTS).contains("int_rate")).alias("has_bad_rate"),
     )
     missing = absent_names(F.col("names"), REQUIRED_COLUMNS)
@@ -86,7 +87,3 @@ def header_names(headers: DataFrame) -> DataFrame:
             (namesakes > 1).alias("collides"),
         )
     )
-
-
-def _is_complete() -> Column:
-    return F.least(*[F.isnotnull(name) for name in ESSENTIAL_COLUMNS])

@@ -26,6 +26,16 @@ class PortfolioDashboard:
         """What to show instead of the panels, if there is nothing to report on."""
         return "no loan data" if self.loans.isEmpty() else None
 
+    def parts(self) -> dict[str, DataFrame]:
+        """Everything that the dashboard shows, by name."""
+        return {
+            "filter_options": self.filter_options(),
+            "panels": self.panels(),
+            "top_segments": self.top_segments(),
+            "box_stats": self.box_stats(),
+            "preview": self.preview(),
+        }
+
     def filter_options(self) -> DataFrame:
         """The values on offer in the filters, whatever is chosen now."""
         return portfolio.filter_options(self.loans)
@@ -58,6 +68,10 @@ class ScoreDashboard:
         """What to show instead of the panels, if there is nothing to report on."""
         return "no scores" if self.scored.isEmpty() else None
 
+    def parts(self) -> dict[str, DataFrame]:
+        """Everything that the dashboard shows, by name."""
+        return {"summary": self.summary(), "histogram": self.histogram(), "preview": self.preview()}
+
     def summary(self) -> DataFrame:
         """The headline figures, overall and per risk segment."""
         return scores.segment_summary(self.scored)
@@ -70,7 +84,7 @@ class ScoreDashboard:
         """The first hundred scored loans by the table's key, which is its first column."""
         key = self.scored.columns[0]
         shown = self.scored.select(*dict.fromkeys([key, *FEATURES, PROBABILITY]))
-        return scores.with_portfolio_score(portfolio.preview(shown, key))
+        return portfolio.preview(scores.with_portfolio_score(shown), key)
 
 
 def open_portfolio_dashboard(

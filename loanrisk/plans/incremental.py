@@ -5,25 +5,27 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.operators.changes import changed_ids, winning_changes
+from loanrisk.operators.changes import winning_changes
 from loanrisk.operators.marts import risk_by_grade
-from loanrisk.operators.scaling import broadcast_if_small
-from loanrisk.operators.totals import SUMMED, TOTALS, add_up, count_of, loan_totals
+from loanrisk.operators.totals import SUMMED, TOTALS, add_up, loan_totals
 from loanrisk.plans.merging import LiveLoans
 from loanrisk.session import checkpoint
-from loanrisk.sources.tables import read_table
-from loanrisk.sources.versions import current_version, publish
+from loanrisk.sources.tables import TableNotFound, read_table
+from loanrisk.sources.versions import Version, current_version, publish
 
 # A sum keeps about ten digits while what was taken out of it is at most this many times its size.
 _SAFE_CANCELLATION = 1e5
 
+_NEEDED = ("id", "changed_at", "change_id", "is_deleted", "grade", "loan_status", *SUMMED)
+
 
 @dataclass(frozen=True)
 class IncrementalMart:
     """A mart that takes the changed loans out of its totals and puts their new versions in.
 
-    Under ``location`` lie the live loans, the totals per grade and the mart. Totals and mart note
-    the last batch they contain, so a repeated or interrupted batch counts exactly once.
+    Under ``location`` lie the live loans, the mart and a journal. A batch takes effect when its
+    changes and the new totals enter the journal together. Loans and mart are then brought in line
+    with the journal, which can be repeated, so an interrupted batch counts exactly once.
     """
 
     spark: SparkSession
@@ -40,14 +42,15 @@ class IncrementalMart:
 
     def last_batch(self) -> int | None:
         """The number of the last batch that the stored mart contains."""
-        return self._batch_in("mart")
+        mart = current_version(self.spark, f"{self.location}/mart")
+        return mart.notes["batch"] if mart else None
 
     def start_from(self, loans: DataFrame) -> None:
         """Store the mart of the starting loans, unless that has been done."""
-        if current_version(self.spark, f"{self.location}/mart") is None:
+        if current_version(self.spark, f"{self.location}/journal") is None:
             self.loans.start_from(loans)
-            self._store("totals", _totals(self.loans.entries()), None)
-            self._store_mart(None)
+            self._record(None, totals=_totals(self.loans.entries()))
+        self._settle()
 
     def catch_up(self, changes: DataFrame, batches: int = 3) -> None:
         """Apply the changes that arrived after the last applied one, in several batches.
@@ -55,7 +58,7 @@ class IncrementalMart:
         A batch is a range of ``change_id`` and is numbered by its upper end.
         """
         change_id = F.col("change_id")
-        if (applied := self.last_batch()) is not None:
+        if (applied := self._settle().notes["batch"]) is not None:
             changes = changes.where(change_id > applied)
         first, last = changes.agg(F.min(change_id), F.max(change_id)).first()
         if first is None:
@@ -67,46 +70,52 @@ class IncrementalMart:
 
     def apply(self, batch: int, changes: DataFrame) -> None:
         """Apply one batch. Batch numbers must rise; the changes in them may be of any age."""
-        if self._contains("mart", batch):
-            return
-        # Totals come first, because they need the loans as they were before this batch.
-        if not self._contains("totals", batch):
-            self._store("totals", self._totals_after(changes), batch)
-        self.loans.apply(changes)
-        self._store_mart(batch)
-
-    def _totals_after(self, changes: DataFrame) -> DataFrame:
-        entries = self.loans.entries()
-        touched = broadcast_if_small(changed_ids(changes))
-        before = checkpoint(entries.join(touched, "id", "left_semi"))
-        after = winning_changes(before.unionByName(changes))
-        parts = self._stored_totals().union(_totals(after)).union(_retracted(_totals(before)))
+        journal = self._settle()
+        applied = journal.notes["batch"]
+        if applied is None or batch > applied:
+            winners = checkpoint(winning_changes(changes))
+            totals = self._totals_after(self._part(journal, "totals"), winners)
+            self._record(batch, totals=totals, changes=winners)
+            self._settle()
+
+    def _totals_after(self, totals: DataFrame, changes: DataFrame) -> DataFrame:
+        before = checkpoint(self.loans.entries_touched_by(changes).select(*_NEEDED))
+        after = winning_changes(before.unionByName(changes.select(*_NEEDED)))
+        parts = totals.union(_totals(after)).union(_retracted(_totals(before)))
         removed = [F.sum(f"{name}_removed").alias(f"{name}_removed") for name in SUMMED]
-        totals = checkpoint(add_up(parts.groupBy("grade"), *removed).where(F.col("loans") > 0))
-        if _has_lost_precision(totals):
-            return _totals(entries.join(touched, "id", "left_anti").unionByName(after))
-        return totals
-
-    def _stored_totals(self) -> DataFrame:
-        return read_table(self.spark, f"{self.location}/totals")
+        updated = checkpoint(add_up(parts.groupBy("grade"), *removed).where(F.col("loans") > 0))
+        if _has_lost_precision(updated):
+            untouched = self.loans.entries().select(*_NEEDED).join(changes, "id", "left_anti")
+            return _totals(untouched.unionByName(after))
+        return updated
 
-    def _store_mart(self, batch: int | None) -> None:
-        self._store("mart", risk_by_grade(self._stored_totals()), batch)
-
-    def _store(self, name: str, rows: DataFrame, batch: int | None) -> None:
+    def _record(self, batch: int | None, **parts: DataFrame) -> None:
         def write(folder: str) -> dict:
-            rows.write.parquet(folder)
+            for name, rows in parts.items():
+                rows.write.parquet(f"{folder}/{name}")
             return {"batch": batch}
 
-        publish(self.spark, f"{self.location}/{name}", write)
+        publish(self.spark, f"{self.location}/journal", write)
+
+    def _settle(self) -> Version:
+        """Bring loans and mart in line with the journal's latest entry, and return that entry."""
+        journal = current_version(self.spark, f"{self.location}/journal")
+        if journal is None:
+            raise TableNotFound(f"No mart has been started at {self.location}")
+
+        def write_mart(folder: str) -> dict:
+            risk_by_grade(self._part(journal, "totals")).write.parquet(folder)
+            return journal.notes
 
-    def _batch_in(self, name: str) -> int | None:
-        version = current_version(self.spark, f"{self.location}/{name}")
-        return version.notes["batch"] if version else None
+        mart = current_version(self.spark, f"{self.location}/mart")
+        if mart is None or mart.notes != journal.notes:
+            if journal.notes["batch"] is not None:
+                self.loans.apply(self._part(journal, "changes"))
+            publish(self.spark, f"{self.location}/mart", write_mart)
+        return journal
 
-    def _contains(self, name: str, batch: int) -> bool:
-        stored = self._batch_in(name)
-        return stored is not None and batch <= stored
+    def _part(self, entry: Version, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{entry.path}/{name}")
 
 
 def _totals(entries: DataFrame) -> DataFrame:
@@ -124,7 +133,6 @@ def _retracted(totals: DataFrame) -> DataFrame:
 def _has_lost_precision(totals: DataFrame) -> bool:
     """Whether removing a huge value has left a sum that is mostly rounding error."""
     cancelled = [
-        (count_of(name) > 0) & (F.col(f"{name}_removed") > _SAFE_CANCELLATION * F.abs(f"{name}_sum"))
-        for name in SUMMED
+        F.col(f"{name}_removed") > _SAFE_CANCELLATION * F.abs(f"{name}_sum") for name in SUMMED
     ]
     return not totals.where(F.greatest(*cancelled)).isEmpty()

@@ -56,7 +56,7 @@ def score_portfolio(
     With a stored calibration map, each loan also gets its ``calibrated_probability``.
     """
     model = DefaultModel.load(spark, model_location)
-    loans = spread(complete_loans(read_loans(spark, loan_table)).select("id", *FEATURES))
+    loans = complete_loans(read_loans(spark, loan_table)).select("id", *FEATURES)
     scores = with_portfolio_score(model.predict(loans))
     if calibration_table is not None:
         scores = with_calibrated_probability(scores, read_table(spark, calibration_table))

@@ -30,7 +30,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of each labelled loan that makes both classes count equally."""
     examples = training_set(spark, data_dir).select("id", LABEL)
-    return features.with_balanced_weights(examples, features.class_sizes(examples))
+    return examples.withColumn("weight", features.balanced_weight(features.class_sizes(examples)))
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's predicted class and probability beside its label and split."""
     model, examples = validation.fit_with_holdout(load(spark, data_dir, "loans"))
-    return model.predict(spread(examples)).select(
+    return model.predict(examples).select(
         "id", LABEL, "split", PROBABILITY, predicted_class().alias("prediction")
     )
 
@@ -66,7 +66,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     location = scratch_folder(spark, "model")
     trained, examples = modelling.train_model(spark, path_of(data_dir, "loans"), location)
     loaded = DefaultModel.load(spark, location)
-    before = trained.predict(spread(examples), "probability_before")
+    before = trained.predict(examples, "probability_before")
     tree_count = F.lit(loaded.forest.getNumTrees).alias("tree_count")
     return loaded.predict(before, "probability_after").select(
         "id", "probability_before", "probability_after", tree_count

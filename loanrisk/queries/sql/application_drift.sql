@@ -13,8 +13,8 @@ sorted AS (
 ),
 cuts AS (
     SELECT feature,
-           list_distinct(list_transform(range(1, 10), lambda k: sorted[(len(sorted) * k + 9) // 10]))
-               AS cuts
+           list_distinct(list_transform(range(1, 10),
+               lambda k: sorted[(len(sorted) * k + 9) // 10])) AS cuts
     FROM measures LEFT JOIN sorted USING (feature)
 ),
 binned AS (

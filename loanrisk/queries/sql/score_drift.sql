@@ -1,7 +1,8 @@
 WITH scored AS ({{scored}}),
 shares AS (
     SELECT scored_on, band,
-           (count(*) FILTER (least(floor(risk_score / 10), 9) = band) + 0.5) / (count(*) + 5) AS share
+           (count(*) FILTER (least(floor(risk_score / 10), 9) = band) + 0.5) / (count(*) + 5)
+               AS share
     FROM scored, range(10) bands(band)
     GROUP BY scored_on, band
 ),

@@ -15,7 +15,8 @@ verdicts AS (
            CASE WHEN len(missing_columns) > 0 THEN 'missing_columns'
                 WHEN len(list_filter(names, lambda name: list_contains(required, name))) > 9
                 THEN 'repeated_column'
-                WHEN upload_id IN (SELECT file_id FROM parsed WHERE name = 'int_rate' AND bad_number)
+                WHEN upload_id IN (SELECT file_id FROM parsed
+                                   WHERE name = 'int_rate' AND bad_number)
                 THEN 'bad_rate'
                 ELSE 'accepted' END AS verdict
     FROM headers

@@ -16,6 +16,8 @@ _SETTINGS = {
     # Split a hot join key even where the step after the join then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
+    # Recording the Python call site of every expression dominates the planning of wide queries.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -152,7 +152,7 @@ class CsvFolder:
             records = records.withColumn("row_id", F.lit(None).cast("bigint"))
         else:
             records = _in_reading_order(records.drop("path"))
-        names = F.array_compact(_text_array([F.get("names", index) for index in indexes]))
+        names = F.array_compact(F.array(*[F.get("names", index) for index in indexes]))
         return CsvFiles(
             headers.select("file_id", "file_name", names.alias("names")),
             records.select(*ORIGIN, "cells"),
@@ -187,7 +187,7 @@ class CsvFolder:
         return scan.select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
-            _text_array([F.col(f"cell_{index}") for index in indexes]).alias("cells"),
+            F.array(*[f"cell_{index}" for index in indexes]).alias("cells"),
             F.monotonically_increasing_id().alias("position"),
         )
 
@@ -229,7 +229,7 @@ def _indexes_of(headers: DataFrame, wanted: Sequence[str] | None) -> tuple[int,
         .agg(F.max("index") + 1, F.collect_set(F.when(is_wanted, F.col("index"))))
         .first()
     )
-    return width or 0, sorted(indexes)
+    return width or 0, sorted(indexes) or [0]
 
 
 def _in_reading_order(records: DataFrame) -> DataFrame:
@@ -246,7 +246,3 @@ def _in_reading_order(records: DataFrame) -> DataFrame:
     )
     shifted = records.join(broadcast_if_small(shifts), ["file_id", "block"])
     return shifted.withColumn("row_id", F.col("position") + F.col("shift"))
-
-
-def _text_array(cells: Sequence[Column]) -> Column:
-    return F.array(*cells).cast("array<string>")

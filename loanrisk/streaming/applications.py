@@ -12,7 +12,9 @@ from loanrisk.sources.tables import replace_table
 from loanrisk.streaming.runner import Feed, append_batch
 
 
-def start_scoring(spark: SparkSession, model_location: str, feed: Feed, output: str) -> StreamingQuery:
+def start_scoring(
+    spark: SparkSession, model_location: str, feed: Feed, output: str
+) -> StreamingQuery:
     """Score applications as they arrive, appending to ``scores`` and ``rejected`` under ``output``.
 
     The model is loaded once; restart the job to pick up a newer one.

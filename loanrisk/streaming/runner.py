@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanrisk.sources import files
 
-# Counting a delivery once "however late" means remembering every id, which must not live on the heap.
+# Spotting a repeat however late it comes means remembering every id: too much for the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -51,7 +51,7 @@ class Feed:
         on_batch: Callable[[DataFrame, int], object],
         mode: str = "append",
     ) -> StreamingQuery:
-        """Hand every batch to ``on_batch``, keeping the checkpoint with the ``output`` it describes.
+        """Hand every batch to ``on_batch``, keeping the checkpoint beside its ``output``.
 
         After a stop the unfinished batch is delivered again, so ``on_batch`` must be repeatable.
         """
@@ -68,7 +68,7 @@ def append_batch(rows: DataFrame, location: str, batch_id: int) -> None:
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just long enough for a query to copy them."""
+    """Apply the settings that the session leaves open, long enough for a query to copy them."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
