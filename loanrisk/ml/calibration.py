@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanrisk.functions.risk import is_risky, risk_score
+from loanrisk.schema import PROBABILITY
 from loanrisk.session import checkpoint
 
 CALIBRATED = "calibrated_probability"
@@ -48,3 +49,18 @@ def with_calibrated_probability(scores: DataFrame, calibration: DataFrame) -> Da
     )
     located = scores.withColumn("_step", F.round(risk_score() * 100).cast("int"))
     return located.join(F.broadcast(lookup), "_step", "left").select(*scores.columns, CALIBRATED)
+
+
+def expected_defaults(scores: DataFrame, calibration: DataFrame) -> DataFrame:
+    """Per grade, the defaults that raw and calibrated probabilities expect, and the real ones."""
+    return (
+        with_calibrated_probability(scores, calibration)
+        .groupBy("grade")
+        .agg(
+            F.count("*").alias("loan_count"),
+            F.count_if(is_risky()).alias("risky_loans"),
+            F.sum(PROBABILITY).alias("raw_expected"),
+            F.sum(CALIBRATED).alias("calibrated_expected"),
+            F.sum(F.col("loan_amnt") * F.col(CALIBRATED)).alias("calibrated_exposure"),
+        )
+    )

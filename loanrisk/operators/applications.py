@@ -1,9 +1,6 @@
-"""Requests for a risk score: validating their JSON bodies and counting their traffic.
+"""Requests for a risk score: validating their JSON bodies and counting their traffic."""
 
-Both work on a batch and on a stream.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanrisk.functions.cells import all_present, parse_number
@@ -53,6 +50,22 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     return validated.where("accepted").drop("body", "accepted", "errors").distinct()
 
 
+def rejection_reasons(requests: DataFrame) -> DataFrame:
+    """Per sending system and faulty field: the requests affected and their share of its own."""
+    validated = validate_applications(requests).select("request_id", "caller_id", "errors")
+    # A caller has one row here per combination of faulty fields, of which there are 129.
+    outcomes = validated.distinct().groupBy("caller_id", "errors").count()
+    return (
+        outcomes.withColumn("sent", F.sum("count").over(Window.partitionBy("caller_id")))
+        .withColumn("field", F.explode("errors"))
+        .groupBy("caller_id", "field")
+        .agg(
+            F.sum("count").alias("requests"),
+            (F.sum("count") / F.max("sent")).alias("request_share"),
+        )
+    )
+
+
 def hourly_traffic(requests: DataFrame) -> DataFrame:
     """Requests, rejections and the amount asked for per clock hour, counting each request once."""
     received = F.col("received_at")

@@ -10,7 +10,7 @@ from loanrisk.operators.ordered import in_order
 from loanrisk.operators.scaling import broadcast_if_small
 from loanrisk.session import checkpoint
 
-_STATUS_CHANGE = ("id", "changed_at", "change_id", "is_deleted", "loan_status")
+_STAMP = ("id", "changed_at", "change_id", "is_deleted")
 
 
 def status_history(loans: DataFrame, changes: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def status_history(loans: DataFrame, changes: DataFrame) -> DataFrame:
     """
     stored = loans.select("id", "loan_status")
     changed = broadcast_if_small(changed_ids(changes))
-    later = winning_changes(changes.select(*_STATUS_CHANGE), "changed_at")
+    later = winning_changes(changes.select(*_STAMP, "loan_status"), "changed_at")
     entries = _after_stored(stored.join(changed, "id", "left_semi"), later)
     state = F.struct("is_deleted", "loan_status")
     periods = (
@@ -42,7 +42,7 @@ def status_moves(loans: DataFrame, changes: DataFrame) -> DataFrame:
     """Every pair of successive versions of a loan that both exist and have a status."""
     changed = broadcast_if_small(changed_ids(changes))
     stored = loans.select("id", "loan_status").join(changed, "id", "left_semi")
-    entries = _after_stored(stored, changes.select(*_STATUS_CHANGE).distinct())
+    entries = _after_stored(stored, changes.select(*_STAMP, "loan_status").distinct())
     status = F.when(~F.col("is_deleted"), F.col("loan_status"))
     return (
         in_order(entries, ["changed_at", "change_id"], within=["id"])
@@ -95,6 +95,26 @@ def status_projection(loans: DataFrame, changes: DataFrame, steps: int = 12) ->
     ).select("step", "loan_status", "expected_loans")
 
 
+def grade_migration(loans: DataFrame, changes: DataFrame) -> DataFrame:
+    """Where the stored loans of each grade stand after all changes: their new grade, or deleted."""
+    latest = winning_changes(changes.select(*_STAMP, F.col("grade").alias("new_grade")))
+    outcome = latest.select("id", "is_deleted", "new_grade")
+    to_grade = F.when(F.isnull("is_deleted"), F.col("grade")).when(
+        ~F.col("is_deleted"), F.col("new_grade")
+    )
+    starting_loans = F.sum("loan_count").over(Window.partitionBy("from_grade"))
+    return (
+        loans.join(broadcast_if_small(outcome), "id", "left")
+        .groupBy(
+            F.col("grade").alias("from_grade"),
+            to_grade.alias("to_grade"),
+            F.col("is_deleted").eqNullSafe(True).alias("deleted"),
+        )
+        .agg(F.count("*").alias("loan_count"), F.sum("loan_amnt").alias("starting_exposure"))
+        .withColumn("share", F.col("loan_count") / starting_loans)
+    )
+
+
 def month_end_portfolio(loans: DataFrame, changes: DataFrame) -> DataFrame:
     """Loans, exposure and risk per grade at the end of every month that the changes span.
 
@@ -104,7 +124,7 @@ def month_end_portfolio(loans: DataFrame, changes: DataFrame) -> DataFrame:
     # Months are counted from January of year 0, which makes spans plain integer ranges.
     month = F.year("changed_at") * 12 + F.month("changed_at") - 1
     described = ["grade", "loan_amnt", is_risky().alias("risky")]
-    monthly = changes.select(*_STATUS_CHANGE[:4], *described, month.alias("first_month"))
+    monthly = changes.select(*_STAMP, *described, month.alias("first_month"))
     winners = checkpoint(winning_changes(monthly, "first_month"))
     first, last = winners.agg(F.min("first_month"), F.max("first_month")).first()
 

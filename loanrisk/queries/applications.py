@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanrisk.ml.features import complete_loans
 from loanrisk.operators import drift
-from loanrisk.operators.applications import valid_requests
+from loanrisk.operators.applications import rejection_reasons, valid_requests
 from loanrisk.operators.scaling import spread
 from loanrisk.plans.modelling import score_requests, sort_requests
 from loanrisk.queries.folder import load, path_of, saved_model
@@ -25,6 +25,11 @@ def score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_requests(spark, saved_model(spark, data_dir), requests, output).accepted
 
 
+def rejections_by_caller(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields each sending system gets wrong, and how often."""
+    return rejection_reasons(spread(load(spark, data_dir, "applications")))
+
+
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values in valid requests that the model never saw, and therefore ignores."""
     return drift.unseen_categories(*_loans_and_requests(spark, data_dir))

@@ -52,5 +52,10 @@ def status_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.status_projection(*_loans_and_changes(spark, data_dir))
 
 
+def grade_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the stored loans of each grade were regraded or deleted by the changes."""
+    return history.grade_migration(*_loans_and_changes(spark, data_dir))
+
+
 def _loans_and_changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data_dir, "loans"), load(spark, data_dir, "loan_changes")

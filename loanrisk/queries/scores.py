@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanrisk.ml.calibration import expected_defaults
 from loanrisk.operators import drift, evaluation, scores
 from loanrisk.plans.dashboards import ScoreDashboard, open_score_dashboard
 from loanrisk.plans.modelling import store_calibration
@@ -75,6 +76,11 @@ def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_calibration(spark, path_of(data_dir, "past_scores"), table)
 
 
+def calibrated_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected defaults and exposure at risk per grade, once probabilities are calibrated."""
+    return expected_defaults(_scores(spark, data_dir), calibrate_probabilities(spark, data_dir))
+
+
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "past_scores")
 

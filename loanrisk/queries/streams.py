@@ -20,7 +20,7 @@ def score_applications_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores that the always-on scoring job appended, one per valid arrival."""
     feed, output = Feed(path_of(data_dir, "applications")), scratch_folder(spark, "scoring")
     start_scoring(spark, saved_model(spark, data_dir), feed, output).awaitTermination()
-    return read_table(spark, f"{output}/scores").drop("batch_id")
+    return read_table(spark, f"{output}/scores")
 
 
 def application_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:

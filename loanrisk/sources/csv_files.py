@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from loanrisk.functions.cells import null_if_missing
 from loanrisk.functions.csv_text import is_blank, normal_name, split_header, split_line
 from loanrisk.operators.ordered import in_order, with_row_numbers
+from loanrisk.operators.parsing import with_missing_as_null
 from loanrisk.operators.scaling import broadcast_if_small
 from loanrisk.session import checkpoint
 from loanrisk.sources import files
+from loanrisk.sources.versions import current_folder, publish
 
 ORIGIN = ("row_id", "file_id")
 
@@ -121,7 +123,7 @@ def with_upload_keys(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """A CSV file or a folder of them.
+    """A CSV file or a folder of them, each with its header on its first line.
 
     Attributes:
         path: where the files are.
@@ -142,10 +144,11 @@ class CsvFolder:
         """
         if not files.exists(spark, self.path):
             raise FileNotFoundError(f"There is no CSV input at {self.path}")
-        headers = self._headers(spark)
+        folder = current_folder(spark, self.path)
+        headers = _scan_headers(spark, folder)
         wanted = [*ORIGIN, *keep] if keep and self.tagged else keep
         width, indexes = _indexes_of(headers, wanted)
-        records = self._records(spark, width, indexes).join(
+        records = _scan_records(spark, folder, width, indexes, self.multi_line).join(
             broadcast_if_small(headers.select("path", "file_id")), "path"
         )
         if self.tagged:
@@ -159,38 +162,6 @@ class CsvFolder:
             self.tagged,
         )
 
-    def _headers(self, spark: SparkSession) -> DataFrame:
-        opening_lines = (
-            spark.read.text(self.path)
-            .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-            .select(
-                F.col("_metadata.file_path").alias("path"),
-                "_metadata.file_name",
-                "value",
-                F.monotonically_increasing_id().alias("position"),
-            )
-        )
-        headers = opening_lines.groupBy("path", "file_name").agg(
-            F.min_by("value", "position").alias("line")
-        )
-        named = headers.select("path", "file_name", split_header(F.col("line")).alias("names"))
-        return with_row_numbers(named, "file_id", ["path"])
-
-    def _records(self, spark: SparkSession, width: int, indexes: Sequence[int]) -> DataFrame:
-        # With two cells or more, a line of spaces is a short record and shows up in `misfit`.
-        cells = [f"cell_{index} string" for index in range(max(width, 2))]
-        scan = spark.read.options(
-            **_DIALECT, multiLine=self.multi_line, columnNameOfCorruptRecord="misfit"
-        ).csv(self.path, schema=", ".join([*cells, "misfit string"]))
-        if self.multi_line:
-            scan = scan.where(F.col("misfit").isNull() | F.col("misfit").rlike(r"[^ \r\n]"))
-        return scan.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.array(*[f"cell_{index}" for index in indexes]).alias("cells"),
-            F.monotonically_increasing_id().alias("position"),
-        )
-
 
 # What the loaders accept: a path, a folder with reading options, or files that are already split.
 CsvSource = str | CsvFolder | CsvFiles
@@ -205,20 +176,54 @@ def open_csv(spark: SparkSession, source: CsvSource, keep: Sequence[str] | None
 
 
 def write_staging(rows: DataFrame, folder: str) -> None:
-    """Replace a staging folder with headed CSV files that keep all text exactly as it is.
+    """Overwrite a staging folder with headed CSV files that keep all text exactly as it is.
 
     The files are of bounded length, because each is read back by a single task.
     """
-    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_STAGED_FILE)
-    writer.csv(folder, mode="overwrite", lineSep="\n")
+    writer = rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_STAGED_FILE)
+    publish(rows.sparkSession, folder, writer.csv)
 
 
 def read_staging(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read a staging folder back with its declared schema and missing cells as null."""
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    rows = reader.csv(folder, schema=schema, lineSep="\n")
-    text_columns = [name for name, kind in rows.dtypes if kind == "string"]
-    return rows.withColumns({name: null_if_missing(F.col(name)) for name in text_columns})
+    return with_missing_as_null(reader.csv(current_folder(spark, folder), schema, lineSep="\n"))
+
+
+def _scan_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's path, name, header names and ``file_id``. The executors find the first lines."""
+    opening_lines = (
+        spark.read.text(folder)
+        .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            "_metadata.file_name",
+            "value",
+            F.monotonically_increasing_id().alias("position"),
+        )
+    )
+    headers = opening_lines.groupBy("path", "file_name").agg(
+        split_header(F.min_by("value", "position")).alias("names")
+    )
+    return with_row_numbers(headers, "file_id", ["path"])
+
+
+def _scan_records(
+    spark: SparkSession, folder: str, width: int, indexes: Sequence[int], multi_line: bool
+) -> DataFrame:
+    """The cells at some indexes of every record, with the record's place in its file."""
+    # With two cells or more, a line of spaces is a short record and shows up in `misfit`.
+    cells = [f"cell_{index} string" for index in range(max(width, 2))]
+    reader = spark.read.options(**_DIALECT, columnNameOfCorruptRecord="misfit")
+    scan = reader.csv(folder, ", ".join([*cells, "misfit string"]), multiLine=multi_line)
+    if multi_line:
+        scan = scan.where(F.col("misfit").isNull() | F.col("misfit").rlike(r"[^ \r\n]"))
+    return scan.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.array(*[f"cell_{index}" for index in indexes]).alias("cells"),
+        F.monotonically_increasing_id().alias("position"),
+    )
 
 
 def _indexes_of(headers: DataFrame, wanted: Sequence[str] | None) -> tuple[int, list[int]]:

@@ -1,19 +1,33 @@
 """Loans stored in one folder per issue month, so that a month can be read or reloaded alone."""
 
+import posixpath
+from collections import defaultdict
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk import schema
+from loanrisk.sources import files
+from loanrisk.sources.tables import TableNotFound, empty_table
+from loanrisk.sources.versions import current_version, publish_parts
 
 MONTH = "issue_month"
+_SCHEMA = f"{schema.LOANS}, {MONTH} date"
 _FOLDER_OF_NULL = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_months(loans: DataFrame, location: str) -> None:
     """Replace the whole export. Loans without an issue date share a folder of their own."""
-    _write(_with_month(loans), location, "static")
+    spark = loans.sparkSession
+
+    def write(folder: str) -> list[str]:
+        # Rebalancing gives a quiet month one file and splits a busy month among many tasks.
+        by_month = loans.withColumn(MONTH, F.trunc("issue_d", "month")).hint("rebalance", MONTH)
+        by_month.write.parquet(folder, partitionBy=MONTH)
+        return [name for name in files.child_names(spark, folder) if name.startswith(MONTH)]
+
+    publish_parts(spark, location, write, keep_others=False)
 
 
 def replace_month(loans: DataFrame, location: str, month: date | None) -> None:
@@ -22,17 +36,27 @@ def replace_month(loans: DataFrame, location: str, month: date | None) -> None:
     ``month`` is any day of the month, or None for the loans without an issue date.
     """
     first_day = month and month.replace(day=1)
-    issued = loans.where(_issued_in(first_day))
-    if issued.isEmpty():
-        # Dynamic overwriting leaves a folder as it is when no rows are written to it.
-        issued.write.parquet(f"{location}/{MONTH}={first_day or _FOLDER_OF_NULL}", mode="overwrite")
-    else:
-        _write(_with_month(issued), location, "dynamic")
+    name = f"{MONTH}={first_day or _FOLDER_OF_NULL}"
+
+    def write(folder: str) -> list[str]:
+        loans.where(_issued_in(first_day)).hint("rebalance").write.parquet(f"{folder}/{name}")
+        return [name]
+
+    publish_parts(loans.sparkSession, location, write, keep_others=True)
 
 
 def read_months(spark: SparkSession, location: str) -> DataFrame:
     """The exported loans with their ``issue_month``. A filter on it opens only those folders."""
-    return spark.read.schema(f"{schema.LOANS}, {MONTH} date").parquet(location)
+    export = current_version(spark, location)
+    if export is None:
+        raise TableNotFound(f"There is no monthly export at {location}")
+    by_parent = defaultdict(list)
+    for folder in export.parts.values():
+        by_parent[posixpath.dirname(folder)].append(folder)
+    loans = empty_table(spark, _SCHEMA)
+    for parent, folders in by_parent.items():
+        loans = loans.union(spark.read.schema(_SCHEMA).option("basePath", parent).parquet(*folders))
+    return loans
 
 
 def month_inventory(exported: DataFrame) -> DataFrame:
@@ -45,17 +69,7 @@ def month_inventory(exported: DataFrame) -> DataFrame:
     )
 
 
-def _with_month(loans: DataFrame) -> DataFrame:
-    return loans.withColumn(MONTH, F.trunc("issue_d", "month"))
-
-
 def _issued_in(first_day: date | None) -> Column:
     if first_day is None:
         return F.col("issue_d").isNull()
     return F.col("issue_d").between(F.lit(first_day), F.last_day(F.lit(first_day)))
-
-
-def _write(loans: DataFrame, location: str, overwrite_mode: str) -> None:
-    # Rebalancing gives a quiet month one file and splits a busy month among many tasks.
-    writer = loans.hint("rebalance", MONTH).write.option("partitionOverwriteMode", overwrite_mode)
-    writer.parquet(location, mode="overwrite", partitionBy=MONTH)

@@ -1,15 +1,17 @@
 """Stored Parquet tables.
 
 A ``table`` argument is a location if it contains a slash, and otherwise a name in the session's
-catalog, such as ``lending.fact_loans``. A location may hold plain Parquet files or the versions
-that ``replace_table`` writes.
+catalog, such as ``lending.fact_loans``. A location may hold plain Parquet files, the versions that
+``replace_table`` writes, or the batches that ``append_batch`` writes.
 """
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from loanrisk.sources import files
-from loanrisk.sources.versions import current_version, publish
+from loanrisk.sources.versions import complete_folders, current_folder, current_version, publish
+
+_BATCHES = "_batches"
 
 
 class TableNotFound(LookupError):
@@ -27,10 +29,9 @@ def find_table(spark: SparkSession, table: str) -> DataFrame | None:
         return spark.table(table) if spark.catalog.tableExists(table) else None
     if not files.exists(spark, table):
         return None
-    if version := current_version(spark, table):
-        return spark.read.parquet(version.path)
+    batches = list(complete_folders(spark, f"{table}/{_BATCHES}"))
     try:
-        return spark.read.parquet(table)
+        return spark.read.parquet(*(batches or [current_folder(spark, table)]))
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None
@@ -70,6 +71,18 @@ def replace_table(rows: DataFrame, table: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def append_batch(rows: DataFrame, location: str, batch_id: int) -> None:
+    """Add a numbered batch to a table, all or nothing. A batch that it has already is skipped."""
+
+    def write(folder: str) -> dict:
+        rows.write.parquet(folder)
+        return {"batch": batch_id}
+
+    last = current_version(rows.sparkSession, f"{location}/{_BATCHES}")
+    if last is None or last.notes["batch"] < batch_id:
+        publish(rows.sparkSession, f"{location}/{_BATCHES}", write)
+
+
 def materialize_query(spark: SparkSession, query: str, table: str) -> DataFrame:
     """Store the result of a Spark SQL query as ``table``, replacing any earlier one."""
     return replace_table(spark.sql(query), table)

@@ -3,12 +3,15 @@
 Overwriting a folder removes the old files before the new ones exist. So tables, warehouses and
 models are written to a fresh folder under ``<location>/_versions``, and a marker file is added
 last. Readers take the newest marked folder: a stopped job changes nothing for them, and a job may
-read the very output that it replaces. Superseded folders are left to the owner's retention rules.
+read the very output that it replaces. A location takes one writer at a time.
+
+Nothing is ever deleted here. ``superseded_folders`` tells a retention job what can go.
 """
 
 import json
+import posixpath
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -27,6 +30,13 @@ class Version(NamedTuple):
     path: str
     notes: dict
 
+    @property
+    def parts(self) -> dict[str, str]:
+        """The folder of each part recorded by ``publish_parts``, whichever version wrote it."""
+        versions = posixpath.dirname(self.path)
+        owners = self.notes.get("parts", {})
+        return {name: f"{versions}/{owner}/{name}" for name, owner in owners.items()}
+
 
 def publish(spark: SparkSession, location: str, write: Writer) -> Version:
     """Let ``write`` fill a fresh folder, then make that the current version of ``location``."""
@@ -44,6 +54,22 @@ def publish_once(spark: SparkSession, location: str, write: Writer) -> Version:
     return current_version(spark, location) or publish(spark, location, write)
 
 
+def publish_parts(
+    spark: SparkSession, location: str, write: Callable[[str], Iterable[str]], keep_others: bool
+) -> Version:
+    """Publish an output made of subfolders, whose names ``write`` returns.
+
+    With ``keep_others``, the parts that it did not write are carried over without being copied.
+    """
+    earlier = current_version(spark, location) if keep_others else None
+
+    def write_and_list(folder: str) -> dict:
+        written = dict.fromkeys(write(folder), posixpath.basename(folder))
+        return {"parts": (earlier.notes["parts"] if earlier else {}) | written}
+
+    return publish(spark, location, write_and_list)
+
+
 def current_version(spark: SparkSession, location: str) -> Version | None:
     """The newest complete version, if there is one."""
     path = next(complete_folders(spark, location), None)
@@ -52,13 +78,32 @@ def current_version(spark: SparkSession, location: str) -> Version | None:
     return Version(path, json.loads(files.read_text(spark, f"{path}/{_MARKER}")))
 
 
+def current_folder(spark: SparkSession, location: str) -> str:
+    """Where the files are: in the current version, or else directly at ``location``."""
+    return next(complete_folders(spark, location), location)
+
+
 def complete_folders(spark: SparkSession, location: str) -> Iterator[str]:
     """The folders of all complete versions, newest first."""
+    for path in reversed(_all_folders(spark, location)):
+        if files.exists(spark, f"{path}/{_MARKER}"):
+            yield path
+
+
+def superseded_folders(spark: SparkSession, location: str) -> list[str]:
+    """The folders older than the current version that no new reader will need."""
+    current = current_version(spark, location)
+    if current is None:
+        return []
+    in_use = {posixpath.dirname(part) for part in current.parts.values()}
+    older = [path for path in _all_folders(spark, location) if path < current.path]
+    return [path for path in older if path not in in_use]
+
+
+def _all_folders(spark: SparkSession, location: str) -> list[str]:
     folder = _versions_folder(location)
-    for name in reversed(files.child_names(spark, folder)):
-        if files.exists(spark, f"{folder}/{name}/{_MARKER}"):
-            yield f"{folder}/{name}"
+    return [f"{folder}/{name}" for name in files.child_names(spark, folder)]
 
 
 def _versions_folder(location: str) -> str:
-    return f"{location.rstrip('/')}/_versions"
+    return posixpath.join(location, "_versions")

@@ -8,8 +8,8 @@ from loanrisk.ml.forest import DefaultModel
 from loanrisk.operators.applications import hourly_traffic, validate_applications
 from loanrisk.operators.scaling import spread
 from loanrisk.plans.modelling import rejected_requests, scored_requests
-from loanrisk.sources.tables import replace_table
-from loanrisk.streaming.runner import Feed, append_batch
+from loanrisk.sources.tables import append_batch, replace_table
+from loanrisk.streaming.runner import Feed
 
 
 def start_scoring(

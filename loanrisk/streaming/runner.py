@@ -1,4 +1,4 @@
-"""What the streaming jobs share: a file source, a checkpointed start and a replay-safe append."""
+"""What the streaming jobs share: a file source and a checkpointed start."""
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -61,11 +61,6 @@ class Feed:
             return writer.start(checkpointLocation=f"{output}/_checkpoint")
 
 
-def append_batch(rows: DataFrame, location: str, batch_id: int) -> None:
-    """Add a batch to a table as its own partition, which a replay replaces instead of doubling."""
-    rows.write.parquet(f"{location}/batch_id={batch_id}", mode="overwrite")
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open, long enough for a query to copy them."""

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from loanrisk import schema
 from loanrisk.operators.uploads import validate_uploads
 from loanrisk.sources.csv_files import from_uploads
-from loanrisk.sources.tables import read_table
-from loanrisk.streaming.runner import Feed, append_batch
+from loanrisk.sources.tables import append_batch, read_table
+from loanrisk.streaming.runner import Feed
 
 
 def start_loading(spark: SparkSession, feed: Feed, line_table: str, output: str) -> StreamingQuery:

@@ -36,7 +36,8 @@ def start_session() -> SparkSession:
     spark = build_session(
         {
             "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "2g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.session.timeZone": "America/New_York",

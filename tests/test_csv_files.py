@@ -58,3 +58,10 @@ def test_staging_keeps_every_character_and_replaces_earlier_rows(spark, tmp_path
     for _ in range(2):
         write_staging(frame(spark, [*rows, ("", -1, "NA")], schema), f"{tmp_path}/stage")
     assert_same_rows(read_staging(spark, f"{tmp_path}/stage", schema), [*rows, (None, -1, None)])
+
+
+def test_staged_rows_can_keep_the_origin_that_they_carry(spark, tmp_path):
+    rows = [(70, 7, "A"), (31, 3, "B")]
+    write_staging(frame(spark, rows, "row_id bigint, file_id bigint, grade string"), str(tmp_path))
+    files = CsvFolder(str(tmp_path), tagged=True).read(spark, keep=["grade"])
+    assert_same_rows(files.select(["grade"]), rows)

@@ -11,9 +11,9 @@ from loanrisk.ml.clusters import borrower_clusters
 from loanrisk.operators.evaluation import with_outcome
 from loanrisk.queries import model
 from loanrisk.queries.folder import load
-from loanrisk.queries.scores import calibrate_probabilities
+from loanrisk.queries.scores import calibrate_probabilities, calibrated_exposure
 from loanrisk.schema import CATEGORIES, LABEL, MEASURES, PROBABILITY
-from tests.support import assert_same_rows, frame, loan, values_of
+from tests.support import assert_same_rows, frame, loan, rows_of, values_of
 
 
 def input_column(examples: pd.DataFrame, feature: str, value: str | None) -> np.ndarray:
@@ -68,6 +68,17 @@ def test_calibration_equals_the_max_min_formula(spark, request, tables):
     assert_same_rows(calibrate_probabilities(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_calibrated_exposure_equals_looking_up_every_score(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    rates = dict(rows_of(calibrate_probabilities(spark, data_dir), "risk_score", CALIBRATED))
+    scores = with_outcome(load(spark, data_dir, "past_scores")).toPandas()
+    rate = (scores[PROBABILITY] * 100).round(2).map(rates)
+    scores = scores.assign(loans=1, rate=rate, exposure=rate * scores.loan_amnt)
+    sums = scores.groupby("grade")[["loans", LABEL, PROBABILITY, "rate", "exposure"]].sum()
+    assert_same_rows(calibrated_exposure(spark, data_dir), list(sums.itertuples(name=None)))
+
+
 def test_unmapped_scores_take_the_next_lower_calibration(spark):
     steps = [(10.0, 0.02), (50.01, 0.3)]
     calibration = frame(spark, steps, f"risk_score double, {CALIBRATED} double")

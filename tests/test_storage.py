@@ -12,6 +12,7 @@ from loanrisk.session import shared_folder
 from loanrisk.sources import monthly, tables
 from loanrisk.sources.database import Database
 from loanrisk.sources.run_log import RunLog
+from loanrisk.sources.versions import superseded_folders
 from tests.support import Stopped, assert_same_rows, frame, loan, rows_of, values_of
 
 
@@ -27,6 +28,7 @@ def test_a_failed_replacement_leaves_the_earlier_table(spark, tmp_path):
     assert values_of(tables.read_table(spark, table), "id") == [0, 1, 2]
     tables.replace_table(spark.range(1), table)
     assert values_of(tables.read_table(spark, table), "id") == [0]
+    assert len(superseded_folders(spark, table)) == 2
 
 
 def test_a_table_whose_first_write_failed_was_never_built(spark, tmp_path):
@@ -69,16 +71,18 @@ def test_replacing_a_month_leaves_the_other_folders_untouched(spark, tmp_path):
     march, april = date(2021, 3, 1), date(2021, 4, 1)
     loans = [loan(1), loan(2, issue_d=date(2021, 4, 30)), loan(3, issue_d=None)]
     monthly.write_months(frame(spark, loans, schema.LOANS), str(tmp_path))
-    april_files = sorted(tmp_path.glob("issue_month=2021-04-01/*"))
+    april_files = sorted(tmp_path.rglob("issue_month=2021-04-01/*.parquet"))
 
     newer = frame(spark, [loan(4, issue_d=date(2021, 3, 31)), loan(5, issue_d=april)], schema.LOANS)
     monthly.replace_month(newer, str(tmp_path), date(2021, 3, 15))
     exported = monthly.read_months(spark, str(tmp_path)).select("id", monthly.MONTH)
     assert_same_rows(exported, [(4, march), (2, april), (3, None)])
 
+    assert len(april_files) == 1 and superseded_folders(spark, str(tmp_path)) == []
+
     monthly.replace_month(newer, str(tmp_path), None)
     assert values_of(monthly.read_months(spark, str(tmp_path)), "id") == [2, 4]
-    assert sorted(tmp_path.glob("issue_month=2021-04-01/*")) == april_files
+    assert sorted(tmp_path.rglob("issue_month=2021-04-01/*.parquet")) == april_files
 
 
 def test_writing_to_a_database_twice_does_not_double_the_rows(spark):

@@ -76,7 +76,7 @@ def test_loading_uploads(spark, odd_dir, tmp_path):
     uploads = path_of(odd_dir, "uploads")
     run_interrupted(uploads, tmp_path, lambda feed: start_loading(spark, feed, lines, output))
     for table, definition in [("loans", "ingest_validated"), ("verdicts", "require_columns")]:
-        stored = read_table(spark, f"{output}/{table}").drop("batch_id", "file_name")
+        stored = read_table(spark, f"{output}/{table}").drop("file_name")
         assert_matches_sql(with_upload_keys(stored), odd_dir, sql_definitions()[definition])
 
 
@@ -86,8 +86,8 @@ def test_scoring_applications(spark, odd_dir, tmp_path):
     train_model(spark, path_of(odd_dir, "loans"), model, ForestSettings(trees=5, max_depth=3))
     run_interrupted(requests, tmp_path, lambda feed: start_scoring(spark, model, feed, output))
     batch = score_requests(spark, model, requests, f"{tmp_path}/batch")
-    assert_same_rows(read_table(spark, f"{output}/scores").drop("batch_id"), batch.accepted)
-    assert_same_rows(read_table(spark, f"{output}/rejected").drop("batch_id"), batch.rejected)
+    assert_same_rows(read_table(spark, f"{output}/scores"), batch.accepted)
+    assert_same_rows(read_table(spark, f"{output}/rejected"), batch.rejected)
 
 
 def test_a_continuous_job_keeps_running_and_leaves_the_session_as_it_was(spark, odd_dir, tmp_path):
