@@ -46,7 +46,11 @@ def balanced_weight(sizes: Mapping[int, float]) -> Column:
 
 def standardized(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Centre columns on their mean and scale them by their deviation; a constant one becomes 0."""
-    moments = rows.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in columns]).first()
+    summaries = [
+        F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name)))
+        for name in columns
+    ]
+    moments = rows.agg(*summaries).first()
     scaled = {
         name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip(columns, moments)

@@ -101,11 +101,16 @@ class DefaultModel:
         return with_column_once(predicted, name, probability).select(*rows.columns, name)
 
     def feature_importances(self) -> list[tuple[str, float]]:
-        """Each feature's share of the forest's gain in purity, most important first."""
+        """Each feature's share of the forest's gain in purity, most important first.
+
+        In a forest without any split, all features share alike.
+        """
         gains = dict.fromkeys(FEATURES, 0.0)
         slot_gains = self.forest.featureImportances.toArray()
         for (feature, _), gain in zip(self.encoder.slots(), slot_gains):
             gains[feature] += float(gain)
+        if not any(gains.values()):
+            gains = dict.fromkeys(FEATURES, 1 / len(FEATURES))
         return sorted(gains.items(), key=lambda item: (-item[1], item[0]))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from loanrisk.ml.features import VECTOR, Encoder, class_sizes, standardized
 from loanrisk.operators.scaling import spread
 from loanrisk.schema import CATEGORIES, LABEL, MEASURES
+from loanrisk.session import small_frame
 
 _SCHEMA = "feature string, value string, odds_ratio double"
 _MAX_NEWTON_INPUTS = 500
@@ -26,7 +27,7 @@ def odds_ratios(examples: DataFrame, penalty: float = 0.005) -> DataFrame:
     spark = examples.sparkSession
     sizes = class_sizes(examples)
     if len(sizes) < 2:
-        return spark.createDataFrame([], _SCHEMA)
+        return small_frame(spark, [], _SCHEMA)
     encoder = Encoder.fit(examples)
     inputs = encoder.slots()
     scaled = spread(standardized(examples, MEASURES))
@@ -40,7 +41,7 @@ def odds_ratios(examples: DataFrame, penalty: float = 0.005) -> DataFrame:
         (feature, value, math.exp(coefficient))
         for (feature, value), coefficient in zip([*inputs, ("intercept", None)], coefficients)
     ]
-    return spark.createDataFrame(rows, _SCHEMA)
+    return small_frame(spark, rows, _SCHEMA)
 
 
 def _fit_by_newton(design: DataFrame, start: np.ndarray, total_penalty: float) -> np.ndarray:

@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 
 from loanrisk.functions.cells import all_present, parse_number
 from loanrisk.functions.reshape import record
-from loanrisk.operators.scaling import with_column_once
+from loanrisk.operators.scaling import with_column_once, without_repeats
 from loanrisk.schema import CATEGORIES, FEATURES, MEASURES
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _MARK = "_"
 _FIELDS = ", ".join(f"{_MARK}{name}: string" for name in FEATURES)
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ENVELOPE = f"items array<struct<{_FIELDS}, seal: boolean>>, damaged string"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 
 
 def validate_applications(requests: DataFrame) -> DataFrame:
@@ -20,11 +25,8 @@ def validate_applications(requests: DataFrame) -> DataFrame:
     Measures must be finite numbers, bare or quoted, and categories must be strings. Ranges and
     vocabularies are not checked. A body that is no JSON object has the one error ``body``.
     """
-    objects, fields = F.col("_objects"), F.col("_fields")
-    sealed = (F.size(objects) == 2) & F.get(objects, 1)["seal"].isNotNull()
-    parsed = with_column_once(requests, "_objects", _parse_marked(F.col("body"))).withColumn(
-        "_fields", F.when(sealed, F.get(objects, 0))
-    )
+    parsed = _with_marked_fields(requests)
+    fields = F.col("_fields")
     marked = {name: fields[_MARK + name] for name in FEATURES}
     features = record(
         **{name: parse_number(F.coalesce(_text(marked[name]), marked[name])) for name in MEASURES},
@@ -72,10 +74,11 @@ def hourly_traffic(requests: DataFrame) -> DataFrame:
     # Built from the parts, because date_trunc would pass through the session's time zone.
     hour = received.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(received))
     amount = F.when(F.col("accepted"), F.col("loan_amnt"))
+    deliveries = validate_applications(requests).select(
+        "request_id", hour.alias("hour_start"), amount.alias("amount")
+    )
     return (
-        validate_applications(requests)
-        .select("request_id", hour.alias("hour_start"), amount.alias("amount"))
-        .dropDuplicates(["request_id"])
+        without_repeats(deliveries, "request_id")
         .groupBy("hour_start")
         .agg(
             F.count("*").alias("requests"),
@@ -86,16 +89,19 @@ def hourly_traffic(requests: DataFrame) -> DataFrame:
     )
 
 
-def _parse_marked(body: Column) -> Column:
-    """Parse the body into an array of its fields and a seal, more strictly than ``from_json``.
+def _with_marked_fields(requests: DataFrame) -> DataFrame:
+    """Add ``_fields``: the body's features as text, or null unless it is exactly one JSON object.
 
-    ``from_json`` reads 5 and "5" alike, so every string and key first gets a mark in front. It also
-    ignores whatever follows the first value. The seal is reached in second place only if the body
-    is exactly one value, and no body can bring a seal of its own, as all its keys are marked.
+    ``from_json`` alone is too forgiving. It reads 5 and "5" alike, so every string and key first
+    gets a mark in front. It also ignores whatever follows the first value, so the body is parsed as
+    the first of two items. The second is a seal, which no body can imitate as its keys are marked.
     """
-    marked = F.regexp_replace(body, _JSON_STRING, f'"{_MARK}$1')
-    text = F.concat(F.lit("["), marked, F.lit(',{"seal":true}]'))
-    return F.from_json(text, f"array<struct<{_FIELDS}, seal: boolean>>", _STRICT_JSON)
+    marked = F.regexp_replace("body", _JSON_STRING, f'"{_MARK}$1')
+    envelope = F.concat(F.lit('{"items":['), marked, F.lit(',{"seal":true}]}'))
+    parsed = with_column_once(requests, "_json", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
+    items = F.col("_json.items")
+    intact = F.isnull("_json.damaged") & (F.size(items) == 2) & F.get(items, 1)["seal"]
+    return parsed.withColumn("_fields", F.when(intact, F.get(items, 0)))
 
 
 def _text(marked: Column) -> Column:

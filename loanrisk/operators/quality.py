@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions.reshape import as_rows, record
+from loanrisk.operators.scaling import without_repeats
 
 # Checks that a column is positive, by check name. A null value is no violation.
 POSITIVE_CHECKS = {"amount_positive": "loan_amnt", "rate_positive": "int_rate"}
@@ -37,15 +38,14 @@ def daily_verdicts(changes: DataFrame) -> DataFrame:
     Deletions carry no loan and are left out. Works on a batch and on a stream.
     """
     bad_amounts, bad_rates = F.count_if("bad_amount"), F.count_if("bad_rate")
+    deliveries = changes.where(~F.col("is_deleted")).select(
+        "change_id",
+        F.col("changed_at").cast("date").alias("change_date"),
+        _violates("loan_amnt").alias("bad_amount"),
+        _violates("int_rate").alias("bad_rate"),
+    )
     return (
-        changes.where(~F.col("is_deleted"))
-        .select(
-            "change_id",
-            F.col("changed_at").cast("date").alias("change_date"),
-            _violates("loan_amnt").alias("bad_amount"),
-            _violates("int_rate").alias("bad_rate"),
-        )
-        .dropDuplicates(["change_id"])
+        without_repeats(deliveries, "change_id")
         .groupBy("change_date")
         .agg(
             F.count("*").alias("changes"),

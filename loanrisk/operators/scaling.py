@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +60,20 @@ def stable_layout(rows: DataFrame, *key: str) -> DataFrame:
     return checkpoint(rows.repartition(steps * _PARTITION_STEP, *key).sortWithinPartitions(*key))
 
 
+def without_repeats(stream: DataFrame, key: str) -> DataFrame:
+    """Keep one of the copies that share a non-null ``key``, however far apart they arrive.
+
+    On a stream, ``dropDuplicates`` shuffles every copy to the task that owns its key. Dropping the
+    repeats inside each Arrow batch first keeps a much-repeated row from swamping that task.
+    """
+
+    def thinned(batches):
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but a costly ``value`` is not copied into later filters on it."""
     return rows.withColumn(name, F.explode(F.array(value)))

@@ -16,9 +16,10 @@ from loanrisk.plans.ingest import load_exports
 from loanrisk.plans.modelling import score_portfolio, train_model
 from loanrisk.plans.warehouse import FACT, build_warehouse
 from loanrisk.schema import FAILED, SUCCESS
+from loanrisk.session import small_frame
 from loanrisk.sources.csv_files import CsvSource
 from loanrisk.sources.run_log import RunLog
-from loanrisk.sources.tables import empty_table, replace_table
+from loanrisk.sources.tables import replace_table
 from loanrisk.sources.versions import current_version, publish_once
 
 
@@ -102,7 +103,7 @@ class DailyRefresh:
 
     def _score(self) -> Outcome:
         if current_version(self.spark, self.model_location) is None:
-            nothing = empty_table(self.spark, f"id bigint, {schema.RISK_SCORES}")
+            nothing = small_frame(self.spark, [], f"id bigint, {schema.RISK_SCORES}")
             replace_table(nothing, self.score_table)
             return Outcome(0, "no model to score with")
         scores = score_portfolio(self.spark, self.model_location, self.loan_table, self.score_table)

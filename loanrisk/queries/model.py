@@ -14,7 +14,7 @@ from loanrisk.operators.scaling import spread
 from loanrisk.plans import modelling
 from loanrisk.queries.folder import load, path_of, saved_model
 from loanrisk.schema import FEATURES, LABEL, PROBABILITY
-from loanrisk.session import scratch_folder
+from loanrisk.session import scratch_folder, small_frame
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each of the seven features drives the model."""
     model = validation.fit_with_holdout(load(spark, data_dir, "loans")).model
     ranked = [(*item, position) for position, item in enumerate(model.feature_importances(), 1)]
-    return spark.createDataFrame(ranked, "feature string, importance double, position int")
+    return small_frame(spark, ranked, "feature string, importance double, position int")
 
 
 def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,10 +24,11 @@ from loanrisk.sources.versions import current_folder, publish
 
 ORIGIN = ("row_id", "file_id")
 
-# A quote inside a quoted cell is doubled, and a backslash is ordinary text.
+# A quote inside a quoted cell is doubled, and no other character escapes anything.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk import schema
+from loanrisk.session import small_frame
 from loanrisk.sources import files
-from loanrisk.sources.tables import TableNotFound, empty_table
+from loanrisk.sources.tables import TableNotFound
 from loanrisk.sources.versions import current_version, publish_parts
 
 MONTH = "issue_month"
@@ -53,7 +54,7 @@ def read_months(spark: SparkSession, location: str) -> DataFrame:
     by_parent = defaultdict(list)
     for folder in export.parts.values():
         by_parent[posixpath.dirname(folder)].append(folder)
-    loans = empty_table(spark, _SCHEMA)
+    loans = small_frame(spark, [], _SCHEMA)
     for parent, folders in by_parent.items():
         loans = loans.union(spark.read.schema(_SCHEMA).option("basePath", parent).parquet(*folders))
     return loans

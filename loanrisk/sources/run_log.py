@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from loanrisk import schema
 from loanrisk.schema import FAILED, STARTED
+from loanrisk.session import small_frame
 from loanrisk.sources import files
-from loanrisk.sources.tables import empty_table
 
 
 def utc_now() -> datetime:
@@ -33,7 +33,7 @@ class RunLog:
     def read(self) -> DataFrame:
         """All entries; none if nothing has been logged yet."""
         if not files.exists(self.spark, self.location):
-            return empty_table(self.spark, schema.RUN_LOGS)
+            return small_frame(self.spark, [], schema.RUN_LOGS)
         return self.spark.read.schema(schema.RUN_LOGS).parquet(self.location)
 
     def append(self, job_name: str, status: str, message: str | None = None) -> None:

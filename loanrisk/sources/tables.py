@@ -8,6 +8,7 @@ catalog, such as ``lending.fact_loans``. A location may hold plain Parquet files
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from loanrisk.session import small_frame
 from loanrisk.sources import files
 from loanrisk.sources.versions import complete_folders, current_folder, current_version, publish
 
@@ -29,6 +30,8 @@ def find_table(spark: SparkSession, table: str) -> DataFrame | None:
         return spark.table(table) if spark.catalog.tableExists(table) else None
     if not files.exists(spark, table):
         return None
+    if files.is_file(spark, table):
+        return spark.read.parquet(table)
     batches = list(complete_folders(spark, f"{table}/{_BATCHES}"))
     try:
         return spark.read.parquet(*(batches or [current_folder(spark, table)]))
@@ -49,12 +52,7 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
 def read_table_or_empty(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """The table's current rows, or no rows with the declared ``schema`` if it was never built."""
     rows = find_table(spark, table)
-    return empty_table(spark, schema) if rows is None else rows
-
-
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A frame without rows that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    return small_frame(spark, [], schema) if rows is None else rows
 
 
 def replace_table(rows: DataFrame, table: str) -> DataFrame:

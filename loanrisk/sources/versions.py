@@ -80,6 +80,8 @@ def current_version(spark: SparkSession, location: str) -> Version | None:
 
 def current_folder(spark: SparkSession, location: str) -> str:
     """Where the files are: in the current version, or else directly at ``location``."""
+    if files.is_file(spark, location):
+        return location
     return next(complete_folders(spark, location), location)
 
 

@@ -7,15 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from loanrisk.session import is_local
 from loanrisk.sources import files
 
-# Spotting a repeat however late it comes means remembering every id: too much for the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -57,10 +53,22 @@ class Feed:
         """
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-        with _defaults(stream.sparkSession, _STATE_ON_DISK):
+        with _defaults(stream.sparkSession, _state_settings(stream.sparkSession)):
             return writer.start(checkpointLocation=f"{output}/_checkpoint")
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    # Spotting a repeat however late it comes means remembering every id: too much for the heap.
+    settings = {
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        # Every partition is a state store, and adaptive execution cannot merge the default 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open, long enough for a query to copy them."""

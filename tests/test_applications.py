@@ -1,13 +1,17 @@
 """Validation of request bodies. The malformed bodies are made up for the tests."""
 
 import json
+import math
+import random
+import re
 
 import pytest
 
 from loanrisk.operators.applications import validate_applications
-from loanrisk.schema import FEATURES
-from tests.support import frame, loan
+from loanrisk.schema import FEATURES, MEASURES
+from tests.support import frame, loan, rows_of
 
+NUMBER = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)? *")
 VALID = json.dumps({name: loan(0)[name] for name in FEATURES})
 
 
@@ -77,3 +81,39 @@ def test_numbers_keep_their_exact_value(spark):
     parsed = validate_applications(frame(spark, bodies, "body string")).collect()
     assert [row.loan_amnt for row in parsed] == [float(number) for number in numbers]
     assert parsed[0].term == " 36 months"
+
+
+def expected_errors(body: str) -> list[str]:
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def is_valid(name, value):
+        if name not in MEASURES:
+            return isinstance(value, str)
+        if isinstance(value, str) and NUMBER.fullmatch(value):
+            value = float(value)
+        return type(value) in (int, float) and math.isfinite(value)
+
+    try:
+        fields = json.loads(body, parse_constant=refuse)
+    except ValueError:
+        return ["body"]
+    if not isinstance(fields, dict):
+        return ["body"]
+    return [name for name in FEATURES if not is_valid(name, fields.get(name))]
+
+
+def test_randomly_damaged_bodies_are_judged_as_a_strict_parser_would(spark):
+    draw = random.Random(2)
+    pieces = [*'{}[]",:\\ \n\t0.e-+_/', "", "", "null", "true", '\\"', "\\u00e9", '"grade":']
+
+    def damaged() -> str:
+        body = extended('"int_rate": "7.5", "extra": {"grade": [1, "a"]}, "term": "x"')
+        for _ in range(draw.randint(1, 3)):
+            at = draw.randrange(len(body) + 1)
+            body = body[:at] + draw.choice(pieces) + body[at + draw.randrange(3) :]
+        return body
+
+    requests = frame(spark, [(damaged(),) for _ in range(30_000)], "body string")
+    for body, errors in rows_of(validate_applications(requests), "body", "errors"):
+        assert errors == expected_errors(body), body

@@ -51,13 +51,16 @@ def test_a_missing_input_is_an_error(spark, tmp_path):
 
 
 def test_staging_keeps_every_character_and_replaces_earlier_rows(spark, tmp_path):
-    awkward = ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "é"]
+    awkward = ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "é", "\0", "\ufeff"]
     texts = ["".join(text) for n in (1, 2, 3) for text in itertools.product(awkward, repeat=n)]
     schema = "opening string, id bigint, closing string"
     rows = [(text, id, text) for id, text in enumerate([*texts, "long " * 50_000, None])]
     for _ in range(2):
         write_staging(frame(spark, [*rows, ("", -1, "NA")], schema), f"{tmp_path}/stage")
-    assert_same_rows(read_staging(spark, f"{tmp_path}/stage", schema), [*rows, (None, -1, None)])
+    expected = [*rows, (None, -1, None)]
+    assert_same_rows(read_staging(spark, f"{tmp_path}/stage", schema), expected)
+    by_header = CsvFolder(f"{tmp_path}/stage").read(spark).select(["opening", "id", "closing"])
+    assert_same_rows(by_header.selectExpr("opening", "bigint(id)", "closing"), expected)
 
 
 def test_staged_rows_can_keep_the_origin_that_they_carry(spark, tmp_path):

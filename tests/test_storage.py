@@ -85,8 +85,8 @@ def test_replacing_a_month_leaves_the_other_folders_untouched(spark, tmp_path):
     assert sorted(tmp_path.rglob("issue_month=2021-04-01/*.parquet")) == april_files
 
 
-def test_writing_to_a_database_twice_does_not_double_the_rows(spark):
-    database = Database("jdbc:derby:memory:tests;create=true", connections=3)
+def test_writing_to_a_database_twice_does_not_double_the_rows(spark, tmp_path):
+    database = Database.embedded(spark, str(tmp_path))
     rows = [loan(-7, grade=""), loan(2, grade=" É🙂 ", int_rate=0.1), {"id": 2**63 - 1}]
     loans = frame(spark, rows, schema.LOANS)
     for _ in range(2):
