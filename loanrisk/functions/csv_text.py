@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # One cell and the comma after it. A cell whose quotes do not close is taken as plain text.
 _CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# Any number of finished cells, then one whose quotes are still open at the end of the line.
+_OPEN_CELL = r'\A(?:"(?:[^"]++|"")*+"[^,]*+,|(?!")[^,]*+,)*+"(?:[^"]++|"")*+\z'
 _OUTER_WHITE_SPACE = r"\A[\p{IsWhite_Space}\x1c-\x1f]++|[\p{IsWhite_Space}\x1c-\x1f]++\z"
 
 
@@ -24,6 +26,11 @@ def split_line(line: Column) -> Column:
     )
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a record that starts with this line of a file continues on the next."""
+    return line.contains('"') & line.rlike(_OPEN_CELL)
+
+
 def split_header(line: Column) -> Column:
     """The names in a header line. A blank header has none."""
     return F.when(is_blank(line), F.array().cast("array<string>")).otherwise(split_line(line))

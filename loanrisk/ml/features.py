@@ -101,11 +101,13 @@ class Encoder:
 
     def slot_indexes(self) -> list[Column]:
         """The compact form of the categories: the slot that each one sets, or -1 for none."""
-        vocabulary = F.lit(self._vocabulary())
-        return [
-            (F.array_position(vocabulary, F.expr(_TAGS)[place]) - 1).cast("int").alias(name)
-            for place, name in enumerate(CATEGORIES)
-        ]
+        slots = self.slots()
+
+        def index(name: str) -> Column:
+            own_values = F.lit([value if feature == name else None for feature, value in slots])
+            return (F.array_position(own_values, F.col(name)) - 1).cast("int").alias(name)
+
+        return [index(name) for name in CATEGORIES]
 
     def _vocabulary(self) -> list[str]:
         for stage in self.pipeline.stages:

@@ -1,14 +1,16 @@
 """A readable logistic model of default, as a yardstick for the forest."""
 
 import math
+from collections.abc import Callable
+from itertools import combinations_with_replacement
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from loanrisk.functions.reshape import record
 from loanrisk.ml.features import VECTOR, Encoder, class_sizes, standardized
-from loanrisk.operators.scaling import spread
 from loanrisk.schema import CATEGORIES, LABEL, MEASURES
 from loanrisk.session import small_frame
 
@@ -30,7 +32,7 @@ def odds_ratios(examples: DataFrame, penalty: float = 0.005) -> DataFrame:
         return small_frame(spark, [], _SCHEMA)
     encoder = Encoder.fit(examples)
     inputs = encoder.slots()
-    scaled = spread(standardized(examples, MEASURES))
+    scaled = standardized(examples, MEASURES)
     if len(inputs) <= _MAX_NEWTON_INPUTS:
         start = np.append(np.zeros(len(inputs)), math.log(sizes[1] / sizes[0]))
         design = scaled.select(*encoder.slot_indexes(), *MEASURES, LABEL)
@@ -51,51 +53,57 @@ def _fit_by_newton(design: DataFrame, start: np.ndarray, total_penalty: float) -
     problem badly conditioned. Newton's method is immune to that, but its state grows with the
     square of the number of inputs.
     """
-    design.persist()
     ridge = np.append(np.full(len(start) - 1, 2 * total_penalty), 0.0)
+    evaluate = _loss_and_derivatives(design, len(start))
     weights, step, best_loss = start, np.zeros(len(start)), math.inf
-    try:
-        for _ in range(_MAX_NEWTON_STEPS):
-            trial = weights + step
-            loss, gradient, hessian = _loss_and_derivatives(design, trial)
-            loss += ridge @ trial**2 / 2
-            if loss <= best_loss:
-                weights, best_loss = trial, loss
-                step = -np.linalg.solve(hessian + np.diag(ridge), gradient + ridge * weights)
-            else:
-                step /= 2
-            if np.abs(step).max() < _TOLERANCE:
-                return weights + step
-    finally:
-        design.unpersist()
+    for _ in range(_MAX_NEWTON_STEPS):
+        trial = weights + step
+        loss, gradient, hessian = evaluate(trial)
+        loss += ridge @ trial**2 / 2
+        if loss <= best_loss:
+            weights, best_loss = trial, loss
+            step = -np.linalg.solve(hessian + np.diag(ridge), gradient + ridge * weights)
+        else:
+            step /= 2
+        if np.abs(step).max() < _TOLERANCE:
+            return weights + step
     raise RuntimeError(f"The logistic model did not converge in {_MAX_NEWTON_STEPS} steps")
 
 
-def _loss_and_derivatives(design: DataFrame, weights: np.ndarray):
-    """The summed log loss, its gradient and its Hessian, from one pass over the rows."""
-    width = len(weights)
-
-    def partial_sums(batches):
-        sums = np.zeros(1 + width + width * width)
-        for batch in batches:
-            inputs = np.zeros((batch.num_rows, width))
-            for name in CATEGORIES:
-                inputs[np.arange(batch.num_rows), batch[name].to_numpy()] = 1
-            for slot, name in enumerate(MEASURES, width - 1 - len(MEASURES)):
-                inputs[:, slot] = batch[name].to_numpy()
-            inputs[:, -1] = 1
-            labels = batch[LABEL].to_numpy()
-            margins = inputs @ weights
-            softplus = np.logaddexp(0, margins)
-            chances = np.exp(margins - softplus)
-            sums[0] += np.sum(softplus - labels * margins)
-            sums[1 : 1 + width] += inputs.T @ (chances - labels)
-            sums[1 + width :] += ((inputs.T * (chances * (1 - chances))) @ inputs).ravel()
-        yield pa.record_batch({"entry": np.arange(len(sums)), "part": sums})
-
-    parts = design.mapInArrow(partial_sums, "entry bigint, part double")
-    sums = np.array([total for _, total in sorted(parts.groupBy("entry").sum("part").collect())])
-    return sums[0], sums[1 : 1 + width], sums[1 + width :].reshape(width, width)
+def _loss_and_derivatives(design: DataFrame, width: int) -> Callable[[np.ndarray], tuple]:
+    """A function from weights to the summed log loss, its gradient and its Hessian, in one scan.
+
+    Only eight inputs of a loan are not zero: its three category slots, the measures and the
+    intercept's 1. Their products are summed per combination of categories and then put in place.
+    """
+    one, label, margin = F.lit(1.0), F.col(LABEL), F.col("margin")
+    numbers = [*map(F.col, MEASURES), one]
+    inputs = [(F.col(name), one) for name in CATEGORIES]
+    inputs += [(F.lit(slot), value) for slot, value in enumerate(numbers, width - len(numbers))]
+    softplus = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
+    chance = F.col("chance")
+
+    # All three share one matrix: the gradient is an extra column, and the loss lies below it.
+    extra = F.lit(width)
+    entries = [record(i=extra, j=extra, part=F.sum(softplus - label * margin))]
+    entries += [record(i=i, j=extra, part=F.sum((chance - label) * x)) for i, x in inputs]
+    entries += [
+        record(i=i, j=j, part=F.sum(chance * (1 - chance) * (x * y)))
+        for (i, x), (j, y) in combinations_with_replacement(inputs, 2)
+    ]
+    sums = F.array(*entries).alias("entries")
+
+    def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        by_slot = F.lit(weights.tolist())
+        fitted = design.withColumn("margin", sum(F.get(by_slot, i) * x for i, x in inputs))
+        fitted = fitted.withColumn("chance", 1 / (1 + F.exp(-margin)))
+        parts = fitted.groupBy(*CATEGORIES).agg(sums).select(F.inline("entries"))
+        matrix = np.zeros((width + 1, width + 1))
+        for i, j, total in parts.groupBy("i", "j").sum("part").collect():
+            matrix[i, j] = matrix[j, i] = total
+        return matrix[width, width], matrix[:width, width], matrix[:width, :width]
+
+    return evaluate
 
 
 def _fit_by_quasi_newton(encoded: DataFrame, penalty: float) -> np.ndarray:

@@ -60,7 +60,8 @@ def first_rows(rows: DataFrame, key: str, count: int) -> DataFrame:
         return rows
     enough = min(1.0, (count + 1) / total + 2 / _QUANTILE_ACCURACY)
     bound = rows.agg(F.percentile_approx(key, enough, _QUANTILE_ACCURACY)).first()[0]
-    ranked = with_row_numbers(rows.select(key).where(F.col(key) <= bound), "_rank", [key])
+    # The sketch works in doubles, so its bound only holds for the keys as doubles.
+    ranked = with_row_numbers(rows.select(key).where(F.col(key) <= float(bound)), "_rank", [key])
     last_key = ranked.where(F.col("_rank") == count).first()[key]
     return rows.where(F.col(key) <= last_key)
 

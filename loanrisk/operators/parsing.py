@@ -45,7 +45,7 @@ def parse_columns(text: DataFrame, parsers: Mapping[str, Parser]) -> DataFrame:
     faults = [F.when(F.isnotnull(name) & F.isnull(f"_{name}"), name) for name in parsers]
     return both.select(
         *[F.col(f"_{name}" if name in parsers else name).alias(name) for name in text.columns],
-        F.nullif(F.concat_ws(",", *faults), F.lit("")).alias(FAULTS),
+        F.concat_ws(",", *faults).alias(FAULTS),
     )
 
 
@@ -53,7 +53,7 @@ def unreadable_files(parsed: DataFrame) -> DataFrame:
     """The files that hold an unreadable cell, each with the first place to look."""
     first = F.min(F.struct("row_id", FAULTS))
     reason = F.format_string("unreadable %s in row %d", first[FAULTS], first["row_id"])
-    return parsed.where(F.isnotnull(FAULTS)).groupBy("file_id").agg(reason.alias("reason"))
+    return parsed.where(F.col(FAULTS) != "").groupBy("file_id").agg(reason.alias("reason"))
 
 
 def without_files(parsed: DataFrame, refused: DataFrame) -> DataFrame:

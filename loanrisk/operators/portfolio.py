@@ -87,6 +87,12 @@ def dashboard_panels(filtered: DataFrame) -> DataFrame:
     )
 
 
+def in_panel_order(panels: DataFrame) -> DataFrame:
+    """The panels as they are read: the headline, statuses by size, then grades and segments."""
+    panel = F.array_position(F.lit(list(PANEL_KEYS)), F.col("panel"))
+    return panels.orderBy(panel, "grade", "home_ownership", F.desc("loan_count"), "loan_status")
+
+
 def reconcile_with_mart(loans: DataFrame) -> DataFrame:
     """Per grade, the loans that the mart counts and the dashboard does not, and both risk rates."""
     shown = F.isnotnull("grade") & F.isnotnull("loan_status")

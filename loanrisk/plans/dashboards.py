@@ -30,7 +30,7 @@ class PortfolioDashboard:
         """Everything that the dashboard shows, by name."""
         return {
             "filter_options": self.filter_options(),
-            "panels": self.panels(),
+            "panels": portfolio.in_panel_order(self.panels()),
             "top_segments": self.top_segments(),
             "box_stats": self.box_stats(),
             "preview": self.preview(),

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 
 from loanrisk.functions.csv_text import normal_name
 from loanrisk.operators.ordered import first_rows
-from loanrisk.operators.parsing import AS_DOUBLES, parse_columns, unreadable_files, without_files
+from loanrisk.operators.parsing import (
+    AS_DOUBLES,
+    cell_errors,
+    parse_columns,
+    unreadable_files,
+    without_files,
+)
 from loanrisk.operators.uploads import ACCEPTED, validate_uploads
-from loanrisk.schema import REQUIRED_COLUMNS
+from loanrisk.schema import LOAN_COLUMNS, REQUIRED_COLUMNS
 from loanrisk.session import checkpoint
 from loanrisk.sources.csv_files import CsvSource, open_csv
 from loanrisk.sources.tables import replace_table
@@ -77,6 +83,12 @@ def load_uploads(spark: SparkSession, source: CsvSource, table: str) -> LoadRepo
     return _reported(table, LoadReport(rows_read, rows_loaded, refused, uploads.refused()))
 
 
+def store_cell_errors(spark: SparkSession, source: CsvSource, table: str) -> DataFrame:
+    """Replace ``table`` with every unreadable amount, rate or date in some CSV files."""
+    exports = open_csv(spark, source, keep=LOAN_COLUMNS).renamed(normal_name)
+    return replace_table(exports.with_file_names(cell_errors(exports.select(LOAN_COLUMNS))), table)
+
+
 def _reported(table: str, report: LoadReport) -> LoadReport:
     logger.info("%s: %s", table, report)
     return report

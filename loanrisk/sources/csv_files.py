@@ -14,24 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.functions.cells import null_if_missing
-from loanrisk.functions.csv_text import is_blank, normal_name, split_header, split_line
-from loanrisk.operators.ordered import in_order, with_row_numbers
+from loanrisk.functions.csv_text import is_blank, split_header, split_line
 from loanrisk.operators.parsing import with_missing_as_null
 from loanrisk.operators.scaling import broadcast_if_small
-from loanrisk.session import checkpoint
 from loanrisk.sources import files
+from loanrisk.sources.csv_scan import DIALECT, scan_folder, with_reading_order
 from loanrisk.sources.versions import current_folder, publish
 
 ORIGIN = ("row_id", "file_id")
 
-# A quote inside a quoted cell is doubled, and no other character escapes anything.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
 _ROWS_PER_STAGED_FILE = 500_000
 
 
@@ -81,12 +72,9 @@ class CsvFiles:
         Missing cells and absent columns are null. Of a repeated name the first counts.
         """
         wanted = self._with_tags(columns)
-        indexes = [(F.array_position("names", name) - 1).cast("int") for name in wanted]
-        layouts = self.headers.select("file_id", F.array(*indexes).alias("indexes"))
-        picked = {
-            name: null_if_missing(F.get("cells", F.col("indexes")[place]))
-            for place, name in enumerate(wanted)
-        }
+        indexes = {f"_{name}": (F.array_position("names", name) - 1).cast("int") for name in wanted}
+        layouts = self.headers.withColumns(indexes).select("file_id", *indexes)
+        picked = {name: null_if_missing(F.get("cells", f"_{name}")) for name in wanted}
         rows = self.records.join(broadcast_if_small(layouts), "file_id").withColumns(picked)
         return rows.select(*[F.col(name).cast("bigint") for name in ORIGIN], *columns)
 
@@ -128,13 +116,10 @@ class CsvFolder:
 
     Attributes:
         path: where the files are.
-        multi_line: quoted cells may hold line breaks. Spark reads such a file in one task, so turn
-            this off for very large files without them, which are then split among tasks.
         tagged: see ``CsvFiles``.
     """
 
     path: str
-    multi_line: bool = True
     tagged: bool = False
 
     def read(self, spark: SparkSession, keep: Sequence[str] | None = None) -> CsvFiles:
@@ -145,23 +130,14 @@ class CsvFolder:
         """
         if not files.exists(spark, self.path):
             raise FileNotFoundError(f"There is no CSV input at {self.path}")
-        folder = current_folder(spark, self.path)
-        headers = _scan_headers(spark, folder)
-        wanted = [*ORIGIN, *keep] if keep and self.tagged else keep
-        width, indexes = _indexes_of(headers, wanted)
-        records = _scan_records(spark, folder, width, indexes, self.multi_line).join(
-            broadcast_if_small(headers.select("path", "file_id")), "path"
-        )
+        if keep and self.tagged:
+            keep = [*ORIGIN, *keep]
+        headers, records = scan_folder(spark, current_folder(spark, self.path), keep)
         if self.tagged:
             records = records.withColumn("row_id", F.lit(None).cast("bigint"))
         else:
-            records = _in_reading_order(records.drop("path"))
-        names = F.array_compact(F.array(*[F.get("names", index) for index in indexes]))
-        return CsvFiles(
-            headers.select("file_id", "file_name", names.alias("names")),
-            records.select(*ORIGIN, "cells"),
-            self.tagged,
-        )
+            records = with_reading_order(records)
+        return CsvFiles(headers, records.select(*ORIGIN, "cells"), self.tagged)
 
 
 # What the loaders accept: a path, a folder with reading options, or files that are already split.
@@ -181,74 +157,11 @@ def write_staging(rows: DataFrame, folder: str) -> None:
 
     The files are of bounded length, because each is read back by a single task.
     """
-    writer = rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_STAGED_FILE)
+    writer = rows.write.options(**DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_STAGED_FILE)
     publish(rows.sparkSession, folder, writer.csv)
 
 
 def read_staging(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read a staging folder back with its declared schema and missing cells as null."""
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return with_missing_as_null(reader.csv(current_folder(spark, folder), schema, lineSep="\n"))
-
-
-def _scan_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file's path, name, header names and ``file_id``. The executors find the first lines."""
-    opening_lines = (
-        spark.read.text(folder)
-        .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            "_metadata.file_name",
-            "value",
-            F.monotonically_increasing_id().alias("position"),
-        )
-    )
-    headers = opening_lines.groupBy("path", "file_name").agg(
-        split_header(F.min_by("value", "position")).alias("names")
-    )
-    return with_row_numbers(headers, "file_id", ["path"])
-
-
-def _scan_records(
-    spark: SparkSession, folder: str, width: int, indexes: Sequence[int], multi_line: bool
-) -> DataFrame:
-    """The cells at some indexes of every record, with the record's place in its file."""
-    # With two cells or more, a line of spaces is a short record and shows up in `misfit`.
-    cells = [f"cell_{index} string" for index in range(max(width, 2))]
-    reader = spark.read.options(**_DIALECT, columnNameOfCorruptRecord="misfit")
-    scan = reader.csv(folder, ", ".join([*cells, "misfit string"]), multiLine=multi_line)
-    if multi_line:
-        scan = scan.where(F.col("misfit").isNull() | F.col("misfit").rlike(r"[^ \r\n]"))
-    return scan.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.array(*[f"cell_{index}" for index in indexes]).alias("cells"),
-        F.monotonically_increasing_id().alias("position"),
-    )
-
-
-def _indexes_of(headers: DataFrame, wanted: Sequence[str] | None) -> tuple[int, list[int]]:
-    """The widest header's width, and the cell indexes at which any file has a wanted column."""
-    is_wanted = normal_name(F.col("name")).isin(*wanted) if wanted else F.lit(True)
-    width, indexes = (
-        headers.select(F.posexplode("names").alias("index", "name"))
-        .agg(F.max("index") + 1, F.collect_set(F.when(is_wanted, F.col("index"))))
-        .first()
-    )
-    return width or 0, sorted(indexes) or [0]
-
-
-def _in_reading_order(records: DataFrame) -> DataFrame:
-    """Add ``row_id`` from the sizes of the blocks that tasks read, without sorting the records."""
-    records = checkpoint(records)
-    blocks = records.groupBy("file_id", "block").agg(
-        F.count("*").alias("size"), F.max("position").alias("last")
-    )
-    shifts = (
-        in_order(blocks, ["file_id", "block"])
-        .running_sum("through", F.col("size"))
-        .frame()
-        .select("file_id", "block", (F.col("through") - F.col("last")).alias("shift"))
-    )
-    shifted = records.join(broadcast_if_small(shifts), ["file_id", "block"])
-    return shifted.withColumn("row_id", F.col("position") + F.col("shift"))

@@ -38,6 +38,7 @@ def start_session() -> SparkSession:
             "spark.master": "local[4]",
             "spark.driver.memory": "2g",
             "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.session.timeZone": "America/New_York",

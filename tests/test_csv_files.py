@@ -3,10 +3,12 @@
 import itertools
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanrisk.functions.csv_text import normal_name
 from loanrisk.sources.csv_files import CsvFolder, MissingColumns, read_staging, write_staging
-from tests.support import assert_same_rows, frame, rows_of, setting, write_csv
+from loanrisk.sources.csv_scan import scan_folder
+from tests.support import assert_same_rows, frame, rows_of, setting, values_of, write_csv
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
@@ -39,12 +41,23 @@ def test_unused_columns_are_dropped_at_the_scan(spark, tmp_path):
 
 def test_a_large_single_line_file_is_split_and_keeps_its_order(spark, tmp_path):
     numbers = [f"{number},padding" for number in range(1, 3001)]
+    numbers[10], numbers[2950] = '11,5" disk', '2951,"two\nlines"'
     folder = write_csv(tmp_path, a=["n,text", *numbers[:2900], "  "], b=["n,text", *numbers[2900:]])
     with setting(spark, "spark.sql.files.maxPartitionBytes", 5000):
-        rows = rows_of(CsvFolder(folder, multi_line=False).read(spark).select(["n"]), "row_id", "n")
+        rows = rows_of(CsvFolder(folder).read(spark).select(["n"]), "row_id", "n")
+        _, records = scan_folder(spark, folder, None)
+        assert max(values_of(records.groupBy(F.spark_partition_id()).count(), "count")) < 500
     assert sorted(rows) == [(number, str(number)) for number in range(1, 3001)]
 
 
+def test_a_large_file_is_not_cut_inside_a_quoted_line_break(spark, tmp_path):
+    lines = [*["1,padding"] * 2000, *['2,"' + "3,\n" * 900 + '"'] * 5]
+    folder = write_csv(tmp_path, a=["n,text", *lines])
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 5000):
+        counts = CsvFolder(folder).read(spark).select(["n"]).groupBy("n").count()
+        assert_same_rows(counts, [("1", 2000), ("2", 5)])
+
+
 def test_a_missing_input_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no CSV input"):
         CsvFolder(f"{tmp_path}/absent").read(spark)

@@ -72,3 +72,8 @@ def test_first_rows_is_exact_beyond_the_accuracy_of_its_sketch(spark):
     keys = spark.range(300_007, numPartitions=5).select((F.col("id") * 7919 % 300_007).alias("key"))
     head = first_rows(keys, "key", 1234)
     assert tuple(head.agg(F.count("*"), F.max("key")).first()) == (1234, 1233)
+
+
+def test_first_rows_tells_apart_keys_that_are_equal_as_doubles(spark):
+    keys = spark.range(2**62, 2**62 + 100)
+    assert values_of(first_rows(keys, "id", 3), "id") == [2**62, 2**62 + 1, 2**62 + 2]

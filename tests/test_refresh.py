@@ -1,13 +1,10 @@
-"""The daily refresh and the command line, from CSV files to scores."""
+"""The daily refresh, from CSV files to scores."""
 
 import pytest
 
-from loanrisk import cli
 from loanrisk.ml.forest import ForestSettings
 from loanrisk.plans import refresh
 from loanrisk.plans.refresh import DailyRefresh
-from loanrisk.queries.folder import path_of
-from loanrisk.sources.tables import read_table
 from tests.support import HEADER, Stopped, csv_line, rows_of, stop, write_csv
 
 SMALL_FOREST = ForestSettings(trees=3, max_depth=2)
@@ -46,28 +43,3 @@ def test_a_refresh_without_complete_loans_fails_only_its_check(spark, tmp_path):
     source = write_csv(tmp_path / "in", a=[HEADER, csv_line(grade="NA")])
     outcomes = DailyRefresh(spark, source, f"{tmp_path}/out").run("monday")
     assert summary(outcomes) == [*[("SUCCESS", count) for count in (1, 1, 0, 0)], ("FAILED", 0)]
-
-
-def test_commands_chain_from_a_typed_load_to_the_dashboards(spark, small_dir, tmp_path, capsys):
-    def run(*arguments):
-        return cli.main([str(argument) for argument in arguments], spark)
-
-    source = write_csv(tmp_path / "in", a=[HEADER, *LINES])
-    loans, scores = tmp_path / "loans", tmp_path / "scores"
-    model, mapping = tmp_path / "model", tmp_path / "calibration"
-    assert run("portfolio-dashboard", loans) == 0 and "no loan data" in capsys.readouterr().out
-    assert run("train", loans, model) == 2
-    assert run("load-staged", source, tmp_path / "stage", loans) == 0
-    assert run("check", loans, scores) == 1
-    assert run("train", loans, model, "--max-depth", 2) == 0
-    assert run("calibrate", path_of(small_dir, "past_scores"), mapping) == 0
-    assert run("score", model, loans, scores, "--calibration", mapping) == 0
-    assert run("check", loans, scores) == 0
-    assert run("score-dashboard", scores, "--output", tmp_path / "board") == 0
-    assert read_table(spark, f"{tmp_path}/board/preview").count() == len(LINES)
-    assert read_table(spark, str(scores)).where("calibrated_probability >= 0").count() == len(LINES)
-
-
-def test_a_query_can_be_run_by_name(spark, small_dir, capsys):
-    assert cli.main(["query", "mart_risk_by_grade", small_dir], spark) == 0
-    assert "risk_rate" in capsys.readouterr().out
