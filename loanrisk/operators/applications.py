@@ -46,6 +46,12 @@ def validate_applications(requests: DataFrame) -> DataFrame:
     )
 
 
+def triage(requests: DataFrame) -> DataFrame:
+    """Validated requests, of which only the rejected keep their body, to be looked into."""
+    rejected_body = F.when(~F.col("accepted"), F.col("body"))
+    return validate_applications(requests).withColumn("body", rejected_body)
+
+
 def valid_requests(requests: DataFrame) -> DataFrame:
     """The accepted requests with their features, each once however often it was delivered."""
     validated = validate_applications(requests)

@@ -8,7 +8,7 @@ from loanrisk.ml.calibration import fit_calibration, with_calibrated_probability
 from loanrisk.ml.features import complete_loans
 from loanrisk.ml.forest import DefaultModel, ForestSettings
 from loanrisk.ml.validation import Holdout, fit_with_holdout
-from loanrisk.operators.applications import validate_applications
+from loanrisk.operators.applications import triage
 from loanrisk.operators.scaling import spread
 from loanrisk.operators.scores import with_application_score, with_portfolio_score
 from loanrisk.schema import FEATURES
@@ -65,7 +65,7 @@ def score_portfolio(
 
 def sort_requests(spark: SparkSession, request_table: str, output: str) -> RequestOutcome:
     """Validate requests, and replace the tables ``accepted`` and ``rejected`` under ``output``."""
-    validated = checkpoint(validate_applications(spread(read_table(spark, request_table))))
+    validated = checkpoint(triage(spread(read_table(spark, request_table))))
     return RequestOutcome(
         replace_table(validated.where("accepted"), f"{output}/accepted"),
         replace_table(rejected_requests(validated), f"{output}/rejected"),
@@ -77,7 +77,7 @@ def score_requests(
 ) -> RequestOutcome:
     """Score the valid requests, and replace ``scores`` and ``rejected`` under ``output``."""
     model = DefaultModel.load(spark, model_location)
-    validated = checkpoint(validate_applications(spread(read_table(spark, request_table))))
+    validated = checkpoint(triage(spread(read_table(spark, request_table))))
     return RequestOutcome(
         replace_table(scored_requests(model, validated), f"{output}/scores"),
         replace_table(rejected_requests(validated), f"{output}/rejected"),

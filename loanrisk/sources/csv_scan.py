@@ -36,15 +36,18 @@ def scan_folder(
     """
     headers = _scan_headers(spark, folder)
     is_kept = normal_name(F.col("name")).isin(*keep) if keep else F.lit(True)
-    width, indexes, unsplittable_bytes = (
+    has_files, width, indexes, unsplittable_bytes = (
         headers.select("*", F.posexplode_outer("names").alias("index", "name"))
         .agg(
+            F.count("*") > 0,
             F.zeroifnull(F.max("index") + 1),
             F.sort_array(F.collect_set(F.when(is_kept, F.col("index")))),
             F.zeroifnull(F.max(F.when(F.col("multi_line"), F.col("file_size")))),
         )
         .first()
     )
+    if not has_files:
+        raise FileNotFoundError(f"There is no CSV input in {folder}")
     indexes = indexes or [0]
     file_ids = headers.select("file_path", "file_id")
     records = _scan_records(spark, folder, width, indexes, unsplittable_bytes)

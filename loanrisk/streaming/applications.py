@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanrisk import schema
 from loanrisk.ml.forest import DefaultModel
-from loanrisk.operators.applications import hourly_traffic, validate_applications
+from loanrisk.operators.applications import hourly_traffic, triage
 from loanrisk.operators.scaling import spread
 from loanrisk.plans.modelling import rejected_requests, scored_requests
 from loanrisk.sources.tables import append_batch, replace_table
@@ -22,7 +22,7 @@ def start_scoring(
     model = DefaultModel.load(spark, model_location)
 
     def score_batch(requests: DataFrame, batch_id: int) -> None:
-        validated = validate_applications(spread(requests)).persist()
+        validated = triage(spread(requests)).persist()
         try:
             append_batch(scored_requests(model, validated), f"{output}/scores", batch_id)
             append_batch(rejected_requests(validated), f"{output}/rejected", batch_id)

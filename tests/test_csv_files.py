@@ -58,9 +58,10 @@ def test_a_large_file_is_not_cut_inside_a_quoted_line_break(spark, tmp_path):
         assert_same_rows(counts, [("1", 2000), ("2", 5)])
 
 
-def test_a_missing_input_is_an_error(spark, tmp_path):
-    with pytest.raises(FileNotFoundError, match="no CSV input"):
-        CsvFolder(f"{tmp_path}/absent").read(spark)
+def test_a_missing_or_empty_folder_is_an_error(spark, tmp_path):
+    for folder in (f"{tmp_path}/absent", str(tmp_path)):
+        with pytest.raises(FileNotFoundError, match="no CSV input"):
+            CsvFolder(folder).read(spark)
 
 
 def test_staging_keeps_every_character_and_replaces_earlier_rows(spark, tmp_path):

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from loanrisk.operators.applications import valid_requests
 from loanrisk.operators.scaling import BROADCAST_LIMIT_SETTING, broadcast_if_small, spread
+from loanrisk.operators.uploads import validate_uploads
 from loanrisk.queries.catalog import all_queries
 from loanrisk.queries.folder import load, path_of
+from loanrisk.sources.csv_files import from_uploads
 from loanrisk.sources.loans import read_numbered_loans
-from tests.support import setting
+from tests.support import setting, values_of
 
 QUERIES = all_queries()
 SHUFFLE = "Exchange hashpartitioning"
@@ -73,3 +75,20 @@ def test_only_a_measured_small_side_is_broadcast(spark, plan_of):
 
 def test_a_scan_with_enough_partitions_is_not_spread(spark, plan_of):
     assert "Exchange" not in plan_of(spread(spark.range(1000, numPartitions=64)))
+
+
+def test_a_hot_file_is_split_when_its_lookup_cannot_be_broadcast(spark):
+    uploads = spark.range(300).selectExpr(
+        "id AS upload_id", "'new.csv' AS file_name", "'grade' AS header_line"
+    )
+    lines = spark.range(60_000, numPartitions=12).selectExpr(
+        "id AS line_id", "if(id % 3 = 0, 1, id % 300) AS upload_id", "md5(string(id)) AS csv_line"
+    )
+    with (
+        setting(spark, BROADCAST_LIMIT_SETTING, -1),
+        setting(spark, "spark.sql.shuffle.partitions", 20),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k"),
+    ):
+        parsed = validate_uploads(from_uploads(uploads, lines)).parsed
+    assert max(values_of(parsed.groupBy(F.spark_partition_id()).count(), "count")) < 6000
