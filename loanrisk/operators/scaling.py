@@ -12,8 +12,8 @@ BROADCAST_LIMIT_SETTING = "spark.loanrisk.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
 
-_PARTITION_STEP = 8
-_ROWS_PER_PARTITION = 500_000
+_PARTITION_STEP = 4
+_ROWS_PER_PARTITION = 20_000
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

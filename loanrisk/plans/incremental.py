@@ -5,13 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanrisk import schema
 from loanrisk.operators.changes import winning_changes
 from loanrisk.operators.marts import risk_by_grade
 from loanrisk.operators.totals import SUMMED, TOTALS, add_up, loan_totals
 from loanrisk.plans.merging import LiveLoans
 from loanrisk.session import checkpoint
 from loanrisk.sources.tables import TableNotFound, read_table
-from loanrisk.sources.versions import Version, current_version, publish
+from loanrisk.sources.versions import Version, current_version, publish, publish_once
 
 # A sum keeps about ten digits while what was taken out of it is at most this many times its size.
 _SAFE_CANCELLATION = 1e5
@@ -47,9 +48,13 @@ class IncrementalMart:
 
     def start_from(self, loans: DataFrame) -> None:
         """Store the mart of the starting loans, unless that has been done."""
-        if current_version(self.spark, f"{self.location}/journal") is None:
+
+        def write_first_entry(folder: str) -> dict:
             self.loans.start_from(loans)
-            self._record(None, totals=_totals(self.loans.entries()))
+            _totals(self.loans.entries()).write.parquet(f"{folder}/totals")
+            return {"batch": None}
+
+        publish_once(self.spark, f"{self.location}/journal", write_first_entry)
         self._settle()
 
     def catch_up(self, changes: DataFrame, batches: int = 3) -> None:
@@ -70,12 +75,16 @@ class IncrementalMart:
 
     def apply(self, batch: int, changes: DataFrame) -> None:
         """Apply one batch. Batch numbers must rise; the changes in them may be of any age."""
-        journal = self._settle()
-        applied = journal.notes["batch"]
-        if applied is None or batch > applied:
-            winners = checkpoint(winning_changes(changes))
-            totals = self._totals_after(self._part(journal, "totals"), winners)
-            self._record(batch, totals=totals, changes=winners)
+        last = self._settle()
+
+        def write_entry(folder: str) -> dict:
+            winning_changes(changes).write.parquet(f"{folder}/changes")
+            totals = self._totals_after(self._totals_in(last.path), self._changes_in(folder))
+            totals.write.parquet(f"{folder}/totals")
+            return {"batch": batch}
+
+        if last.notes["batch"] is None or batch > last.notes["batch"]:
+            publish(self.spark, f"{self.location}/journal", write_entry)
             self._settle()
 
     def _totals_after(self, totals: DataFrame, changes: DataFrame) -> DataFrame:
@@ -89,14 +98,6 @@ class IncrementalMart:
             return _totals(untouched.unionByName(after))
         return updated
 
-    def _record(self, batch: int | None, **parts: DataFrame) -> None:
-        def write(folder: str) -> dict:
-            for name, rows in parts.items():
-                rows.write.parquet(f"{folder}/{name}")
-            return {"batch": batch}
-
-        publish(self.spark, f"{self.location}/journal", write)
-
     def _settle(self) -> Version:
         """Bring loans and mart in line with the journal's latest entry, and return that entry."""
         journal = current_version(self.spark, f"{self.location}/journal")
@@ -104,18 +105,21 @@ class IncrementalMart:
             raise TableNotFound(f"No mart has been started at {self.location}")
 
         def write_mart(folder: str) -> dict:
-            risk_by_grade(self._part(journal, "totals")).write.parquet(folder)
+            risk_by_grade(self._totals_in(journal.path)).write.parquet(folder)
             return journal.notes
 
         mart = current_version(self.spark, f"{self.location}/mart")
         if mart is None or mart.notes != journal.notes:
             if journal.notes["batch"] is not None:
-                self.loans.apply(self._part(journal, "changes"))
+                self.loans.apply(self._changes_in(journal.path))
             publish(self.spark, f"{self.location}/mart", write_mart)
         return journal
 
-    def _part(self, entry: Version, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{entry.path}/{name}")
+    def _totals_in(self, entry: str) -> DataFrame:
+        return self.spark.read.parquet(f"{entry}/totals")
+
+    def _changes_in(self, entry: str) -> DataFrame:
+        return self.spark.read.schema(schema.LOAN_CHANGES).parquet(f"{entry}/changes")
 
 
 def _totals(entries: DataFrame) -> DataFrame:

@@ -15,7 +15,9 @@ DEFINITIONS = sql_definitions()
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
 def test_query_matches_its_definition(spark, request, tables, name):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, DEFINITIONS[name])
+    # The awkward tables stay in many partitions; the others run as they would by default.
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", tables != "odd_dir"):
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, DEFINITIONS[name])
 
 
 @pytest.mark.parametrize(
