@@ -22,13 +22,17 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     A broadcast spares the large side its shuffle, so hot keys do no harm. Beyond the limit the
     join shuffles, and adaptive execution splits the partitions of hot keys.
     """
-    lookup = checkpoint(lookup)
-    return lookup.hint(join_strategy(lookup))
+    return hint_by_size(checkpoint(lookup))
+
+
+def hint_by_size(stored: DataFrame) -> DataFrame:
+    """Like ``broadcast_if_small``, for a frame that is already stored or checkpointed."""
+    return stored.hint(join_strategy(stored))
 
 
 def join_strategy(stored: DataFrame) -> str:
     """The join hint for a frame that is already stored or checkpointed."""
-    return "broadcast" if fits_broadcast(stored) else "merge"
+    return "broadcast" if fits_broadcast(stored) else "shuffle_hash"
 
 
 def fits_broadcast(stored: DataFrame) -> bool:

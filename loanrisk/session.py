@@ -1,9 +1,13 @@
 """The Spark session and the shared storage that jobs use for intermediate results."""
 
+import io
 import tempfile
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -11,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loanrisk.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SETTINGS = {
@@ -24,6 +30,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_contexts_with_library = weakref.WeakSet()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's preferred settings, overridden by ``settings``.
@@ -35,8 +43,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,6 +74,28 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``checkpoint``, but as compressed Parquet: smaller, and readable column by column."""
+    folder = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this package even where the executors have not installed it."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    if context in _contexts_with_library or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    location = f"{scratch_folder(spark, 'library')}.zip"
+    files.create(spark, location, content.getvalue())
+    context.addPyFile(files.qualified(spark, location))
+    _contexts_with_library.add(context)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows as a frame. Sent as Arrow, they become part of the plan and need no tasks."""
     fields = StructType.fromDDL(schema)

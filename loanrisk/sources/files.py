@@ -42,13 +42,19 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a small text file that appears whole or not at all."""
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` as an absolute path that names its file system."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def create(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all."""
     file_system, path = _resolve(spark, location)
     draft = path.suffix(".draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if not file_system.rename(draft, path):

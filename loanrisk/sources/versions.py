@@ -45,7 +45,7 @@ def publish(spark: SparkSession, location: str, write: Writer) -> Version:
     number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 1
     path = f"{folder}/{number:010d}-{uuid.uuid4().hex[:8]}"
     notes = dict(write(path) or {})
-    files.create_text(spark, f"{path}/{_MARKER}", json.dumps(notes))
+    files.create(spark, f"{path}/{_MARKER}", json.dumps(notes).encode())
     return Version(path, notes)
 
 
