@@ -3,6 +3,9 @@
 They go through Hadoop, so they reach the same storage with the same credentials as Spark does.
 """
 
+from urllib.parse import quote
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -23,7 +26,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    # Joined in the JVM, as fetching the entries one by one takes three round trips for each.
+    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    joined = spark._jvm.scala.Predef.genericWrapArray(children).mkString("\0")
+    return sorted(child.rpartition("/")[2] for child in joined.split("\0") if child)
 
 
 def size_in_bytes(spark: SparkSession, location: str) -> int:
@@ -61,6 +67,12 @@ def create(spark: SparkSession, location: str, content: bytes) -> None:
         raise OSError(f"Could not create {location}")
 
 
+def arrow_file_system(location: str) -> tuple[fs.FileSystem, str]:
+    """How a Python task, which has no Hadoop, reaches a ``qualified`` location."""
+    scheme, _, rest = location.partition(":")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,24 +1,34 @@
 """Stored Parquet tables.
 
 A ``table`` argument is a location if it contains a slash, and otherwise a name in the session's
-catalog, such as ``lending.fact_loans``. A location may hold plain Parquet files, the versions that
-``replace_table`` writes, or the batches that ``append_batch`` writes.
+catalog, such as ``lending.fact_loans``. A location holds either plain Parquet files, which are only
+read, or the versions that ``replace_table`` and ``append_batch`` write, of which the newest counts.
 """
 
+import logging
+import posixpath
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from loanrisk.session import small_frame
 from loanrisk.sources import files
-from loanrisk.sources.versions import complete_folders, current_folder, current_version, publish
+from loanrisk.sources.versions import current_version, publish
+
+logger = logging.getLogger(__name__)
 
-_BATCHES = "_batches"
+_FOLDERS_PER_MERGE = 16
 
 
 class TableNotFound(LookupError):
     """A job needs a table that has not been built."""
 
 
+class CannotReplace(ValueError):
+    """Some readers of a table would go on seeing its old rows."""
+
+
 def is_location(table: str) -> bool:
     """Whether ``table`` is a path rather than a catalog name."""
     return "/" in table
@@ -30,11 +40,9 @@ def find_table(spark: SparkSession, table: str) -> DataFrame | None:
         return spark.table(table) if spark.catalog.tableExists(table) else None
     if not files.exists(spark, table):
         return None
-    if files.is_file(spark, table):
-        return spark.read.parquet(table)
-    batches = list(complete_folders(spark, f"{table}/{_BATCHES}"))
+    version = None if files.is_file(spark, table) else current_version(spark, table)
     try:
-        return spark.read.parquet(*(batches or [current_folder(spark, table)]))
+        return spark.read.parquet(*(version.folders if version else [table]))
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None
@@ -58,27 +66,55 @@ def read_table_or_empty(spark: SparkSession, table: str, schema: str) -> DataFra
 def replace_table(rows: DataFrame, table: str) -> DataFrame:
     """Replace a table's schema and rows, all or nothing, and return what was stored.
 
-    A catalog name is kept as a view of the current version, which lies in its database's folder.
+    A catalog name becomes a view of the new version (see ``point_name_at``). Plain files at a
+    location, and temporary views, raise ``CannotReplace`` before anything is written.
     """
     spark = rows.sparkSession
-    location = table if is_location(table) else _location_of(spark, table)
-    path = publish(spark, location, rows.write.parquet).path
+    _require_replaceable(spark, table)
+    path = publish(spark, storage_location(spark, table), rows.write.parquet).path
     if not is_location(table):
-        view = ".".join(_quoted(part) for part in table.split("."))
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(path)}")
+        point_name_at(spark, table, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def point_name_at(spark: SparkSession, table: str, folder: str) -> None:
+    """Let every session of the catalog read a folder of Parquet files under the name ``table``.
+
+    An ordinary table of that name is renamed and left for its owner to drop.
+    """
+    name = ".".join(_quoted(part) for part in table.split("."))
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        aside = f"{name[:-1]}_replaced_{uuid.uuid4().hex[:8]}`"
+        spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
+        logger.warning("The earlier table %s is kept as %s", name, aside)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{_quoted(folder)}")
+
+
 def append_batch(rows: DataFrame, location: str, batch_id: int) -> None:
-    """Add a numbered batch to a table, all or nothing. A batch that it has already is skipped."""
+    """Add a stream's batch to a table, all or nothing. A batch that it has already is skipped.
+
+    Each version lists all folders of the table, so a reader opens a single marker. Sixteen folders
+    of equally many batches are merged into one, which keeps that list short.
+    """
+    spark = rows.sparkSession
+    _require_replaceable(spark, location)
+    last = current_version(spark, location)
+    if last and last.notes.get("batch") == batch_id:
+        return
+    kept, merged, batches = list(last.folders.items()) if last else [], [], 1
+    siblings = _FOLDERS_PER_MERGE - 1
+    while [count for _, count in kept[-siblings:]] == [batches] * siblings:
+        merged += [folder for folder, _ in kept[-siblings:]]
+        kept, batches = kept[:-siblings], batches * _FOLDERS_PER_MERGE
+    if merged:
+        rows = rows.union(spark.read.schema(rows.schema).parquet(*merged))
 
     def write(folder: str) -> dict:
         rows.write.parquet(folder)
-        return {"batch": batch_id}
+        listed = {posixpath.basename(path): count for path, count in [*kept, (folder, batches)]}
+        return {"batch": batch_id, "folders": listed}
 
-    last = current_version(rows.sparkSession, f"{location}/{_BATCHES}")
-    if last is None or last.notes["batch"] < batch_id:
-        publish(rows.sparkSession, f"{location}/{_BATCHES}", write)
+    publish(spark, location, write)
 
 
 def materialize_query(spark: SparkSession, query: str, table: str) -> DataFrame:
@@ -86,10 +122,21 @@ def materialize_query(spark: SparkSession, query: str, table: str) -> DataFrame:
     return replace_table(spark.sql(query), table)
 
 
-def _location_of(spark: SparkSession, table: str) -> str:
+def storage_location(spark: SparkSession, table: str) -> str:
+    """Where a table's versions lie: for a catalog name, in the folder of its database."""
+    if is_location(table):
+        return table
     database, _, name = table.rpartition(".")
     folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    return f"{folder}/{name.lower()}"
+    return f"{folder}/{name.lower()}.data"
+
+
+def _require_replaceable(spark: SparkSession, table: str) -> None:
+    if is_location(table):
+        if any(not name.startswith(("_", ".")) for name in files.child_names(spark, table)):
+            raise CannotReplace(f"{table} holds files of another writer; choose a new location")
+    elif spark.catalog.tableExists(table) and spark.catalog.getTable(table).isTemporary:
+        raise CannotReplace(f"The temporary view {table} would hide the new table")
 
 
 def _quoted(identifier: str) -> str:

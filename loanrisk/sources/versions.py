@@ -11,7 +11,7 @@ Nothing is ever deleted here. ``superseded_folders`` tells a retention job what
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -37,6 +37,13 @@ class Version(NamedTuple):
         owners = self.notes.get("parts", {})
         return {name: f"{versions}/{owner}/{name}" for name, owner in owners.items()}
 
+    @property
+    def folders(self) -> dict[str, int]:
+        """The folders that hold a table's rows, each with the number of batches appended to it."""
+        versions, own = posixpath.split(self.path)
+        listed = self.notes.get("folders", {own: 0})
+        return {f"{versions}/{name}": batches for name, batches in listed.items()}
+
 
 def publish(spark: SparkSession, location: str, write: Writer) -> Version:
     """Let ``write`` fill a fresh folder, then make that the current version of ``location``."""
@@ -72,24 +79,16 @@ def publish_parts(
 
 def current_version(spark: SparkSession, location: str) -> Version | None:
     """The newest complete version, if there is one."""
-    path = next(complete_folders(spark, location), None)
-    if path is None:
-        return None
-    return Version(path, json.loads(files.read_text(spark, f"{path}/{_MARKER}")))
+    for path in reversed(_all_folders(spark, location)):
+        if files.exists(spark, f"{path}/{_MARKER}"):
+            return Version(path, json.loads(files.read_text(spark, f"{path}/{_MARKER}")))
+    return None
 
 
 def current_folder(spark: SparkSession, location: str) -> str:
     """Where the files are: in the current version, or else directly at ``location``."""
-    if files.is_file(spark, location):
-        return location
-    return next(complete_folders(spark, location), location)
-
-
-def complete_folders(spark: SparkSession, location: str) -> Iterator[str]:
-    """The folders of all complete versions, newest first."""
-    for path in reversed(_all_folders(spark, location)):
-        if files.exists(spark, f"{path}/{_MARKER}"):
-            yield path
+    version = None if files.is_file(spark, location) else current_version(spark, location)
+    return version.path if version else location
 
 
 def superseded_folders(spark: SparkSession, location: str) -> list[str]:
@@ -97,7 +96,7 @@ def superseded_folders(spark: SparkSession, location: str) -> list[str]:
     current = current_version(spark, location)
     if current is None:
         return []
-    in_use = {posixpath.dirname(part) for part in current.parts.values()}
+    in_use = {posixpath.dirname(part) for part in current.parts.values()} | set(current.folders)
     older = [path for path in _all_folders(spark, location) if path < current.path]
     return [path for path in older if path not in in_use]
 

@@ -37,6 +37,8 @@ def start_session() -> SparkSession:
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "2g",
+            # Thousands of tiny jobs gain nothing from the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "4",

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 from loanrisk import schema
 from loanrisk.queries.folder import scratch_database
 from loanrisk.session import shared_folder
-from loanrisk.sources import monthly, tables
+from loanrisk.sources import files, monthly, tables
 from loanrisk.sources.database import Database
 from loanrisk.sources.run_log import RunLog
-from loanrisk.sources.versions import superseded_folders
+from loanrisk.sources.versions import current_version, superseded_folders
 from tests.support import Stopped, assert_same_rows, frame, loan, rows_of, values_of
 
 
@@ -38,11 +39,45 @@ def test_a_table_whose_first_write_failed_was_never_built(spark, tmp_path):
         tables.read_table(spark, f"{tmp_path}/t")
 
 
-def test_plain_parquet_can_be_replaced_by_a_version_of_itself(spark, tmp_path):
-    table = f"{tmp_path}/t"
-    spark.range(4).write.parquet(table)
-    tables.replace_table(tables.read_table(spark, table).where("id > 1").toDF("renamed"), table)
-    assert values_of(tables.read_table(spark, table), "renamed") == [2, 3]
+def test_plain_parquet_and_temporary_views_are_refused_before_any_write(spark, tmp_path):
+    spark.range(4).write.parquet(f"{tmp_path}/t")
+    spark.range(4).createOrReplaceTempView("passing")
+    for table in (f"{tmp_path}/t", str(next(tmp_path.glob("t/*.parquet"))), "passing"):
+        with pytest.raises(tables.CannotReplace):
+            tables.replace_table(failing_rows(spark), table)
+    assert not (tmp_path / "t" / "_versions").exists()
+
+
+def test_an_ordinary_catalog_table_is_replaced_for_other_sessions_too(spark):
+    table, reader = f"{scratch_database(spark)}.t", spark.newSession()
+    spark.range(4).write.saveAsTable(table)
+    assert reader.table(table).count() == 4
+    tables.replace_table(spark.table(table).where("id > 1").toDF("renamed"), table)
+    assert values_of(reader.table(table), "renamed") == [2, 3]
+
+
+def test_the_newest_write_wins_between_appending_and_replacing(spark, tmp_path):
+    table = str(tmp_path)
+    tables.append_batch(spark.range(2), table, 0)
+    tables.replace_table(spark.range(5, 6), table)
+    assert values_of(tables.read_table(spark, table), "id") == [5]
+    tables.append_batch(spark.range(7, 8), table, 1)
+    assert values_of(tables.read_table(spark, table), "id") == [5, 7]
+
+
+def test_reading_many_batches_takes_no_more_checks_than_reading_two(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_FOLDERS_PER_MERGE", 3)
+    table, checks = str(tmp_path), {}
+    for batch in range(20):
+        for _ in range(2):
+            tables.append_batch(spark.range(batch, batch + 1, numPartitions=1), table, batch)
+        if batch in (1, 19):
+            with patch.object(files, "exists", wraps=files.exists) as exists:
+                assert values_of(tables.read_table(spark, table), "id") == list(range(batch + 1))
+            checks[batch] = exists.call_count
+    assert checks[1] == checks[19]
+    assert list(current_version(spark, table).folders.values()) == [9, 9, 1, 1]
+    assert len(superseded_folders(spark, table)) == 16
 
 
 def test_an_absent_table_reads_as_empty_and_is_not_created(spark, tmp_path):
@@ -94,6 +129,9 @@ def test_writing_to_a_database_twice_does_not_double_the_rows(spark, tmp_path):
     stored = database.read_table(spark, "loans")
     assert stored.dtypes == loans.dtypes
     assert_same_rows(stored, loans)
+    with pytest.raises(Exception, match="stopped"):
+        database.replace_table(loans.selectExpr("int(raise_error('stopped')) AS id"), "loans")
+    assert_same_rows(database.read_table(spark, "loans"), loans)
 
 
 def test_run_log_is_created_and_only_ever_appended_to(spark, tmp_path):
