@@ -1,12 +1,19 @@
-"""Splitting unparsed CSV lines, and the two rules for cleaning header names."""
+"""Splitting unparsed CSV records, and the two rules for cleaning header names.
+
+There is one rule for quotes, for files and for tables of records alike. A cell is quoted only if
+its closing quote exists and ends the cell. Any other quote is plain text, so a quote that was never
+closed cannot swallow the records after it.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One cell and the comma after it. A cell whose quotes do not close is taken as plain text.
-_CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# All that can follow an opening quote without closing it.
+_ENCLOSED = r'(?:[^"]++|"")*+'
+# One cell and the comma after it.
+_CELL = rf'("{_ENCLOSED}"|[^,]*+),'
 # Any number of finished cells, then one whose quotes are still open at the end of the line.
-_OPEN_CELL = r'\A(?:"(?:[^"]++|"")*+"[^,]*+,|(?!")[^,]*+,)*+"(?:[^"]++|"")*+\z'
+_OPEN_CELL = rf'\A(?:(?!"{_ENCLOSED}"?\z){_CELL})*+"{_ENCLOSED}\z'
 _OUTER_WHITE_SPACE = r"\A[\p{IsWhite_Space}\x1c-\x1f]++|[\p{IsWhite_Space}\x1c-\x1f]++\z"
 
 
@@ -15,22 +22,38 @@ def is_blank(line: Column) -> Column:
     return line.isNull() | (F.trim(line) == "")
 
 
-def split_line(line: Column) -> Column:
-    """The cells of one CSV record, unquoted but not trimmed.
+def written_cells(line: Column) -> Column:
+    """The cells of one CSV record with their quotes.
 
-    ``from_csv`` needs one width for all rows, whereas every uploaded file has its own.
+    ``from_csv`` needs one width for all rows, whereas every file has its own.
     """
-    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)
-    return F.when(line.contains('"'), F.transform(quoted_cells, _unquote)).otherwise(
-        F.split(line, ",")
-    )
+    by_pattern = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)
+    return F.when(line.contains('"'), by_pattern).otherwise(F.split(line, ","))
+
+
+def unquoted(cell: Column) -> Column:
+    """What one of the ``written_cells`` holds. Nothing is trimmed."""
+    enclosed = cell.startswith('"') & cell.rlike(rf'\A"{_ENCLOSED}"\z')
+    inside = F.substring(cell, 2, F.length(cell) - 2)
+    return F.when(enclosed, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
+
+
+def split_line(line: Column) -> Column:
+    """The unquoted cells of one CSV record."""
+    return F.transform(written_cells(line), unquoted)
 
 
 def ends_inside_quotes(line: Column) -> Column:
-    """Whether a record that starts with this line of a file continues on the next."""
+    """Whether a record that starts with this line of a file has a quote open at its end."""
     return line.contains('"') & line.rlike(_OPEN_CELL)
 
 
+def closes_quotes(line: Column) -> Column:
+    """Whether a line properly ends a cell that was open before it; null if it leaves that open."""
+    decides = line.contains('"') & line.rlike(rf'\A{_ENCLOSED}"')
+    return F.when(decides, line.rlike(rf'\A{_ENCLOSED}"(?:,|\z)'))
+
+
 def split_header(line: Column) -> Column:
     """The names in a header line. A blank header has none."""
     return F.when(is_blank(line), F.array().cast("array<string>")).otherwise(split_line(line))
@@ -45,9 +68,3 @@ def normal_name(name: Column) -> Column:
     """The tolerant rule for header names: ``' Loan Amnt '`` becomes ``'loan_amnt'``."""
     trimmed = F.regexp_replace(F.lower(name), _OUTER_WHITE_SPACE, "")
     return F.replace(trimmed, F.lit(" "), F.lit("_"))
-
-
-def _unquote(cell: Column) -> Column:
-    enclosed = cell.startswith('"') & cell.endswith('"') & (cell != '"')
-    inside = F.substring(cell, 2, F.length(cell) - 2)
-    return F.when(enclosed, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)

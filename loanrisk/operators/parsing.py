@@ -13,7 +13,7 @@ from loanrisk.functions.cells import (
     without_percent,
 )
 from loanrisk.functions.reshape import as_rows, record
-from loanrisk.operators.scaling import broadcast_if_small, join_strategy
+from loanrisk.operators.scaling import broadcast_if_small, hint_by_size
 from loanrisk.schema import MEASURES
 from loanrisk.session import checkpoint
 
@@ -49,17 +49,34 @@ def parse_columns(text: DataFrame, parsers: Mapping[str, Parser]) -> DataFrame:
     )
 
 
-def unreadable_files(parsed: DataFrame) -> DataFrame:
-    """The files that hold an unreadable cell, each with the first place to look."""
-    first = F.min(F.struct("row_id", FAULTS))
-    reason = F.format_string("unreadable %s in row %d", first[FAULTS], first["row_id"])
-    return parsed.where(F.col(FAULTS) != "").groupBy("file_id").agg(reason.alias("reason"))
+def file_summaries(parsed: DataFrame) -> DataFrame:
+    """Per file, its ``rows`` from ``first_row`` to ``last_row``, computed once.
+
+    If it holds an unreadable cell, ``reason`` names the first place to look.
+    """
+    fault = F.min(F.when(F.col(FAULTS) != "", F.struct("row_id", FAULTS)))
+    reason = F.format_string("unreadable %s in row %d", fault[FAULTS], fault["row_id"])
+    summaries = parsed.groupBy("file_id", FAULTS).agg(
+        F.count("*").alias("rows"), F.min("row_id").alias("row_id"), F.max("row_id").alias("last")
+    )
+    return checkpoint(
+        summaries.groupBy("file_id").agg(
+            F.sum("rows").alias("rows"),
+            F.min("row_id").alias("first_row"),
+            F.max("last").alias("last_row"),
+            F.when(fault.isNotNull(), reason).alias("reason"),
+        )
+    )
+
+
+def unreadable_files(summaries: DataFrame) -> DataFrame:
+    """The ``file_id`` and ``reason`` of those ``file_summaries`` that have one."""
+    return summaries.select("file_id", "reason").dropna()
 
 
 def without_files(parsed: DataFrame, refused: DataFrame) -> DataFrame:
     """The parsed rows of all files but the refused ones. A file loads whole or not at all."""
-    refused_ids = refused.select("file_id")
-    kept = parsed.join(refused_ids.hint(join_strategy(refused_ids)), "file_id", "left_anti")
+    kept = parsed.join(hint_by_size(refused.select("file_id")), "file_id", "left_anti")
     return kept.select(*parsed.columns).drop(FAULTS)
 
 

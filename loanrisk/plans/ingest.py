@@ -11,13 +11,13 @@ from loanrisk.operators.ordered import first_rows
 from loanrisk.operators.parsing import (
     AS_DOUBLES,
     cell_errors,
+    file_summaries,
     parse_columns,
     unreadable_files,
     without_files,
 )
 from loanrisk.operators.uploads import ACCEPTED, validate_uploads
 from loanrisk.schema import LOAN_COLUMNS, REQUIRED_COLUMNS
-from loanrisk.session import checkpoint
 from loanrisk.sources.csv_files import CsvSource, open_csv
 from loanrisk.sources.tables import replace_table
 
@@ -48,15 +48,18 @@ def load_exports(
     A file with an unreadable number is refused whole while the others load. A missing input or
     loan column fails the job. ``max_rows`` reads only the first rows, for a quick trial load.
     """
-    exports = open_csv(spark, source, keep=REQUIRED_COLUMNS).renamed(normal_name)
+    exports = open_csv(spark, source).renamed(normal_name)
     exports.require(REQUIRED_COLUMNS)
     text = exports.select(REQUIRED_COLUMNS)
     if max_rows is not None:
         text = head_of_export(text, max_rows)
-    parsed = checkpoint(parse_columns(text, AS_DOUBLES))
-    refused = checkpoint(exports.with_file_names(unreadable_files(parsed)))
-    stored = replace_table(without_files(parsed, refused), table)
-    return _reported(table, LoadReport(parsed.count(), stored.count(), refused.count(), refused))
+    parsed = parse_columns(text, AS_DOUBLES)
+    summaries = file_summaries(parsed)
+    refused = unreadable_files(summaries)
+    replace_table(without_files(parsed, refused), table)
+    loaded = F.sum(F.when(F.isnull("reason"), F.col("rows")))
+    counts = summaries.agg(F.zeroifnull(F.sum("rows")), F.zeroifnull(loaded), F.count("reason"))
+    return _reported(table, LoadReport(*counts.first(), exports.with_file_names(refused)))
 
 
 def head_of_export(text: DataFrame, max_rows: int) -> DataFrame:
@@ -71,7 +74,7 @@ def load_uploads(spark: SparkSession, source: CsvSource, table: str) -> LoadRepo
 
     If no upload is accepted, the table stays as it was.
     """
-    uploads = validate_uploads(open_csv(spark, source, keep=REQUIRED_COLUMNS))
+    uploads = validate_uploads(open_csv(spark, source))
     rows_read, rows_loaded, refused, accepted = uploads.verdicts.agg(
         F.zeroifnull(F.sum("lines_read")),
         F.zeroifnull(F.sum("lines_loaded")),
@@ -85,7 +88,7 @@ def load_uploads(spark: SparkSession, source: CsvSource, table: str) -> LoadRepo
 
 def store_cell_errors(spark: SparkSession, source: CsvSource, table: str) -> DataFrame:
     """Replace ``table`` with every unreadable amount, rate or date in some CSV files."""
-    exports = open_csv(spark, source, keep=LOAN_COLUMNS).renamed(normal_name)
+    exports = open_csv(spark, source).renamed(normal_name)
     return replace_table(exports.with_file_names(cell_errors(exports.select(LOAN_COLUMNS))), table)
 
 

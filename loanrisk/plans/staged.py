@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 
 from loanrisk.functions.cells import parse_number
 from loanrisk.functions.csv_text import lower_name, normal_name
-from loanrisk.operators.ordered import with_row_numbers
+from loanrisk.operators.ordered import in_order, with_row_numbers
 from loanrisk.operators.parsing import (
     AS_DECIMALS_AND_DATE,
+    file_summaries,
     parse_columns,
     unreadable_files,
     without_files,
 )
+from loanrisk.operators.scaling import broadcast_if_small
 from loanrisk.schema import LOAN_COLUMNS
-from loanrisk.session import checkpoint
 from loanrisk.sources.csv_files import CsvFiles, CsvSource, open_csv
 from loanrisk.sources.tables import replace_table
 from loanrisk.sources.versions import Version, publish_once
@@ -85,7 +86,7 @@ def run_staged_load(
 
 
 def _extract(spark: SparkSession, source: CsvSource, folder: str) -> dict:
-    """Copy every header and cell as written. The copy is Parquet, which any task can split."""
+    """Copy every header and the raw text of every record, as Parquet that any task can split."""
     raw = open_csv(spark, source)
     raw.headers.write.parquet(f"{folder}/headers")
     raw.records.write.parquet(f"{folder}/records")
@@ -108,15 +109,31 @@ def _load(spark: SparkSession, staged: CsvFiles, table: str, rules: LoadRules, f
     if rules.bare_zero_rate_is_missing:
         rate = F.col("int_rate")
         text = text.withColumn("int_rate", F.when(~parse_number(rate).eqNullSafe(0), rate))
-    parsed = checkpoint(parse_columns(text, AS_DECIMALS_AND_DATE))
+    parsed = parse_columns(text, AS_DECIMALS_AND_DATE)
+    summaries = file_summaries(parsed)
 
     headless = staged.headers.where(F.size("names") == 0).select("file_id", F.lit("blank header"))
-    staged.with_file_names(unreadable_files(parsed).union(headless)).write.parquet(folder)
+    staged.with_file_names(unreadable_files(summaries).union(headless)).write.parquet(folder)
     refused = spark.read.parquet(folder)
-    numbered = with_row_numbers(without_files(parsed, refused), "id", ["row_id"])
+    accepted = summaries.join(refused, "file_id", "left_anti")
+    numbered = _with_serial_ids(without_files(parsed, refused), accepted)
     stored = replace_table(numbered.select("id", *LOAN_COLUMNS), table)
     return {"rows": stored.count(), "files_refused": refused.count()}
 
 
+def _with_serial_ids(rows: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Number rows in reading order: by a shift per file, unless files interleave or have gaps."""
+    if not summaries.where("last_row - first_row + 1 <> rows").isEmpty():
+        return with_row_numbers(rows, "id", ["row_id"])
+    shifts = (
+        in_order(summaries, ["first_row"])
+        .running_sum("through", F.col("rows"))
+        .frame()
+        .select("file_id", (F.col("through") - F.col("last_row")).alias("shift"))
+    )
+    shifted = rows.join(broadcast_if_small(shifts), "file_id")
+    return shifted.withColumn("id", F.col("row_id") + F.col("shift"))
+
+
 def _widest(headers: DataFrame) -> int:
     return headers.agg(F.max(F.size("names"))).first()[0] or 0

@@ -1,8 +1,8 @@
 """Headed CSV files, each read by its own header.
 
 Senders order, spell and extend their columns as they like, so a set of files is kept as two
-frames: the header of every file, and the cells of every record. Cleaning names then touches only
-the headers, and columns are picked by name when they are needed.
+frames: the header of every file, and the text of every record. Cleaning names then touches only
+the headers, and columns are split off and picked by name when they are needed.
 """
 
 from __future__ import annotations
@@ -14,17 +14,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.functions.cells import null_if_missing
-from loanrisk.functions.csv_text import is_blank, split_header, split_line
+from loanrisk.functions.csv_text import is_blank, split_header, unquoted, written_cells
 from loanrisk.operators.parsing import with_missing_as_null
 from loanrisk.operators.scaling import broadcast_if_small
-from loanrisk.sources import files
-from loanrisk.sources.csv_scan import DIALECT, scan_folder, with_reading_order
+from loanrisk.sources.csv_scan import scan_records
+from loanrisk.sources.text_files import TextSource
 from loanrisk.sources.versions import current_folder, publish
 
 ORIGIN = ("row_id", "file_id")
 
 _ROWS_PER_STAGED_FILE = 500_000
 
+# A quote inside a quoted cell is doubled, and no other character escapes anything.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 class MissingColumns(ValueError):
     """A file lacks columns that the load cannot do without."""
@@ -32,11 +41,11 @@ class MissingColumns(ValueError):
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """A set of CSV files, split into cells but not yet parsed.
+    """A set of CSV files, split into records but not yet parsed.
 
     Attributes:
         headers: ``file_id``, ``file_name`` and ``names``, one row per file.
-        records: ``row_id`` (reading order), ``file_id`` and ``cells``, one row per record.
+        records: ``row_id`` (reading order), ``file_id`` and the text as ``line``, one row each.
         tagged: the files have ``row_id`` and ``file_id`` columns of their own, which say where
             each row first came from and take the place of its position in these files.
     """
@@ -61,9 +70,9 @@ class CsvFiles:
         widths = self.headers.select("file_id", F.size("names").alias("width")).where("width > 0")
         fitted = F.transform(
             F.sequence(F.lit(0), F.col("width") - 1),
-            lambda index: null_if_missing(F.get("cells", index)),
+            lambda index: _cell(index),
         )
-        joined = self.records.join(broadcast_if_small(widths), "file_id")
+        joined = self._split().join(broadcast_if_small(widths), "file_id")
         return joined.select(*ORIGIN, fitted.alias("cells"))
 
     def select(self, columns: Sequence[str]) -> DataFrame:
@@ -74,16 +83,19 @@ class CsvFiles:
         wanted = self._with_tags(columns)
         indexes = {f"_{name}": (F.array_position("names", name) - 1).cast("int") for name in wanted}
         layouts = self.headers.withColumns(indexes).select("file_id", *indexes)
-        picked = {name: null_if_missing(F.get("cells", f"_{name}")) for name in wanted}
-        rows = self.records.join(broadcast_if_small(layouts), "file_id").withColumns(picked)
+        picked = {name: _cell(F.col(f"_{name}")) for name in wanted}
+        rows = self._split().join(broadcast_if_small(layouts), "file_id").withColumns(picked)
         return rows.select(*[F.col(name).cast("bigint") for name in ORIGIN], *columns)
 
     def with_file_names(self, per_file: DataFrame) -> DataFrame:
-        """Add ``file_name`` to a frame keyed by ``file_id``. Tags do not tell the name."""
+        """Add ``file_name`` to a frame keyed by ``file_id``. A tagged file is named by its tag."""
         if self.tagged:
-            return per_file.withColumn("file_name", F.lit(None).cast("string"))
+            return per_file.withColumn("file_name", F.format_string("file_id=%d", "file_id"))
         return per_file.join(self.headers.select("file_id", "file_name"), "file_id")
 
+    def _split(self) -> DataFrame:
+        return self.records.select(*ORIGIN, written_cells(F.col("line")).alias("cells"))
+
     def _with_tags(self, columns: Sequence[str]) -> list[str]:
         return [*ORIGIN, *columns] if self.tagged else list(columns)
 
@@ -100,7 +112,7 @@ def from_uploads(uploads: DataFrame, upload_lines: DataFrame) -> CsvFiles:
         file_id, "file_name", split_header(F.col("header_line")).alias("names")
     )
     records = upload_lines.where(~is_blank(F.col("csv_line"))).select(
-        F.col("line_id").alias("row_id"), file_id, split_line(F.col("csv_line")).alias("cells")
+        F.col("line_id").alias("row_id"), file_id, F.col("csv_line").alias("line")
     )
     return CsvFiles(headers, records)
 
@@ -112,44 +124,32 @@ def with_upload_keys(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """A CSV file or a folder of them, each with its header on its first line.
+    """CSV files in storage, each with its header as its first record.
 
     Attributes:
         path: where the files are.
         tagged: see ``CsvFiles``.
     """
 
-    path: str
+    path: TextSource
     tagged: bool = False
 
-    def read(self, spark: SparkSession, keep: Sequence[str] | None = None) -> CsvFiles:
-        """Read the files, numbering them by name and their records in reading order.
-
-        ``keep`` lists the columns, by normalised name, that the caller will use. The others are
-        dropped at the scan.
-        """
-        if not files.exists(spark, self.path):
-            raise FileNotFoundError(f"There is no CSV input at {self.path}")
-        if keep and self.tagged:
-            keep = [*ORIGIN, *keep]
-        headers, records = scan_folder(spark, current_folder(spark, self.path), keep)
-        if self.tagged:
-            records = records.withColumn("row_id", F.lit(None).cast("bigint"))
-        else:
-            records = with_reading_order(records)
-        return CsvFiles(headers, records.select(*ORIGIN, "cells"), self.tagged)
+    def read(self, spark: SparkSession) -> CsvFiles:
+        """Read the files, numbering them by name and their records in reading order."""
+        found, records = scan_records(spark, self.path)
+        names = split_header(F.col("header")).alias("names")
+        return CsvFiles(found.select("file_id", "file_name", names), records, self.tagged)
 
 
 # What the loaders accept: a path, a folder with reading options, or files that are already split.
 CsvSource = str | CsvFolder | CsvFiles
 
 
-def open_csv(spark: SparkSession, source: CsvSource, keep: Sequence[str] | None = None) -> CsvFiles:
+def open_csv(spark: SparkSession, source: CsvSource) -> CsvFiles:
     """The files of any kind of CSV source."""
     if isinstance(source, CsvFiles):
         return source
-    folder = CsvFolder(source) if isinstance(source, str) else source
-    return folder.read(spark, keep)
+    return (CsvFolder(source) if isinstance(source, str) else source).read(spark)
 
 
 def write_staging(rows: DataFrame, folder: str) -> None:
@@ -157,11 +157,15 @@ def write_staging(rows: DataFrame, folder: str) -> None:
 
     The files are of bounded length, because each is read back by a single task.
     """
-    writer = rows.write.options(**DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_STAGED_FILE)
+    writer = rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_STAGED_FILE)
     publish(rows.sparkSession, folder, writer.csv)
 
 
 def read_staging(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read a staging folder back with its declared schema and missing cells as null."""
-    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return with_missing_as_null(reader.csv(current_folder(spark, folder), schema, lineSep="\n"))
+
+
+def _cell(index: Column) -> Column:
+    return null_if_missing(unquoted(F.get("cells", index)))

@@ -1,114 +1,164 @@
-"""Scanning a folder of CSV files whose layouts differ.
-
-Spark's CSV reader applies one schema to all files. So a first, cheap scan as text finds each
-file's header, and the records are then read by position with a declared schema of text cells. The
-reader's warning that a header "does not conform to the schema" is therefore expected.
+"""Finding the records of CSV files, whose quoted cells may hold line breaks, in parallel.
+
+A task that reads a block from the middle of a file lacks two facts: whether the block starts inside
+a quoted cell, and whether a quote that is open at its end will be closed (see ``csv_text``; if not,
+it is text). So it works out all four *cases*, and stores its lines as *pieces* that stay together
+in each of them. One row per block then settles which case is true and how many records came before.
+Only the few records that span blocks are shuffled, the files are read once, and a file's records
+depend neither on how it is split nor on the files beside it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from itertools import groupby, pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanrisk.functions.csv_text import ends_inside_quotes, is_blank, normal_name, split_header
-from loanrisk.operators.ordered import in_order, with_row_numbers
-from loanrisk.operators.scaling import broadcast_if_small, join_strategy
-from loanrisk.session import checkpoint
-
-# A quote inside a quoted cell is doubled, and no other character escapes anything.
-DIALECT = {
-    "header": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-
-def scan_folder(
-    spark: SparkSession, folder: str, keep: Sequence[str] | None
-) -> tuple[DataFrame, DataFrame]:
-    """The headers of the files, which are numbered by name, and the cells of their records.
-
-    With ``keep``, only the positions at which some file has one of those columns are read. A file
-    is split among tasks if it is larger than every file whose cells hold line breaks; Spark can
-    only read the latter from their start.
+from loanrisk.functions.csv_text import closes_quotes, ends_inside_quotes, is_blank
+from loanrisk.operators.ordered import in_order
+from loanrisk.operators.scaling import broadcast_if_small
+from loanrisk.session import checkpoint, ship_library, store
+from loanrisk.sources.text_files import TextSource, read_lines, without_line_end
+
+# A case is the sum of the facts that hold. Bit n of `inside_before` and `inside_after`, and element
+# n of `records`, which counts the records begun in the block so far, describe case n.
+_STARTS_INSIDE, _CLOSED_LATER = 1, 2
+_CASES = range(4)
+_PIECES = (
+    "file_key bigint, block bigint, piece int, text string, records array<int>, inside_before int, "
+    "inside_after int, is_last boolean, block_closes boolean"
+)
+
+
+def scan_records(spark: SparkSession, source: TextSource) -> tuple[DataFrame, DataFrame]:
+    """Each file's ``file_id``, ``file_name`` and ``header``, and its other records as ``line``.
+
+    Blank lines are no records, the first record is the header, and a file without one has null.
+    The others have their ``file_id`` and a ``row_id`` that counts from 1 through all files.
     """
-    headers = _scan_headers(spark, folder)
-    is_kept = normal_name(F.col("name")).isin(*keep) if keep else F.lit(True)
-    has_files, width, indexes, unsplittable_bytes = (
-        headers.select("*", F.posexplode_outer("names").alias("index", "name"))
-        .agg(
-            F.count("*") > 0,
-            F.zeroifnull(F.max("index") + 1),
-            F.sort_array(F.collect_set(F.when(is_kept, F.col("index")))),
-            F.zeroifnull(F.max(F.when(F.col("multi_line"), F.col("file_size")))),
-        )
-        .first()
+    ship_library(spark)
+    listing, lines = read_lines(spark, source)
+    line = without_line_end(F.col("line"))
+    traits = {
+        "blank": is_blank(line),
+        "opens": ends_inside_quotes(line),
+        "stays_open": ~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line)),
+        "closes": closes_quotes(line),
+    }
+    pieces = store(lines.withColumns(traits).mapInArrow(_pieces, _PIECES), "csv-pieces")
+    blocks = broadcast_if_small(_settle(pieces.where("is_last"), listing))
+
+    case = F.col("case")
+    begun = F.get("records", case)
+    placed = pieces.join(blocks, ["file_key", "block"]).withColumns(
+        {
+            "row_id": F.col("row_shift") + begun,
+            "is_header": F.col("records_before") + begun == 1,
+            "is_cut": _holds("inside_before", case) | _holds("inside_after", case),
+            "line": without_line_end(F.col("text")),
+        }
     )
-    if not has_files:
-        raise FileNotFoundError(f"There is no CSV input in {folder}")
-    indexes = indexes or [0]
-    file_ids = headers.select("file_path", "file_id")
-    records = _scan_records(spark, folder, width, indexes, unsplittable_bytes)
-    names = F.array_compact(F.array(*[F.get("names", index) for index in indexes]))
+    placed = placed.where(F.col("is_cut") | ~is_blank(F.col("line")))
+    parts = F.sort_array(F.collect_list(F.struct("block", "piece", "text")))
+    regrouped = checkpoint(
+        placed.where("is_cut OR is_header")
+        .groupBy("row_id", "file_id", "is_header")
+        .agg(without_line_end(F.array_join(parts["text"], "\n")).alias("line"))
+    )
+    headers = regrouped.where("is_header").select("file_id", F.col("line").alias("header"))
+    records = placed.where("NOT is_cut").select(*regrouped.columns).union(regrouped)
     return (
-        headers.select("file_id", "file_name", names.alias("names")),
-        records.join(file_ids.hint(join_strategy(file_ids)), "file_path").drop("file_path"),
+        listing.drop("file_key").join(headers, "file_id", "left"),
+        records.where("NOT is_header").drop("is_header"),
     )
 
 
-def with_reading_order(records: DataFrame) -> DataFrame:
-    """Add ``row_id`` from the sizes of the blocks that tasks read, without sorting the records."""
-    records = checkpoint(records)
-    blocks = records.groupBy("file_id", "block").agg(
-        F.count("*").alias("size"), F.max("position").alias("last")
+def _settle(last_pieces: DataFrame, listing: DataFrame) -> DataFrame:
+    """Each block's true ``case``, and what to add to the numbers of its records."""
+    file = Window.partitionBy("file_key")
+    so_far = file.orderBy("block")
+    later = file.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    closed_later = F.last("block_closes", ignorenulls=True).over(later)
+
+    # A block either ends in a fixed state, or keeps or flips the one that it starts in.
+    case = F.col("case")
+    from_outside, from_inside = (_holds("inside_after", case + n) for n in (0, _STARTS_INSIDE))
+    fixed = F.when(from_outside == from_inside, from_outside.cast("int") + F.col("flips"))
+    ends_inside = (F.zeroifnull(F.last(fixed, ignorenulls=True).over(so_far)) + F.col("flips")) % 2
+
+    begun = F.get("records", case)
+    has_header = (F.col("records_before") == 0) & (begun > 0)
+    blocks = (
+        last_pieces.select("file_key", "block", "records", "inside_after", "block_closes")
+        .withColumn("case", F.when(closed_later, _CLOSED_LATER).otherwise(0))
+        .withColumn("flips", F.count_if(from_outside & ~from_inside).over(so_far))
+        .withColumn("ends_inside", ends_inside.cast("int"))
+        .withColumn("case", case + _STARTS_INSIDE * F.lag("ends_inside", 1, 0).over(so_far))
+        .withColumn("records_before", F.sum(begun).over(so_far) - begun)
+        .join(listing, "file_key", "left")
+        .withColumn("file_id", F.coalesce("file_id", F.raise_error("A file was not listed")))
     )
-    shifts = (
+    return (
         in_order(blocks, ["file_id", "block"])
-        .running_sum("through", F.col("size"))
+        .running_sum("rows", begun - has_header.cast("int"))
         .frame()
-        .select("file_id", "block", (F.col("through") - F.col("last")).alias("shift"))
-    )
-    shifted = records.join(broadcast_if_small(shifts), ["file_id", "block"])
-    return shifted.withColumn("row_id", F.col("position") + F.col("shift"))
-
-
-def _scan_headers(spark: SparkSession, folder: str) -> DataFrame:
-    line = F.col("value")
-    in_first_block = F.col("file_block_start") == 0
-    lines = (
-        spark.read.text(folder)
-        .select(line, F.col("_metadata").alias("file"))
-        .select(line, "file.*")
-        .where((in_first_block & (line != "")) | ends_inside_quotes(line))
-        .withColumn("position", F.when(in_first_block, F.monotonically_increasing_id()))
+        .withColumn("row_shift", F.col("rows") - begun)
+        .select("file_key", "block", "file_id", "case", "records_before", "row_shift")
     )
-    headers = lines.groupBy("file_path", "file_name", "file_size").agg(
-        split_header(F.min_by(line, "position")).alias("names"),
-        F.bool_or(ends_inside_quotes(line)).alias("multi_line"),
-    )
-    return with_row_numbers(headers, "file_id", ["file_path"])
 
 
-def _scan_records(
-    spark: SparkSession, folder: str, width: int, indexes: Sequence[int], unsplittable_bytes: int
-) -> DataFrame:
-    # Reading whole files keeps lines of spaces. With two cells or more, they show up in `misfit`.
-    schema = ", ".join([*(f"cell_{n} string" for n in range(max(width, 2))), "misfit string"])
-    has_content = (
-        ~is_blank(F.col("cell_0")) | F.isnull("misfit") | F.col("misfit").rlike(r"[^ \r\n]")
+def _holds(by_case: str, case: Column) -> Column:
+    return F.bit_get(by_case, case) == 1
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, parts in groupby(_by_block(batches), key=lambda part: part[0]):
+        yield _pieces_of_block(pa.concat_batches([lines for _, lines in parts]))
+
+
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    for batch in batches:
+        file, block = batch["file_key"].to_numpy(), batch["block"].to_numpy()
+        changes = np.flatnonzero((file[1:] != file[:-1]) | (block[1:] != block[:-1])) + 1
+        for start, end in pairwise([0, *changes, len(batch)]):
+            yield (file[start], block[start]), batch[start:end]
+
+
+def _pieces_of_block(lines: pa.RecordBatch) -> pa.RecordBatch:
+    blank, opens, stays_open = map(np.asarray, lines.select(["blank", "opens", "stays_open"]))
+    verdicts = np.asarray(lines["closes"].drop_null())
+    next_verdict = np.cumsum(np.asarray(lines["closes"].is_valid()))
+    inside = []
+    for case in _CASES:
+        will_close = np.append(verdicts, bool(case & _CLOSED_LATER))[next_verdict]
+        inside.append(_states(opens & will_close, stays_open & will_close, case & _STARTS_INSIDE))
+    inside = np.column_stack(inside)
+
+    edges = np.flatnonzero(np.concatenate([[True], ~inside[1:-1].all(axis=1), [True]]))
+    starts, masks = edges[:-1], (inside[edges] @ (1 << np.array(_CASES))).astype(np.int32)
+    records = np.cumsum(~inside[:-1] & ~blank[:, None], axis=0, dtype=np.int32)[starts].ravel()
+    block_closes = pa.scalar(bool(verdicts[0]) if len(verdicts) else None, pa.bool_())
+    return pa.record_batch(
+        {
+            "file_key": lines["file_key"].take(starts),
+            "block": lines["block"].take(starts),
+            "piece": starts.astype(np.int32),
+            "text": pc.binary_join(pa.ListArray.from_arrays(edges, lines["line"]), "\n"),
+            "records": pa.ListArray.from_arrays(np.arange(len(edges)) * len(_CASES), records),
+            "inside_before": masks[:-1],
+            "inside_after": masks[1:],
+            "is_last": starts == starts[-1],
+            "block_closes": pa.repeat(block_closes, len(starts)),
+        }
     )
 
-    def scan(multi_line: bool) -> DataFrame:
-        reader = spark.read.options(**DIALECT, columnNameOfCorruptRecord="misfit")
-        rows = reader.csv(folder, schema, multiLine=multi_line)
-        is_small = F.col("_metadata.file_size") <= unsplittable_bytes
-        return rows.where(is_small & has_content if multi_line else ~is_small).select(
-            "_metadata.file_path",
-            F.col("_metadata.file_block_start").alias("block"),
-            F.array(*[f"cell_{index}" for index in indexes]).alias("cells"),
-            F.monotonically_increasing_id().alias("position"),
-        )
-
-    return scan(multi_line=True).union(scan(multi_line=False))
+
+def _states(from_outside: np.ndarray, from_inside: np.ndarray, start: int) -> np.ndarray:
+    """Whether the reader is inside quotes before each line and after the last."""
+    from_outside, from_inside = (np.append(bool(start), to) for to in (from_outside, from_inside))
+    flipped = np.logical_xor.accumulate(from_outside & ~from_inside)
+    last_fixed = np.maximum.accumulate(np.arange(len(flipped)) * (from_outside == from_inside))
+    return (from_outside ^ flipped)[last_fixed] ^ flipped

@@ -1,13 +1,15 @@
 """Reading real CSV files by their own headers, and staging without loss."""
 
 import itertools
+import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from loanrisk.functions.csv_text import normal_name
 from loanrisk.sources.csv_files import CsvFolder, MissingColumns, read_staging, write_staging
-from loanrisk.sources.csv_scan import scan_folder
+from loanrisk.sources.csv_scan import scan_records
 from tests.support import assert_same_rows, frame, rows_of, setting, values_of, write_csv
 
 
@@ -32,11 +34,54 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
         files.require(["grade", "loan_amnt"])
 
 
-def test_unused_columns_are_dropped_at_the_scan(spark, tmp_path):
-    folder = write_csv(tmp_path, a=["x,y,Grade,z", "1,2,A,3"], b=["grade", "B"])
-    files = CsvFolder(folder).read(spark, keep=["grade"])
-    assert_same_rows(files.headers, [(1, "a.csv", ["x", "Grade"]), (2, "b.csv", ["grade"])])
-    assert_same_rows(files.renamed(normal_name).select(["grade"]), [(1, 1, "A"), (2, 2, "B")])
+# Deliberately broken or awkward files, with the records that each must give.
+AWKWARD_FILES = {
+    "unclosed": ('a,b\n1,"w\n2,x\n3,"y"\n"4', [["1", '"w'], ["2", "x"], ["3", "y"], ['"4', None]]),
+    "line_ends": ('a,b\r\n1,x\n2,"y\r\nz"\r\n3,w\n', [["1", "x"], ["2", "y\r\nz"], ["3", "w"]]),
+    "tab": ("a,b\n1,x\n\t\n  \n2,y\n", [["1", "x"], ["\t", None], ["2", "y"]]),
+    "empty": ("", []),
+    "header [1] 100%": ('\n"long\nname",b,a\n1,x,y\n', [["y", "x"]]),
+}
+
+
+def sequential_records(text: str) -> list[str]:
+    """The records that one reader finds, going through a whole file from its start."""
+    cell = r'(?:"(?:[^"]|"")*+"(?=,|\r?\n)|[^,\n]*+)'
+    records = re.findall(rf"((?>{cell})(?:,(?>{cell}))*)\r?\n", f"{text}\n")
+    records = [record.removesuffix("\r") for record in records]
+    return [record for record in records if record.strip(" ")]
+
+
+@pytest.mark.parametrize("other", [None, "a,b\n" + '1,"x\ny"\n' * 500], ids=["alone", "beside"])
+def test_awkward_files_read_alike_alone_and_beside_a_larger_one(spark, tmp_path, other):
+    for name, (text, _) in AWKWARD_FILES.items():
+        (tmp_path / name).write_bytes(text.encode())
+    if other:
+        (tmp_path / "neighbour").write_text(other)
+    files = CsvFolder(str(tmp_path)).read(spark)
+    found = {name: [] for name in values_of(files.headers, "file_name")}
+    for row in files.with_file_names(files.select(["a", "b"])).orderBy("row_id").collect():
+        found[row.file_name].append([row.a, row.b])
+    found.pop("neighbour", None)
+    assert found == {name: records for name, (_, records) in AWKWARD_FILES.items()}
+
+
+@pytest.mark.parametrize("block_bytes", [23, 1 << 20])
+def test_records_do_not_depend_on_how_files_are_split(spark, tmp_path, block_bytes):
+    draw = random.Random(5)
+    parts = ['"', '"', ",", "\n", "\n", "\r\n", " ", "é", ',"', '",', '\n"', '"\n', "x\n\n" * 9]
+    texts = ["".join(draw.choices(parts, k=35)) for _ in range(24)]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number:02d}.csv").write_bytes(text.encode())
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", block_bytes),
+        setting(spark, "spark.sql.files.maxPartitionNum", 8),
+    ):
+        headers, records = scan_records(spark, str(tmp_path))
+    expected = [sequential_records(text) for text in texts]
+    assert values_of(headers, "header", "file_id") == [next(iter(own), None) for own in expected]
+    data = [(id, line) for id, own in enumerate(expected, 1) for line in own[1:]]
+    assert sorted(rows_of(records)) == [(number, *row) for number, row in enumerate(data, 1)]
 
 
 def test_a_large_single_line_file_is_split_and_keeps_its_order(spark, tmp_path):
@@ -45,7 +90,7 @@ def test_a_large_single_line_file_is_split_and_keeps_its_order(spark, tmp_path):
     folder = write_csv(tmp_path, a=["n,text", *numbers[:2900], "  "], b=["n,text", *numbers[2900:]])
     with setting(spark, "spark.sql.files.maxPartitionBytes", 5000):
         rows = rows_of(CsvFolder(folder).read(spark).select(["n"]), "row_id", "n")
-        _, records = scan_folder(spark, folder, None)
+        _, records = scan_records(spark, folder)
         assert max(values_of(records.groupBy(F.spark_partition_id()).count(), "count")) < 500
     assert sorted(rows) == [(number, str(number)) for number in range(1, 3001)]
 
@@ -54,13 +99,14 @@ def test_a_large_file_is_not_cut_inside_a_quoted_line_break(spark, tmp_path):
     lines = [*["1,padding"] * 2000, *['2,"' + "3,\n" * 900 + '"'] * 5]
     folder = write_csv(tmp_path, a=["n,text", *lines])
     with setting(spark, "spark.sql.files.maxPartitionBytes", 5000):
-        counts = CsvFolder(folder).read(spark).select(["n"]).groupBy("n").count()
-        assert_same_rows(counts, [("1", 2000), ("2", 5)])
+        rows = CsvFolder(folder).read(spark).select(["n"])
+        assert_same_rows(rows.groupBy("n").count(), [("1", 2000), ("2", 5)])
+        assert max(values_of(rows.groupBy(F.spark_partition_id()).count(), "count")) < 600
 
 
 def test_a_missing_or_empty_folder_is_an_error(spark, tmp_path):
     for folder in (f"{tmp_path}/absent", str(tmp_path)):
-        with pytest.raises(FileNotFoundError, match="no CSV input"):
+        with pytest.raises(FileNotFoundError, match="no input"):
             CsvFolder(folder).read(spark)
 
 
@@ -80,5 +126,5 @@ def test_staging_keeps_every_character_and_replaces_earlier_rows(spark, tmp_path
 def test_staged_rows_can_keep_the_origin_that_they_carry(spark, tmp_path):
     rows = [(70, 7, "A"), (31, 3, "B")]
     write_staging(frame(spark, rows, "row_id bigint, file_id bigint, grade string"), str(tmp_path))
-    files = CsvFolder(str(tmp_path), tagged=True).read(spark, keep=["grade"])
+    files = CsvFolder(str(tmp_path), tagged=True).read(spark)
     assert_same_rows(files.select(["grade"]), rows)

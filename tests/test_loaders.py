@@ -11,6 +11,7 @@ from loanrisk.plans.staged import LENIENT, STRICT, run_staged_load
 from loanrisk.sources.csv_files import MissingColumns
 from loanrisk.sources.loans import read_loans
 from loanrisk.sources.tables import find_table, read_table
+from loanrisk.sources.versions import current_folder
 from tests.support import HEADER, Stopped, csv_line, rows_of, stop, values_of, write_csv
 
 SPACED_HEADER = HEADER.replace("_", " ").title()
@@ -114,3 +115,19 @@ def test_staged_load_resumes_after_its_last_finished_stage(spark, tmp_path, monk
     assert find_table(spark, f"{tmp_path}/t") is None
     monkeypatch.setattr(staged, "open_csv", stop)
     assert run_staged_load(spark, source, *locations).load["rows"] == 1
+
+
+def test_an_unclosed_quote_in_an_ignored_column_loses_no_rows(spark, tmp_path):
+    lines = [f"{csv_line()},{note}" for note in ["fine", '"unclosed', *['"a, b"', "c"] * 49]]
+    source, table = write_csv(tmp_path / "in", a=[f'{HEADER},"the\nnote"', *lines]), f"{tmp_path}/t"
+    assert load_exports(spark, source, table).rows_loaded == read_table(spark, table).count() == 100
+    assert load_uploads(spark, source, table).rows_loaded == 100
+    assert run_staged_load(spark, source, f"{tmp_path}/stage", table).load["rows"] == 100
+    copy = spark.read.parquet(current_folder(spark, f"{tmp_path}/stage/extract") + "/records")
+    assert values_of(copy, "line", "row_id") == lines
+
+
+def test_an_empty_upload_is_refused_by_name(spark, tmp_path):
+    source = write_csv(tmp_path / "in", a=[HEADER, csv_line()], nothing=[])
+    (refused,) = load_uploads(spark, source, f"{tmp_path}/t").refused.collect()
+    assert (refused.file_name, len(refused.missing_columns)) == ("nothing.csv", 9)
