@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk import schema
-from loanrisk.operators.changes import winning_changes
+from loanrisk.operators.changes import in_batches
 from loanrisk.operators.marts import risk_by_grade
 from loanrisk.operators.totals import SUMMED, TOTALS, add_up, loan_totals
 from loanrisk.plans.merging import LiveLoans
@@ -17,7 +17,7 @@ from loanrisk.sources.versions import Version, current_version, publish, publish
 # A sum keeps about ten digits while what was taken out of it is at most this many times its size.
 _SAFE_CANCELLATION = 1e5
 
-_NEEDED = ("id", "changed_at", "change_id", "is_deleted", "grade", "loan_status", *SUMMED)
+_NEEDED = ("id", "is_deleted", "grade", "loan_status", *SUMMED)
 
 
 @dataclass(frozen=True)
@@ -41,10 +41,10 @@ class IncrementalMart:
         """The stored mart."""
         return read_table(self.spark, f"{self.location}/mart")
 
-    def last_batch(self) -> int | None:
-        """The number of the last batch that the stored mart contains."""
+    def applied_batches(self) -> int:
+        """How many batches have brought the stored mart something new."""
         mart = current_version(self.spark, f"{self.location}/mart")
-        return mart.notes["batch"] if mart else None
+        return mart.notes["batches"] if mart else 0
 
     def start_from(self, loans: DataFrame) -> None:
         """Store the mart of the starting loans, unless that has been done."""
@@ -52,49 +52,39 @@ class IncrementalMart:
         def write_first_entry(folder: str) -> dict:
             self.loans.start_from(loans)
             _totals(self.loans.entries()).write.parquet(f"{folder}/totals")
-            return {"batch": None}
+            return {"batches": 0}
 
         publish_once(self.spark, f"{self.location}/journal", write_first_entry)
         self._settle()
 
     def catch_up(self, changes: DataFrame, batches: int = 3) -> None:
-        """Apply the changes that arrived after the last applied one, in several batches.
-
-        A batch is a range of ``change_id`` and is numbered by its upper end.
-        """
-        change_id = F.col("change_id")
-        if (applied := self._settle().notes["batch"]) is not None:
-            changes = changes.where(change_id > applied)
-        first, last = changes.agg(F.min(change_id), F.max(change_id)).first()
-        if first is None:
-            return
-        width = (last - first) // batches + 1
-        for low in range(first, last + 1, width):
-            high = min(low + width - 1, last)
-            self.apply(high, changes.where(change_id.between(low, high)))
-
-    def apply(self, batch: int, changes: DataFrame) -> None:
-        """Apply one batch. Batch numbers must rise; the changes in them may be of any age."""
+        """Apply a table of changes in several batches. Those applied before change nothing."""
+        self._settle()
+        for batch in in_batches(changes, batches):
+            self.apply(batch)
+
+    def apply(self, changes: DataFrame) -> None:
+        """Apply one batch. Batches may come in any order, overlap and repeat."""
         last = self._settle()
+        effects = self.loans.effects(changes)
 
         def write_entry(folder: str) -> dict:
-            winning_changes(changes).write.parquet(f"{folder}/changes")
-            totals = self._totals_after(self._totals_in(last.path), self._changes_in(folder))
+            effects.drop("before").write.parquet(f"{folder}/changes")
+            totals = self._totals_after(self._totals_in(last.path), effects)
             totals.write.parquet(f"{folder}/totals")
-            return {"batch": batch}
+            return {"batches": last.notes["batches"] + 1}
 
-        if last.notes["batch"] is None or batch > last.notes["batch"]:
+        if not effects.isEmpty():
             publish(self.spark, f"{self.location}/journal", write_entry)
             self._settle()
 
-    def _totals_after(self, totals: DataFrame, changes: DataFrame) -> DataFrame:
-        before = checkpoint(self.loans.entries_touched_by(changes).select(*_NEEDED))
-        after = winning_changes(before.unionByName(changes.select(*_NEEDED)))
+    def _totals_after(self, totals: DataFrame, effects: DataFrame) -> DataFrame:
+        before, after = effects.select("before.*"), effects.select(*_NEEDED)
         parts = totals.union(_totals(after)).union(_retracted(_totals(before)))
         removed = [F.sum(f"{name}_removed").alias(f"{name}_removed") for name in SUMMED]
         updated = checkpoint(add_up(parts.groupBy("grade"), *removed).where(F.col("loans") > 0))
         if _has_lost_precision(updated):
-            untouched = self.loans.entries().select(*_NEEDED).join(changes, "id", "left_anti")
+            untouched = self.loans.entries().select(*_NEEDED).join(after, "id", "left_anti")
             return _totals(untouched.unionByName(after))
         return updated
 
@@ -110,7 +100,7 @@ class IncrementalMart:
 
         mart = current_version(self.spark, f"{self.location}/mart")
         if mart is None or mart.notes != journal.notes:
-            if journal.notes["batch"] is not None:
+            if journal.notes["batches"]:
                 self.loans.apply(self._changes_in(journal.path))
             publish(self.spark, f"{self.location}/mart", write_mart)
         return journal

@@ -10,7 +10,7 @@ from loanrisk.plans.merging import LiveLoans, merge_changes
 from loanrisk.queries.definitions import sql_definitions
 from loanrisk.queries.folder import load
 from loanrisk.sources.tables import read_table, replace_table
-from tests.support import Stopped, assert_matches_sql, change, frame, loan, rows_of, stop
+from tests.support import Stopped, assert_matches_sql, change, frame, loan, rows_of, setting, stop
 
 
 def changes_of(spark, *changes):
@@ -57,13 +57,13 @@ def exposures(mart):
 
 
 def test_a_batch_applied_twice_counts_once(spark, mart):
-    for batch in (1, 1, 2):
-        mart.apply(batch, changes_of(spark, change(1, 3, day=1, grade="C", loan_amnt=None)))
+    for _ in range(2):
+        mart.apply(changes_of(spark, change(1, 3, day=1, grade="C", loan_amnt=None)))
         assert exposures(mart) == [("A", 2, 1e300), ("C", 1, None)]
 
 
 def test_removing_a_huge_loan_leaves_the_small_ones_exact(spark, mart):
-    mart.apply(1, changes_of(spark, change(1, 2, day=1, is_deleted=True)))
+    mart.apply(changes_of(spark, change(1, 2, day=1, is_deleted=True)))
     assert exposures(mart) == [("A", 1, 1.25), ("B", 1, 10000)]
 
 
@@ -74,7 +74,27 @@ def test_the_mart_resumes_inside_an_interrupted_batch(spark, mart, monkeypatch,
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(*step, stop)
         mart.catch_up(changes.where("change_id <= 3"), batches=1)
-    assert (mart.last_batch(), exposures(mart)[1]) == (1, ("B", 2, 20000))
+    assert (mart.applied_batches(), exposures(mart)[1]) == (1, ("B", 2, 20000))
 
     mart.catch_up(changes, batches=1)
-    assert (mart.last_batch(), exposures(mart)[1]) == (5, ("B", 6, 60000))
+    assert (mart.applied_batches(), exposures(mart)[1]) == (3, ("B", 6, 60000))
+
+
+def test_interleaved_reversed_and_repeated_batches_equal_a_rebuild(spark, odd_dir, tmp_path):
+    mart, changes = IncrementalMart(spark, str(tmp_path)), load(spark, odd_dir, "loan_changes")
+    mart.start_from(load(spark, odd_dir, "loans"))
+    for part in ("change_id > 200", "change_id % 2 = 0", "change_id > 200", "change_id % 2 = 1"):
+        mart.catch_up(changes.where(part), batches=1)
+    assert mart.applied_batches() == 3
+    assert_matches_sql(mart.read(), odd_dir, sql_definitions()["mart_incremental_refresh"])
+
+
+def test_a_small_batch_reads_only_part_of_the_snapshot(spark, small_dir, tmp_path):
+    live = LiveLoans(spark, str(tmp_path))
+    with setting(spark, "spark.sql.files.maxRecordsPerFile", 100):
+        live.start_from(load(spark, small_dir, "loans"))
+    batch = changes_of(spark, *(change(n, id, day=1) for n, id in enumerate([-5, 3, 1900])))
+    assert len(live.entries().inputFiles()) >= 20
+    assert len(live.records_near(batch).inputFiles()) == 2
+    found = rows_of(live.effects(batch), "id", "before.id")
+    assert sorted(found) == [(-5, None), (3, 3), (1900, 1900)]
