@@ -1,5 +1,7 @@
 """Borrower segments by amount, rate and income."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,6 +13,7 @@ from loanrisk.operators.scaling import stable_layout
 
 _AXES = ("int_rate", "loan_amnt", "annual_inc")
 _CELLS_PER_DEVIATION = 10
+_TOLERANCE = 2e-3
 
 
 def borrower_clusters(loans: DataFrame, clusters: int = 5, seed: int = SEED) -> DataFrame:
@@ -22,29 +25,45 @@ def borrower_clusters(loans: DataFrame, clusters: int = 5, seed: int = SEED) ->
     positive = loans.where("loan_amnt > 0 AND int_rate > 0 AND annual_inc > 0")
     logarithms = {name: F.log(name) for name in ("loan_amnt", "annual_inc")}
     points = standardized(positive.withColumns(logarithms), _AXES)
-    assigned = points.withColumn("centre", _nearest(_fit_centres(points, clusters, seed)))
+    centres = _refined(points, _starting_centres(points, clusters, seed))
+    assigned = points.withColumn("centre", _nearest(centres))
     rates = assigned.groupBy("centre").agg(F.avg("int_rate").alias("rate"))
     by_rate = [row.centre for row in rates.orderBy("rate", "centre").take(clusters)]
     cluster = F.array_position(F.lit(by_rate).cast("array<int>"), F.col("centre"))
     return assigned.select("id", "grade", cluster.cast("int").alias("cluster"))
 
 
-def _fit_centres(points: DataFrame, clusters: int, seed: int) -> list[list[float]]:
-    """K-means on the weighted cells of a fine grid, so that its iterations do not reread loans."""
+def _refined(points: DataFrame, centres: list[list[float]]) -> list[list[float]]:
+    """Lloyd's steps on the loans themselves, one scan each, until no centre moves any more."""
+    while True:
+        means = points.groupBy(_nearest(centres)).agg(_mean_point()).collect()
+        moved = [dict(means).get(index, centre) for index, centre in enumerate(centres)]
+        if max(map(math.dist, centres, moved)) < _TOLERANCE:
+            return moved
+        centres = moved
+
+
+def _starting_centres(points: DataFrame, clusters: int, seed: int) -> list[list[float]]:
+    """K-means on the weighted cells of a fine grid, which leaves few steps to take on the loans."""
     cells = stable_layout(
         points.groupBy(F.array(*[F.floor(F.col(axis) * _CELLS_PER_DEVIATION) for axis in _AXES]))
-        .agg(F.array(*[F.round(F.avg(axis), 6) for axis in _AXES]), F.count("*"))
+        .agg(_mean_point(), F.count("*"))
         .toDF("cell", "mean", WEIGHT),
         "cell",
     )
     few = [row["mean"] for row in cells.take(clusters + 1)]
     if len(few) <= clusters:
         return few or [[0.0] * len(_AXES)]
-    kmeans = KMeans(k=clusters, weightCol=WEIGHT, seed=seed, maxIter=100, tol=2e-3)
+    kmeans = KMeans(k=clusters, weightCol=WEIGHT, seed=seed, maxIter=100, tol=_TOLERANCE)
     model = kmeans.fit(cells.withColumn(VECTOR, array_to_vector(F.col("mean"))))
     return [centre.tolist() for centre in model.clusterCenters()]
 
 
+def _mean_point() -> Column:
+    # Rounded, so that the order in which tasks add up does not change the result.
+    return F.array(*[F.round(F.avg(axis), 6) for axis in _AXES])
+
+
 def _nearest(centres: list[list[float]]) -> Column:
     candidates = [
         F.struct(

@@ -17,7 +17,6 @@ from loanrisk.schema import CATEGORIES, FEATURES, LABEL, MEASURES
 VECTOR = "features"
 WEIGHT = "weight"
 
-# The vocabulary becomes part of the model, which every executor holds in memory.
 MAX_VOCABULARY = 100_000
 
 _TAGS = "array(" + ", ".join(f"concat('{name}=', {name})" for name in CATEGORIES) + ")"
@@ -68,15 +67,22 @@ class Encoder:
     pipeline: PipelineModel
 
     @classmethod
-    def fit(cls, examples: DataFrame, measures: Sequence[str] = MEASURES) -> Encoder:
+    def fit(
+        cls,
+        examples: DataFrame,
+        measures: Sequence[str] = MEASURES,
+        max_vocabulary: int = MAX_VOCABULARY,
+    ) -> Encoder:
         """Learn the values of all categories in one scan, each in code point order.
 
-        ``measures`` names the columns that hold the four measures.
+        ``measures`` names the columns that hold the four measures. The values become part of the
+        model, which every executor holds in memory. More than ``max_vocabulary`` raise an error, so
+        none is ever dropped.
         """
         distinct_tags = examples.select(F.explode(F.expr(_TAGS))).distinct()
-        tags = [row[0] for row in distinct_tags.take(MAX_VOCABULARY + 1)]
-        if len(tags) > MAX_VOCABULARY:
-            raise ValueError(f"{', '.join(CATEGORIES)} hold over {MAX_VOCABULARY} distinct values")
+        tags = [row[0] for row in distinct_tags.take(max_vocabulary + 1)]
+        if len(tags) > max_vocabulary:
+            raise ValueError(f"{', '.join(CATEGORIES)} hold over {max_vocabulary} distinct values")
         if not tags:
             return cls(PipelineModel([VectorAssembler(inputCols=measures, outputCol=VECTOR)]))
         tags.sort(key=lambda tag: (CATEGORIES.index(tag.partition("=")[0]), tag))

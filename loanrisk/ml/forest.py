@@ -13,8 +13,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.ml.features import VECTOR, WEIGHT, Encoder, balanced_weight, class_sizes
-from loanrisk.ml.profiles import BINS, LOANS, count_profiles, fit_bins, once_per_profile
+from loanrisk.ml.features import (
+    MAX_VOCABULARY,
+    VECTOR,
+    WEIGHT,
+    Encoder,
+    balanced_weight,
+    class_sizes,
+)
+from loanrisk.ml.profiles import BINS, LOANS, fit_bins, once_per_profile, training_rows
 from loanrisk.ml.splits import SEED
 from loanrisk.operators.scaling import with_column_once
 from loanrisk.schema import FEATURES, LABEL, PROBABILITY
@@ -34,12 +41,21 @@ class ModelNotFound(LookupError):
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How the forest is grown. Each further level of depth is another pass over the profiles."""
+    """How the forest is grown. Each further level of depth is another pass over the profiles.
+
+    Attributes:
+        max_bins: the quantile bins per measure, at whose edges a tree can split.
+        rows_per_profile: the most training rows for the loans of one profile and class. Up to that
+            number every loan is a row of its own; beyond it the rows share the loans' weight.
+        max_vocabulary: the most category values that a model may hold; see ``Encoder.fit``.
+    """
 
     trees: int = 100
     max_depth: int = 6
-    max_bins: int = 16
+    max_bins: int = 32
     seed: int = SEED
+    rows_per_profile: int = 16
+    max_vocabulary: int = MAX_VOCABULARY
 
 
 @dataclass(frozen=True)
@@ -65,11 +81,11 @@ class DefaultModel:
     ) -> list[DefaultModel]:
         """One model per depth limit. The examples are read twice, however many models there are."""
         binning = fit_bins(examples, settings.max_bins)
-        profiles = count_profiles(examples, binning)
+        profiles = training_rows(examples, binning, settings.rows_per_profile)
         sizes = class_sizes(profiles, F.col(LOANS))
         if not sizes:
             raise NoTrainingData("There are no complete loans to learn from")
-        encoder = Encoder.fit(profiles, BINS)
+        encoder = Encoder.fit(profiles, BINS, settings.max_vocabulary)
         weighted = profiles.withColumn(WEIGHT, F.col(LOANS) * balanced_weight(sizes))
         encoded = encoder.transform(weighted).withMetadata(LABEL, _TWO_CLASSES)
         forests = [_classifier(settings).setMaxDepth(depth).fit(encoded) for depth in depths]

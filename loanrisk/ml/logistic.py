@@ -3,21 +3,29 @@
 import math
 from collections.abc import Callable
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions.reshape import record
-from loanrisk.ml.features import VECTOR, Encoder, class_sizes, standardized
+from loanrisk.ml.features import Encoder, class_sizes, standardized
 from loanrisk.schema import CATEGORIES, LABEL, MEASURES
 from loanrisk.session import small_frame
 
 _SCHEMA = "feature string, value string, odds_ratio double"
-_MAX_NEWTON_INPUTS = 500
 _MAX_NEWTON_STEPS = 100
 _TOLERANCE = 1e-5
+_CONJUGATE_TOLERANCE = 1e-16
+
+
+class _Triangle(NamedTuple):
+    """The entries of a symmetric matrix that lie on or above its diagonal and are not zero."""
+
+    row: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
 
 
 def odds_ratios(examples: DataFrame, penalty: float = 0.005) -> DataFrame:
@@ -32,13 +40,9 @@ def odds_ratios(examples: DataFrame, penalty: float = 0.005) -> DataFrame:
         return small_frame(spark, [], _SCHEMA)
     encoder = Encoder.fit(examples)
     inputs = encoder.slots()
-    scaled = standardized(examples, MEASURES)
-    if len(inputs) <= _MAX_NEWTON_INPUTS:
-        start = np.append(np.zeros(len(inputs)), math.log(sizes[1] / sizes[0]))
-        design = scaled.select(*encoder.slot_indexes(), *MEASURES, LABEL)
-        coefficients = _fit_by_newton(design, start, penalty * sum(sizes.values()))
-    else:
-        coefficients = _fit_by_quasi_newton(encoder.transform(scaled), penalty)
+    design = standardized(examples, MEASURES).select(*encoder.slot_indexes(), *MEASURES, LABEL)
+    start = np.append(np.zeros(len(inputs)), math.log(sizes[1] / sizes[0]))
+    coefficients = _fit_by_newton(design, start, penalty * sum(sizes.values()))
     rows = [
         (feature, value, math.exp(coefficient))
         for (feature, value), coefficient in zip([*inputs, ("intercept", None)], coefficients)
@@ -50,8 +54,8 @@ def _fit_by_newton(design: DataFrame, start: np.ndarray, total_penalty: float) -
     """Coefficients, then intercept, in about six passes.
 
     MLlib's solver needs some two hundred passes here, because rare category values make the
-    problem badly conditioned. Newton's method is immune to that, but its state grows with the
-    square of the number of inputs.
+    problem badly conditioned. Newton's method is immune to that, and its Hessian has an entry only
+    for values that occur together.
     """
     ridge = np.append(np.full(len(start) - 1, 2 * total_penalty), 0.0)
     evaluate = _loss_and_derivatives(design, len(start))
@@ -62,7 +66,7 @@ def _fit_by_newton(design: DataFrame, start: np.ndarray, total_penalty: float) -
         loss += ridge @ trial**2 / 2
         if loss <= best_loss:
             weights, best_loss = trial, loss
-            step = -np.linalg.solve(hessian + np.diag(ridge), gradient + ridge * weights)
+            step = -_solve(hessian, ridge, gradient + ridge * weights)
         else:
             step /= 2
         if np.abs(step).max() < _TOLERANCE:
@@ -93,26 +97,33 @@ def _loss_and_derivatives(design: DataFrame, width: int) -> Callable[[np.ndarray
     ]
     sums = F.array(*entries).alias("entries")
 
-    def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray, _Triangle]:
         by_slot = F.lit(weights.tolist())
         fitted = design.withColumn("margin", sum(F.get(by_slot, i) * x for i, x in inputs))
         fitted = fitted.withColumn("chance", 1 / (1 + F.exp(-margin)))
         parts = fitted.groupBy(*CATEGORIES).agg(sums).select(F.inline("entries"))
-        matrix = np.zeros((width + 1, width + 1))
-        for i, j, total in parts.groupBy("i", "j").sum("part").collect():
-            matrix[i, j] = matrix[j, i] = total
-        return matrix[width, width], matrix[:width, width], matrix[:width, :width]
+        i, j, total = map(np.array, zip(*parts.groupBy("i", "j").sum("part").collect()))
+        *gradient, loss = np.bincount(i[j == width], total[j == width])
+        return loss, np.array(gradient), _Triangle(i[j < width], j[j < width], total[j < width])
 
     return evaluate
 
 
-def _fit_by_quasi_newton(encoded: DataFrame, penalty: float) -> np.ndarray:
-    model = LogisticRegression(
-        featuresCol=VECTOR,
-        labelCol=LABEL,
-        regParam=2 * penalty,
-        standardization=False,
-        maxIter=1000,
-        tol=1e-10,
-    ).fit(encoded)
-    return np.append(model.coefficients.toArray(), model.intercept)
+def _solve(hessian: _Triangle, ridge: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Solve ``(hessian + diag(ridge)) x = target`` by preconditioned conjugate gradients."""
+    i, j, value = hessian
+    diagonal = ridge + np.bincount(i, value * (i == j), len(ridge))
+    value = value * (i != j)
+
+    def times(x: np.ndarray) -> np.ndarray:
+        return diagonal * x + sum(np.bincount(a, value * x[b], len(x)) for a, b in [(i, j), (j, i)])
+
+    solution, residual, direction = np.zeros(len(target)), target, target / diagonal
+    error = first_error = residual @ direction
+    while error > _CONJUGATE_TOLERANCE * first_error:
+        image = times(direction)
+        length = error / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        error, last_error = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / last_error * direction
+    return solution

@@ -55,28 +55,32 @@ def fit_bins(examples: DataFrame, bins: int) -> Bucketizer:
 
 
 def count_profiles(examples: DataFrame, binning: Bucketizer) -> DataFrame:
-    """The profiles of the examples, with the number of ``loans`` that each row stands for.
+    """The number of ``loans`` of each profile and class."""
+    return binning.transform(examples).groupBy(*PROFILE, LABEL).agg(F.count("*").alias(LOANS))
 
-    A tree's bootstrap draws whole rows. A common profile is therefore shared among a few rows, one
-    per digit of its count, so that it is not missing from a third of the trees.
+
+def training_rows(examples: DataFrame, binning: Bucketizer, rows_per_profile: int) -> DataFrame:
+    """A row per loan, or ``rows_per_profile`` rows that share the ``loans`` of a common profile.
+
+    A tree's bootstrap draws whole rows, so a single row would be missing from a third of the trees.
     """
     key = (*PROFILE, LABEL)
-    copies = F.length(F.col("count").cast("string"))
-    shares = F.explode(F.array_repeat(F.col("count") / copies, copies))
-    counted = binning.transform(examples).groupBy(*key).count()
-    return stable_layout(counted.select(*key, shares.alias(LOANS)), *key)
+    copies = F.least(F.col(LOANS), F.lit(rows_per_profile)).cast("int")
+    shares = F.explode(F.array_repeat(F.col(LOANS) / copies, copies))
+    return stable_layout(count_profiles(examples, binning).select(*key, shares.alias(LOANS)), *key)
 
 
 def once_per_profile(
     rows: DataFrame, binning: Bucketizer, compute: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Apply a costly row-by-row step that depends only on the ``PROFILE`` columns.
+    """Apply a costly row-by-row step that adds numbers which depend only on the ``PROFILE``.
 
     It runs on the distinct profiles, and its results are broadcast to the rows. If there are too
     many profiles for that, it runs on the rows themselves. Neither way shuffles the rows.
     """
     binned = binning.transform(rows)
     profiles = checkpoint(binned.select(*PROFILE).distinct())
-    if fits_broadcast(profiles):
-        return binned.join(F.broadcast(compute(spread(profiles))), list(PROFILE))
+    results = compute(spread(profiles))
+    if fits_broadcast(profiles, more_numbers=len(results.columns) - len(PROFILE)):
+        return binned.join(F.broadcast(results), list(PROFILE))
     return compute(binned)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.ml.features import training_examples
 from loanrisk.ml.forest import DefaultModel, ForestSettings
+from loanrisk.ml.profiles import LOANS, count_profiles
 from loanrisk.ml.splits import TEST, TRAIN, with_folds, with_split
 from loanrisk.operators.evaluation import classification_report, roc_auc
 from loanrisk.schema import LABEL, PROBABILITY
@@ -22,11 +23,14 @@ class Holdout(NamedTuple):
     examples: DataFrame
 
     def report(self) -> DataFrame:
-        """The classification report on the held-out loans, with the area under the ROC curve."""
-        held_out = self.examples.where(F.col("split") == TEST)
-        predictions = checkpoint(self.model.predict(held_out).select(LABEL, PROBABILITY))
-        area = roc_auc(predictions).select("roc_auc").scalar()
-        return classification_report(predictions).withColumn("roc_auc", area)
+        """The classification report on the held-out loans, with the area under the ROC curve.
+
+        One scan counts the held-out loans by profile, and all else works on those counts.
+        """
+        profiles = count_profiles(self.examples.where(F.col("split") == TEST), self.model.binning)
+        scored = checkpoint(self.model.predict_binned(profiles).select(LABEL, PROBABILITY, LOANS))
+        area = roc_auc(scored, loans=F.col(LOANS)).select("roc_auc").scalar()
+        return classification_report(scored, F.col(LOANS)).withColumn("roc_auc", area)
 
 
 def fit_with_holdout(loans: DataFrame, settings: ForestSettings = ForestSettings()) -> Holdout:

@@ -1,6 +1,7 @@
 """How well default probabilities match outcomes.
 
-Every function takes rows with a 0/1 ``default_flag`` and a ``default_probability``.
+Every function takes rows with a 0/1 ``default_flag`` and a ``default_probability``. Where one
+takes ``loans``, a row may stand for that many loans.
 """
 
 from collections.abc import Sequence
@@ -24,13 +25,13 @@ def with_outcome(rows: DataFrame) -> DataFrame:
     return rows.withColumn(LABEL, is_risky().cast("int"))
 
 
-def classification_report(predictions: DataFrame) -> DataFrame:
+def classification_report(predictions: DataFrame, loans: Column | int = 1) -> DataFrame:
     """Precision, recall, F1 and support per class, their two averages, and the accuracy."""
     label, predicted = F.col(LABEL), predicted_class()
 
     def class_row(value: int) -> Column:
-        hits = F.count_if((label == value) & (predicted == value))
-        flagged, support = F.count_if(predicted == value), F.count_if(label == value)
+        hits = _count_if((label == value) & (predicted == value), loans)
+        flagged, support = _count_if(predicted == value, loans), _count_if(label == value, loans)
         return record(
             report_row=F.lit(str(value)),
             precision=ratio_or_zero(hits, flagged),
@@ -54,20 +55,20 @@ def classification_report(predictions: DataFrame) -> DataFrame:
     classes = predictions.agg(
         class_row(0).alias("other"),
         class_row(1).alias("risky"),
-        ratio_or_zero(F.count_if(label == predicted), F.count("*")).alias("accuracy"),
+        ratio_or_zero(_count_if(label == predicted, loans), F.sum(F.lit(loans))).alias("accuracy"),
     )
     macro = average_row("macro avg", F.lit(1), F.lit(1))
     weighted = average_row("weighted avg", other["support"], risky["support"])
     return classes.select(as_rows([other, risky, macro, weighted]), "accuracy")
 
 
-def roc_auc(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def roc_auc(predictions: DataFrame, by: Sequence[str] = (), loans: Column | int = 1) -> DataFrame:
     """The exact area under the ROC curve per group; null if a group lacks one of the classes.
 
     It is the share of pairs in which the risky loan outranks the other, a tie counting half, and is
     summed over distinct probabilities without forming any pair.
     """
-    levels = _class_counts(predictions.groupBy(*by, PROBABILITY))
+    levels = _class_counts(predictions.groupBy(*by, PROBABILITY), loans=loans)
     ordered = in_order(levels, [PROBABILITY], within=by)
     return _area(ordered.running_sum("others_so_far", F.col("other_loans")).frame().groupBy(*by))
 
@@ -152,10 +153,14 @@ def gains_table(predictions: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _class_counts(groups: GroupedData, *extra: Column) -> DataFrame:
+def _count_if(condition: Column, loans: Column | int) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, loans)))
+
+
+def _class_counts(groups: GroupedData, *extra: Column, loans: Column | int = 1) -> DataFrame:
     return groups.agg(
-        F.count_if(F.col(LABEL) == 1).alias("risky_loans"),
-        F.count_if(F.col(LABEL) == 0).alias("other_loans"),
+        _count_if(F.col(LABEL) == 1, loans).alias("risky_loans"),
+        _count_if(F.col(LABEL) == 0, loans).alias("other_loans"),
         *extra,
     )
 

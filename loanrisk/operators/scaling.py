@@ -35,11 +35,14 @@ def join_strategy(stored: DataFrame) -> str:
     return "broadcast" if fits_broadcast(stored) else "shuffle_hash"
 
 
-def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether a frame's measured size is within ``spark.loanrisk.broadcastLimitBytes``."""
+def fits_broadcast(stored: DataFrame, more_numbers: int = 0) -> bool:
+    """Whether a frame's measured size is within ``spark.loanrisk.broadcastLimitBytes``.
+
+    ``more_numbers`` counts the numeric columns that will be added before it is sent.
+    """
     setting = stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
     text_bytes = F.octet_length(F.struct("*").cast("string"))
-    row_bytes = text_bytes + _ROW_OVERHEAD_BYTES + 8 * len(stored.columns)
+    row_bytes = text_bytes + _ROW_OVERHEAD_BYTES + 8 * (len(stored.columns) + more_numbers)
     size = stored.agg(F.sum(row_bytes)).first()[0] or 0
     return size <= int(setting or _DEFAULT_BROADCAST_LIMIT)
 

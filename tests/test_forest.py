@@ -6,12 +6,14 @@ from statistics import mean
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from loanrisk import schema
 from loanrisk.ml import features, profiles
 from loanrisk.ml.forest import DefaultModel, ForestSettings, ModelNotFound, NoTrainingData
 from loanrisk.ml.reasons import high_score_reasons
+from loanrisk.ml.splits import with_split
 from loanrisk.operators.scaling import BROADCAST_LIMIT_SETTING
 from loanrisk.plans import modelling
 from loanrisk.queries import applications, model, streams
@@ -155,7 +157,7 @@ def test_reasons_come_strongest_first(spark, odd_dir):
     by_loan = defaultdict(list)
     for row in model.explain_scores(spark, odd_dir).orderBy("position").collect():
         by_loan[row.id].append(row.score_increase)
-    assert by_loan
+    assert by_loan and min(map(min, by_loan.values())) > 0
     assert all(len(gains) <= 3 and gains == sorted(gains)[::-1] for gains in by_loan.values())
 
 
@@ -177,7 +179,10 @@ def test_profiles_account_for_every_loan(spark, request, tables):
     examples = model.training_set(spark, request.getfixturevalue(tables))
     binning = profiles.fit_bins(examples, 16)
     assert all(3 <= len(splits) <= 17 for splits in binning.getSplitsArray())
-    counted = profiles.count_profiles(examples, binning).groupBy(LABEL, *CATEGORIES)
+    rows = profiles.training_rows(examples, binning, rows_per_profile=3)
+    sizes = rows.groupBy(LABEL, *profiles.PROFILE).agg(F.count("*"), F.sum(profiles.LOANS))
+    assert all(count == min(round(loans), 3) for *_, count, loans in sizes.collect())
+    counted = rows.groupBy(LABEL, *CATEGORIES)
     assert_same_rows(counted.sum(profiles.LOANS), examples.groupBy(LABEL, *CATEGORIES).count())
 
 
@@ -191,10 +196,22 @@ def test_saving_replaces_the_model_and_one_class_is_enough(spark, small_model, t
     assert DefaultModel.load(spark, str(tmp_path)).predict(unseen).first()[PROBABILITY] == 0
 
 
-def test_unfit_training_data_is_refused(spark, small_dir, monkeypatch):
+def test_unfit_training_data_is_refused(spark, small_dir):
     examples = model.training_set(spark, small_dir)
     with pytest.raises(NoTrainingData):
         DefaultModel.fit(examples.limit(0))
-    monkeypatch.setattr(features, "MAX_VOCABULARY", 100)
+    one_grade_each = examples.withColumn("grade", F.col("id").cast("string"))
     with pytest.raises(ValueError, match="distinct values"):
-        DefaultModel.fit(examples.withColumn("grade", F.col("id").cast("string")))
+        DefaultModel.fit(one_grade_each, ForestSettings(max_vocabulary=100))
+
+
+def test_the_forest_ranks_as_well_as_one_grown_on_the_plain_loans(spark, medium_dir, predictions):
+    examples = with_split(model.training_set(spark, medium_dir))
+    training = examples.where("split = 'train'")
+    weight = features.balanced_weight(features.class_sizes(training))
+    encoded = features.Encoder.fit(training).transform(examples.withColumn("weight", weight))
+    plain = RandomForestClassifier(labelCol=LABEL, weightCol="weight", numTrees=100, maxDepth=6)
+    scored = plain.setSeed(1).fit(encoded.where("split = 'train'")).transform(encoded)
+    held_out = rows_of(scored.where("split = 'test'"), "id", LABEL, "probability")
+    own = pairwise_auc((label, predictions[id][PROBABILITY]) for id, label, _ in held_out)
+    assert own >= pairwise_auc((label, vector[1]) for _, label, vector in held_out) - 0.01

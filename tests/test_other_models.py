@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from loanrisk import schema
 from loanrisk.ml import logistic
@@ -25,11 +26,13 @@ def input_column(examples: pd.DataFrame, feature: str, value: str | None) -> np.
     return (column - column.mean()) / (column.std() or 1)
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
-def test_the_logistic_objective_is_flat_at_the_reported_odds(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    examples = model.training_set(spark, data_dir).toPandas()
-    rows = model.logistic_baseline(spark, data_dir).collect()
+@pytest.mark.parametrize(
+    "tables, grade", [("medium_dir", "grade"), ("odd_dir", "grade"), ("small_dir", "id % 700")]
+)
+def test_the_logistic_objective_is_flat_at_the_reported_odds(spark, request, tables, grade):
+    examples = model.training_set(spark, request.getfixturevalue(tables))
+    examples = examples.withColumn("grade", F.expr(grade).cast("string"))
+    rows, examples = logistic.odds_ratios(examples).collect(), examples.toPandas()
     assert len(rows) == examples[list(CATEGORIES)].nunique().sum() + len(MEASURES) + 1
 
     inputs = np.column_stack([input_column(examples, row.feature, row.value) for row in rows])
@@ -40,14 +43,8 @@ def test_the_logistic_objective_is_flat_at_the_reported_odds(spark, request, tab
     assert np.abs(gradient).max() < 1e-7
 
 
-def test_the_solver_for_many_inputs_finds_the_same_odds(spark, odd_dir, monkeypatch):
-    expected = [row.odds_ratio for row in model.logistic_baseline(spark, odd_dir).collect()]
-    monkeypatch.setattr(logistic, "_MAX_NEWTON_INPUTS", 0)
-    actual = [row.odds_ratio for row in model.logistic_baseline(spark, odd_dir).collect()]
-    assert actual == pytest.approx(expected, rel=0.001)
-
-
-def test_one_class_gives_no_odds(spark, odd_dir):
+def test_one_class_gives_no_odds(spark, odd_dir, empty_dir):
+    assert model.logistic_baseline(spark, empty_dir).isEmpty()
     assert logistic.odds_ratios(model.training_set(spark, odd_dir).where(f"{LABEL} = 0")).isEmpty()
 
 
@@ -101,7 +98,7 @@ def test_clusters_are_tight_and_numbered_by_rate(spark, request, tables):
     centres = np.array([points[cluster == number].mean(axis=0) for number in range(5)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (np.diff(centres[:, 0]) >= -1e-12).all()
-    assert (distances.argmin(axis=1) == cluster).mean() >= 0.98
+    assert (distances.argmin(axis=1) == cluster).mean() >= 0.995
     assert ((points - centres[cluster]) ** 2).sum() <= 0.45 * (points**2).sum()
 
 
