@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanrisk.functions.months import first_day, month_number
 from loanrisk.functions.ratios import percentage
 from loanrisk.functions.risk import is_risky
 from loanrisk.operators.changes import changed_ids, winning_changes
@@ -121,8 +122,7 @@ def month_end_portfolio(loans: DataFrame, changes: DataFrame) -> DataFrame:
     Each version of a loan is valid for a span of months. Versions are aggregated by span before
     spans are spread over their months, so the portfolio is read once, not once per month.
     """
-    # Months are counted from January of year 0, which makes spans plain integer ranges.
-    month = F.year("changed_at") * 12 + F.month("changed_at") - 1
+    month = month_number(F.col("changed_at"))
     described = ["grade", "loan_amnt", is_risky().alias("risky")]
     monthly = changes.select(*_STAMP, *described, month.alias("first_month"))
     winners = checkpoint(winning_changes(monthly, "first_month"))
@@ -143,10 +143,9 @@ def month_end_portfolio(loans: DataFrame, changes: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("loans"), F.sum("loan_amnt").alias("exposure"))
     )
     risky_loans = F.sum(F.when(F.col("risky"), F.col("loans")).otherwise(0))
-    report_month = F.make_date(F.floor(F.col("month") / 12), F.col("month") % 12 + 1, F.lit(1))
     return (
         spans.withColumn("month", F.explode(F.sequence("first_month", "last_month")))
-        .groupBy(report_month.alias("report_month"), "grade")
+        .groupBy(first_day(F.col("month")).alias("report_month"), "grade")
         .agg(
             F.sum("loans").alias("loan_count"),
             F.zeroifnull(F.sum("exposure")).alias("total_exposure"),

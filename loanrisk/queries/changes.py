@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanrisk.operators import history
+from loanrisk.operators import history, outlook
 from loanrisk.operators.changes import change_effects
 from loanrisk.plans.incremental import IncrementalMart
 from loanrisk.plans.merging import merge_changes
@@ -57,5 +57,10 @@ def grade_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.grade_migration(*_loans_and_changes(spark, data_dir))
 
 
+def loan_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grade and age, the running loans at risk and the share that has not turned risky."""
+    return outlook.survival_curve(*_loans_and_changes(spark, data_dir))
+
+
 def _loans_and_changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data_dir, "loans"), load(spark, data_dir, "loan_changes")
