@@ -45,7 +45,10 @@ def compare_segment_rules(scores: DataFrame, key: str) -> DataFrame:
 
 
 def segment_summary(scores: DataFrame) -> DataFrame:
-    """Count, mean score, mean probability and high-risk loans per segment and for ``All``."""
+    """Count, mean score, mean probability and high-risk loans for ``All``, then per segment.
+
+    The largest segment comes first.
+    """
     totals = [
         F.count("*").alias("loans"),
         F.sum("risk_score").alias("score_sum"),
@@ -67,6 +70,7 @@ def segment_summary(scores: DataFrame) -> DataFrame:
             percentage(F.sum("probability_sum"), loans).alias("avg_default_probability_pct"),
             F.sum("high_risk").alias("high_risk_loans"),
         )
+        .orderBy(F.desc("loan_count"), "risk_segment")
     )
 
 

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from loanrisk.functions.cells import all_present
 from loanrisk.functions.csv_text import lower_name, normal_name
+from loanrisk.functions.ratios import percentage
+from loanrisk.functions.risk import is_risky
 from loanrisk.operators.parsing import AS_DOUBLES, FAULTS, parse_columns, without_files
+from loanrisk.operators.portfolio import filter_loans
 from loanrisk.schema import REQUIRED_COLUMNS
 from loanrisk.session import checkpoint
 from loanrisk.sources.csv_files import CsvFiles, absent_names
@@ -17,6 +20,8 @@ ACCEPTED = "accepted"
 # An uploaded loan is of no use to the portfolio reports without these.
 ESSENTIAL_COLUMNS = ("loan_amnt", "int_rate", "annual_inc", "loan_status")
 
+HEADLINE_FIGURES = ("total_loans", "total_amount", "avg_rate", "avg_income", "risk_rate")
+
 
 class ValidatedUploads(NamedTuple):
     """Parsed lines, and one verdict per file with its missing columns and line counts."""
@@ -32,6 +37,14 @@ class ValidatedUploads(NamedTuple):
         """The complete loans of the accepted files."""
         return without_files(self.parsed.where(all_present(ESSENTIAL_COLUMNS)), self.refused())
 
+    def with_headline_figures(self) -> DataFrame:
+        """The verdicts, with the dashboard's ``HEADLINE_FIGURES`` for each file's loans."""
+        figures = [F.count("*"), F.sum("loan_amnt"), F.avg("int_rate"), F.avg("annual_inc")]
+        figures.append(percentage(F.count_if(is_risky()), F.count("*")))
+        per_file = filter_loans(self.loans()).groupBy("file_id").agg(*figures)
+        joined = self.verdicts.join(per_file.toDF("file_id", *HEADLINE_FIGURES), "file_id", "left")
+        return joined.fillna(0, ["total_loans", "total_amount", "risk_rate"])
+
 
 def validate_uploads(uploads: CsvFiles) -> ValidatedUploads:
     """Parse uploaded files once and give each a verdict.

@@ -1,6 +1,8 @@
-"""The data behind the two dashboards. A part is computed only when it is asked for."""
+"""The data behind the two dashboards, and its delivery as stored tables."""
 
+import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +13,13 @@ from loanrisk.operators.distributions import amount_box_stats
 from loanrisk.operators.portfolio import Choice
 from loanrisk.operators.selections import riskiest_first
 from loanrisk.schema import FEATURES, PROBABILITY
-from loanrisk.sources.loans import as_loans
-from loanrisk.sources.tables import read_table_or_empty
+from loanrisk.session import checkpoint, run_together, small_frame
+from loanrisk.sources.loans import read_loans
+from loanrisk.sources.tables import TableNotFound, read_table_or_empty, replace_table
+
+logger = logging.getLogger(__name__)
+
+_TOP_SEGMENTS = 20
 
 
 @dataclass(frozen=True)
@@ -27,11 +34,13 @@ class PortfolioDashboard:
         return "no loan data" if self.loans.isEmpty() else None
 
     def parts(self) -> dict[str, DataFrame]:
-        """Everything that the dashboard shows, by name."""
+        """Everything that the dashboard shows, by name. The panels are computed once."""
+        panels = checkpoint(self.panels())
+        segments = panels.where(F.col("panel") == "segment").drop("panel", "loan_status")
         return {
             "filter_options": self.filter_options(),
-            "panels": portfolio.in_panel_order(self.panels()),
-            "top_segments": self.top_segments(),
+            "panels": portfolio.in_panel_order(panels),
+            "top_segments": segments.orderBy(*riskiest_first()).limit(_TOP_SEGMENTS),
             "box_stats": self.box_stats(),
             "preview": self.preview(),
         }
@@ -44,11 +53,6 @@ class PortfolioDashboard:
         """The headline figures and the status, grade and segment panels."""
         return portfolio.dashboard_panels(self.filtered)
 
-    def top_segments(self, count: int = 20) -> DataFrame:
-        """The riskiest combinations of grade and home ownership."""
-        segments = self.panels().where(F.col("panel") == "segment").drop("panel", "loan_status")
-        return segments.orderBy(*riskiest_first()).limit(count)
-
     def box_stats(self) -> DataFrame:
         """Box-plot statistics of the loan amount per grade."""
         return amount_box_stats(self.filtered)
@@ -91,10 +95,25 @@ def open_portfolio_dashboard(
     spark: SparkSession, loan_table: str, grades: Choice = None, statuses: Choice = None
 ) -> PortfolioDashboard:
     """The dashboard of a loan table, which counts as empty if it was never built."""
-    loans = as_loans(read_table_or_empty(spark, loan_table, schema.LOANS))
+    try:
+        loans = read_loans(spark, loan_table)
+    except TableNotFound:
+        loans = small_frame(spark, [], schema.LOANS)
     return PortfolioDashboard(loans, portfolio.filter_loans(loans, grades, statuses))
 
 
 def open_score_dashboard(spark: SparkSession, score_table: str) -> ScoreDashboard:
     """The dashboard of a score table, which counts as empty if it was never built."""
     return ScoreDashboard(read_table_or_empty(spark, score_table, schema.RISK_SCORES))
+
+
+def deliver(board: PortfolioDashboard | ScoreDashboard, output: str) -> dict[str, DataFrame]:
+    """Replace a table under ``output`` with each part of a dashboard, and return them by name.
+
+    A dashboard without data logs its notice and still replaces the parts, so none stays stale.
+    """
+    if notice := board.notice():
+        logger.warning("%s: %s", output, notice)
+    parts = board.parts()
+    writes = [partial(replace_table, rows, f"{output}/{name}") for name, rows in parts.items()]
+    return dict(zip(parts, run_together(parts["preview"].sparkSession, writes)))

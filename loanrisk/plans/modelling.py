@@ -1,12 +1,16 @@
 """Training the default model, and scoring loans and applications with it."""
 
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loanrisk.functions.csv_text import is_blank
 from loanrisk.ml.calibration import fit_calibration, with_calibrated_probability
 from loanrisk.ml.features import complete_loans
 from loanrisk.ml.forest import DefaultModel, ForestSettings
+from loanrisk.ml.stress import STANDARD_SCENARIOS, Scenario, stress_by_grade
 from loanrisk.ml.validation import Holdout, fit_with_holdout
 from loanrisk.operators.applications import triage
 from loanrisk.operators.scaling import spread
@@ -15,6 +19,10 @@ from loanrisk.schema import FEATURES
 from loanrisk.session import checkpoint
 from loanrisk.sources.loans import read_loans
 from loanrisk.sources.tables import read_table, replace_table
+from loanrisk.sources.text_files import TextSource, numbered_lines
+
+# What an answer names its request by, in a table and in a file.
+REQUEST_KEY, LINE_KEY = ("request_id",), ("file_name", "line_no")
 
 
 class RequestOutcome(NamedTuple):
@@ -63,6 +71,17 @@ def score_portfolio(
     return replace_table(scores, table)
 
 
+def stress_test(
+    spark: SparkSession,
+    model_location: str,
+    loan_table: str,
+    scenarios: Mapping[str, Scenario] = STANDARD_SCENARIOS,
+) -> DataFrame:
+    """Rescore the stored loans under each scenario and report by grade. Nothing is stored."""
+    model = DefaultModel.load(spark, model_location)
+    return stress_by_grade(model, read_loans(spark, loan_table), scenarios)
+
+
 def sort_requests(spark: SparkSession, request_table: str, output: str) -> RequestOutcome:
     """Validate requests, and replace the tables ``accepted`` and ``rejected`` under ``output``."""
     validated = checkpoint(triage(spread(read_table(spark, request_table))))
@@ -77,19 +96,39 @@ def score_requests(
 ) -> RequestOutcome:
     """Score the valid requests, and replace ``scores`` and ``rejected`` under ``output``."""
     model = DefaultModel.load(spark, model_location)
-    validated = checkpoint(triage(spread(read_table(spark, request_table))))
-    return RequestOutcome(
-        replace_table(scored_requests(model, validated), f"{output}/scores"),
-        replace_table(rejected_requests(validated), f"{output}/rejected"),
-    )
+    return _answer(model, spread(read_table(spark, request_table)), REQUEST_KEY, output)
 
 
-def scored_requests(model: DefaultModel, validated: DataFrame) -> DataFrame:
+def score_request_files(
+    spark: SparkSession, model_location: str, folder: str, output: str
+) -> RequestOutcome:
+    """Like ``score_requests``, for JSON-lines files. Answers name their file and line."""
+    model = DefaultModel.load(spark, model_location)
+    return _answer(model, read_request_files(spark, folder), LINE_KEY, output)
+
+
+def read_request_files(spark: SparkSession, source: TextSource) -> DataFrame:
+    """Each line that is not blank as the ``body`` of a request. A faulty one affects no other."""
+    lines = numbered_lines(spark, source).where(~is_blank(F.col("line")))
+    return lines.withColumnRenamed("line", "body")
+
+
+def scored_requests(model: DefaultModel, validated: DataFrame, key: Sequence[str]) -> DataFrame:
     """The answer to each accepted request: its features, probability, score and segment."""
-    accepted = validated.where("accepted").select("request_id", *FEATURES)
+    accepted = validated.where("accepted").select(*key, *FEATURES)
     return with_application_score(model.predict(accepted))
 
 
 def rejected_requests(validated: DataFrame) -> DataFrame:
     """The requests that failed validation, with their bodies and faulty fields."""
     return validated.where("NOT accepted")
+
+
+def _answer(
+    model: DefaultModel, requests: DataFrame, key: Sequence[str], output: str
+) -> RequestOutcome:
+    validated = checkpoint(triage(requests))
+    return RequestOutcome(
+        replace_table(scored_requests(model, validated, key), f"{output}/scores"),
+        replace_table(rejected_requests(validated), f"{output}/rejected"),
+    )

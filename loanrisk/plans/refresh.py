@@ -5,21 +5,23 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk import schema
 from loanrisk.ml.forest import ForestSettings, NoTrainingData
 from loanrisk.ml.splits import TRAIN
 from loanrisk.plans.checks import run_checks
+from loanrisk.plans.dashboards import deliver, open_portfolio_dashboard
 from loanrisk.plans.ingest import load_exports
 from loanrisk.plans.modelling import score_portfolio, train_model
 from loanrisk.plans.warehouse import FACT, build_warehouse
 from loanrisk.schema import FAILED, SUCCESS
 from loanrisk.session import small_frame
 from loanrisk.sources.csv_files import CsvSource
+from loanrisk.sources.database import Database
 from loanrisk.sources.run_log import RunLog
-from loanrisk.sources.tables import replace_table
+from loanrisk.sources.tables import read_table, replace_table
 from loanrisk.sources.versions import current_version, publish_once
 
 
@@ -33,10 +35,10 @@ class Outcome(NamedTuple):
 
 @dataclass(frozen=True)
 class DailyRefresh:
-    """The refresh of all outputs under ``root`` from the exports in ``source``."""
+    """The refresh of all outputs under ``root`` from CSV exports or from typed loans."""
 
     spark: SparkSession
-    source: CsvSource
+    source: CsvSource | DataFrame
     root: str
     settings: ForestSettings = ForestSettings()
 
@@ -87,6 +89,8 @@ class DailyRefresh:
         return outcome._asdict()
 
     def _ingest(self) -> Outcome:
+        if isinstance(self.source, DataFrame):
+            return Outcome(replace_table(self.source, self.loan_table).count(), "loans copied")
         report = load_exports(self.spark, self.source, self.loan_table)
         return Outcome(report.rows_loaded, str(report))
 
@@ -114,3 +118,23 @@ class DailyRefresh:
         if report.passed:
             return Outcome(0, "all checks passed")
         return Outcome(report.violations, f"failed: {', '.join(report.failed)}", FAILED)
+
+
+def refresh_from_table(
+    spark: SparkSession,
+    loan_table: str,
+    root: str,
+    run_id: str,
+    database: Database | None = None,
+    settings: ForestSettings = ForestSettings(),
+) -> dict[str, Outcome]:
+    """Run the ``DailyRefresh`` on a loan table, stored or in a ``database``, and add the dashboard.
+
+    The table needs no key and may hold duplicates. It is copied first, so all steps see the same
+    rows under the same numbers.
+    """
+    loans = database.read_table(spark, loan_table) if database else read_table(spark, loan_table)
+    refresh = DailyRefresh(spark, loans, root, settings)
+    outcomes = refresh.run(run_id)
+    deliver(open_portfolio_dashboard(spark, refresh.loan_table), f"{root}/dashboard")
+    return outcomes

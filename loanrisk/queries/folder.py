@@ -9,6 +9,9 @@ from loanrisk.operators.scaling import spread
 from loanrisk.plans.modelling import train_model
 from loanrisk.session import scratch_folder
 from loanrisk.sources.csv_files import CsvFiles, from_uploads
+from loanrisk.sources.database import Database
+
+JDBC_URL_SETTING = "spark.loanrisk.jdbcUrl"
 
 SCHEMAS = {
     "loans": schema.LOANS,
@@ -52,3 +55,12 @@ def scratch_database(spark: SparkSession) -> str:
     location = scratch_folder(spark, "database")
     spark.sql(f"CREATE DATABASE {name} LOCATION :location", {"location": location})
     return name
+
+
+def relational_database(spark: SparkSession) -> Database:
+    """The database named by ``spark.loanrisk.jdbcUrl``.
+
+    Without that setting it is a new embedded one, which only a local session's process can see.
+    """
+    url = spark.conf.get(JDBC_URL_SETTING, None)
+    return Database(url) if url else Database.embedded(spark, scratch_folder(spark, "derby"))

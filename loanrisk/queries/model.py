@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from loanrisk.functions.risk import predicted_class
 from loanrisk.ml import clusters, features, logistic, reasons, splits, validation
 from loanrisk.ml.forest import DefaultModel
-from loanrisk.operators.scaling import spread
-from loanrisk.plans import modelling
+from loanrisk.operators.scaling import broadcast_if_small, spread
+from loanrisk.plans import merging, modelling, promotion, rescoring
 from loanrisk.queries.folder import load, path_of, saved_model
 from loanrisk.schema import FEATURES, LABEL, PROBABILITY
 from loanrisk.session import scratch_folder, small_frame
+from loanrisk.sources.run_log import RunLog
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +80,35 @@ def score_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.score_portfolio(spark, saved_model(spark, data_dir), loan_table, table)
 
 
+def rescore_changed_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored scores after all changes, of which only new and altered loans were scored anew."""
+    loan_table, changes = path_of(data_dir, "loans"), load(spark, data_dir, "loan_changes")
+    model, table = saved_model(spark, data_dir), scratch_folder(spark, "loan_risk_scores")
+    return rescoring.rescore_changed_loans(spark, model, loan_table, changes, table)
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest year's loans as scored by the old, the retrained and the now serving model."""
+    loan_table, location = scratch_folder(spark, "loans"), scratch_folder(spark, "model")
+    changes = load(spark, data_dir, "loan_changes")
+    updated = merging.merge_changes(spark, path_of(data_dir, "loans"), changes, loan_table)
+    held_out_ids = broadcast_if_small(promotion.split_off_latest_year(updated)[1].select("id"))
+    older = training_set(spark, data_dir).join(held_out_ids, "id", "left_anti")
+    DefaultModel.fit(older).save(spark, location)
+
+    log = RunLog(spark, scratch_folder(spark, "run_logs"))
+    contest = promotion.retrain_and_promote(spark, loan_table, location, log)
+    served = DefaultModel.load(spark, location).predict(contest.held_out, "served_probability")
+    return served.withColumn("promoted", F.lit(contest.promoted)).select(
+        "id", LABEL, promotion.CURRENT, promotion.CANDIDATE, "promoted", "served_probability"
+    )
+
+
+def portfolio_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grade, how much of the portfolio turns high-risk under higher rates and lower incomes."""
+    return modelling.stress_test(spark, saved_model(spark, data_dir), path_of(data_dir, "loans"))
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each of the seven features drives the model."""
     model = validation.fit_with_holdout(load(spark, data_dir, "loans")).model

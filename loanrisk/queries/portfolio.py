@@ -1,16 +1,20 @@
 """Reports on the loan portfolio."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from loanrisk.operators import distributions, portfolio, selections
+from loanrisk.operators import distributions, outlook, portfolio, selections
 from loanrisk.operators.portfolio import Choice
-from loanrisk.plans.dashboards import open_portfolio_dashboard
+from loanrisk.plans.dashboards import deliver, open_portfolio_dashboard
 from loanrisk.queries.folder import load, path_of
+from loanrisk.session import scratch_folder
 
 
 def portfolio_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures and the status, grade and segment panels, as the dashboard opens."""
-    return open_portfolio_dashboard(spark, path_of(data_dir, "loans")).panels()
+    """The headline figures and the status, grade and segment panels of the stored dashboard."""
+    board = open_portfolio_dashboard(spark, path_of(data_dir, "loans"))
+    return portfolio.in_panel_order(deliver(board, scratch_folder(spark, "dashboard"))["panels"])
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +84,13 @@ def mart_dashboard_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     return portfolio.reconcile_with_mart(load(spark, data_dir, "loans"))
 
 
+def portfolio_runoff(
+    spark: SparkSession, data_dir: str, start: date = date(2024, 1, 1)
+) -> DataFrame:
+    """Balance, interest and principal of the current loans per month and grade, until repaid."""
+    return outlook.runoff(load(spark, data_dir, "loans"), start)
+
+
 def _shown_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.filter_loans(load(spark, data_dir, "loans"))
 

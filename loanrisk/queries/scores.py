@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanrisk.ml.calibration import expected_defaults
-from loanrisk.operators import drift, evaluation, scores
-from loanrisk.plans.dashboards import ScoreDashboard, open_score_dashboard
+from loanrisk.operators import drift, evaluation, scores, tail_risk
+from loanrisk.plans.dashboards import ScoreDashboard, deliver, open_score_dashboard
 from loanrisk.plans.modelling import store_calibration
 from loanrisk.queries.folder import load, path_of
 from loanrisk.session import scratch_folder
@@ -12,7 +12,8 @@ from loanrisk.session import scratch_folder
 
 def score_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean score, mean probability and high-risk loans, overall and per segment."""
-    return open_score_dashboard(spark, path_of(data_dir, "past_scores")).summary()
+    board = open_score_dashboard(spark, path_of(data_dir, "past_scores"))
+    return deliver(board, scratch_folder(spark, "dashboard"))["summary"]
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +82,13 @@ def calibrated_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return expected_defaults(_scores(spark, data_dir), calibrate_probabilities(spark, data_dir))
 
 
+def portfolio_value_at_risk(
+    spark: SparkSession, data_dir: str, correlation: float = 0.1, confidence: float = 0.99
+) -> DataFrame:
+    """What each grade and all scored loans lose in the worst outcomes of correlated defaults."""
+    return tail_risk.value_at_risk(_scores(spark, data_dir), correlation, confidence)
+
+
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "past_scores")
 

@@ -30,7 +30,7 @@ _LOAN_FIELDS = (
     "loan_amnt double, term string, int_rate double, installment double, grade string, "
     "emp_length string, home_ownership string, annual_inc double, issue_d date, loan_status string"
 )
-_FEATURE_FIELDS = (
+FEATURE_FIELDS = (
     "loan_amnt double, int_rate double, installment double, annual_inc double, "
     "grade string, home_ownership string, term string"
 )
@@ -50,11 +50,11 @@ UPLOADS = "upload_id bigint, uploaded_at timestamp_ntz, file_name string, header
 UPLOAD_LINES = "line_id bigint, upload_id bigint, csv_line string"
 APPLICATIONS = "request_id bigint, received_at timestamp_ntz, caller_id bigint, body string"
 PAST_SCORES = (
-    f"score_id bigint, scored_on date, {_FEATURE_FIELDS}, default_probability double, "
+    f"score_id bigint, scored_on date, {FEATURE_FIELDS}, default_probability double, "
     "loan_status string"
 )
 RISK_SCORES = (
-    f"{_FEATURE_FIELDS}, default_probability double, risk_score double, risk_segment string"
+    f"{FEATURE_FIELDS}, default_probability double, risk_score double, risk_segment string"
 )
 RUN_LOGS = "id bigint, job_name string, status string, run_timestamp timestamp_ntz, message string"
 SELECTIONS = "selection_id bigint, grades array<string>, statuses array<string>"

@@ -1,4 +1,4 @@
-"""The stored loan table in one shape, whichever loader wrote it."""
+"""The stored loan table in one shape, whichever loader wrote it and whether it has a key or not."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,29 +9,43 @@ from loanrisk.schema import MEASURES
 from loanrisk.sources.tables import is_location, read_table
 
 
-def as_loans(stored: DataFrame) -> DataFrame:
-    """Key the rows by ``id`` and make the measures doubles.
+def read_loans(spark: SparkSession, table: str) -> DataFrame:
+    """A stored loan table as reports and models expect it: keyed by ``id``, measures as doubles.
 
-    The typed loads store decimals under a serial ``id``; the others store doubles by ``row_id``.
+    The typed loads store decimals under a serial ``id``, and the others doubles by ``row_id``. The
+    rows of a table without a key, duplicates included, are numbered alike on every read.
     """
-    keyed = stored if "id" in stored.columns else stored.withColumnRenamed("row_id", "id")
-    return keyed.withColumns({name: F.col(name).cast("double") for name in MEASURES})
+    stored = read_table(spark, table)
+    return _as_loans(stored if _has_key(stored) else _numbered(stored, table, "id"))
 
 
-def read_loans(spark: SparkSession, table: str) -> DataFrame:
-    """A stored loan table, as reports and models expect it."""
-    return as_loans(read_table(spark, table))
+def read_numbered_loans(spark: SparkSession, table: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """One state of a loan table twice: as it is, and numbered from 1 in the column ``name``."""
+    stored = read_table(spark, table)
+    numbered = _numbered(stored, table, name)
+    if not _has_key(stored):
+        numbered = numbered.withColumn("id", F.col(name))
+    return _as_loans(stored), _as_loans(numbered)
 
 
-def read_numbered_loans(spark: SparkSession, table: str, name: str) -> tuple[DataFrame, DataFrame]:
-    """One state of a loan table twice: as it is, and numbered from 1 in the column ``name``.
+def _has_key(stored: DataFrame) -> bool:
+    return "id" in stored.columns or "row_id" in stored.columns
+
+
+def _as_loans(stored: DataFrame) -> DataFrame:
+    keyed = stored if "id" in stored.columns else stored.withColumnRenamed("row_id", "id")
+    return keyed.withColumns({name: F.col(name).cast("double") for name in MEASURES})
+
+
+def _numbered(stored: DataFrame, table: str, name: str) -> DataFrame:
+    """Number the rows from 1.
 
     In Parquet files a row's number follows from its index in its file and the sizes of the files
     before it, so the rows are neither shuffled nor copied, and a retried task numbers them alike.
+    A catalog table has no such order, so it is sorted if the numbers must serve as its key.
     """
-    stored = read_table(spark, table)
     if not is_location(table):
-        return as_loans(stored), as_loans(with_row_numbers(stored, name))
+        return with_row_numbers(stored, name, () if _has_key(stored) else stored.columns)
     located = stored.withColumns(
         {"_file": F.col("_metadata.file_path"), "_index": F.col("_metadata.row_index")}
     )
@@ -41,7 +55,6 @@ def read_numbered_loans(spark: SparkSession, table: str, name: str) -> tuple[Dat
         .frame()
         .select("_file", (F.col("through") - F.col("count")).alias("_offset"))
     )
-    numbered = located.join(broadcast_if_small(offsets), "_file").select(
+    return located.join(broadcast_if_small(offsets), "_file").select(
         *stored.columns, (F.col("_offset") + F.col("_index") + 1).alias(name)
     )
-    return as_loans(stored), as_loans(numbered)

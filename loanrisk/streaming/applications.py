@@ -1,5 +1,7 @@
 """Jobs on the stream of loan applications."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -7,7 +9,13 @@ from loanrisk import schema
 from loanrisk.ml.forest import DefaultModel
 from loanrisk.operators.applications import hourly_traffic, triage
 from loanrisk.operators.scaling import spread
-from loanrisk.plans.modelling import rejected_requests, scored_requests
+from loanrisk.plans.modelling import (
+    LINE_KEY,
+    REQUEST_KEY,
+    read_request_files,
+    rejected_requests,
+    scored_requests,
+)
 from loanrisk.sources.tables import append_batch, replace_table
 from loanrisk.streaming.runner import Feed
 
@@ -22,16 +30,23 @@ def start_scoring(
     model = DefaultModel.load(spark, model_location)
 
     def score_batch(requests: DataFrame, batch_id: int) -> None:
-        validated = triage(spread(requests)).persist()
-        try:
-            append_batch(scored_requests(model, validated), f"{output}/scores", batch_id)
-            append_batch(rejected_requests(validated), f"{output}/rejected", batch_id)
-        finally:
-            validated.unpersist()
+        _append_answers(model, spread(requests), REQUEST_KEY, output, batch_id)
 
     return feed.start(feed.read(spark, schema.APPLICATIONS), output, score_batch)
 
 
+def start_scoring_files(
+    spark: SparkSession, model_location: str, feed: Feed, output: str
+) -> StreamingQuery:
+    """Like ``start_scoring``, for a folder in which JSON-lines files arrive."""
+    model = DefaultModel.load(spark, model_location)
+
+    def score_files(urls: list[str], batch_id: int) -> None:
+        _append_answers(model, read_request_files(spark, urls), LINE_KEY, output, batch_id)
+
+    return feed.start_on_files(spark, output, score_files)
+
+
 def start_traffic_monitor(spark: SparkSession, feed: Feed, location: str) -> StreamingQuery:
     """Keep the table of hourly requests, rejections and requested amounts current.
 
@@ -39,3 +54,14 @@ def start_traffic_monitor(spark: SparkSession, feed: Feed, location: str) -> Str
     """
     hours = hourly_traffic(feed.read(spark, schema.APPLICATIONS))
     return feed.start(hours, location, lambda table, _: replace_table(table, location), "complete")
+
+
+def _append_answers(
+    model: DefaultModel, requests: DataFrame, key: Sequence[str], output: str, batch_id: int
+) -> None:
+    validated = triage(requests).persist()
+    try:
+        append_batch(scored_requests(model, validated, key), f"{output}/scores", batch_id)
+        append_batch(rejected_requests(validated), f"{output}/rejected", batch_id)
+    finally:
+        validated.unpersist()

@@ -10,16 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 from loanrisk.session import is_local
 from loanrisk.sources import files
 
+_CHECKPOINT = "_checkpoint"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
 class Feed:
-    """Parquet files that arrive at a location, and the pace at which a job takes them.
+    """Files that arrive at a location, and the pace at which a job takes them.
 
     Attributes:
-        path: the folder that files arrive in, or a single file.
+        path: the folder that complete files are moved into, or a single file.
         every: the time between batches, such as ``"30 seconds"``. Without it a job takes what has
             arrived and then stops, which suits a scheduled run.
         files_per_batch: the most files that one batch takes.
@@ -29,7 +30,7 @@ class Feed:
     every: str | None = None
     files_per_batch: int = 1000
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+    def read(self, spark: SparkSession, schema: str, file_format: str = "parquet") -> DataFrame:
         """The stream of arriving rows."""
         path = self.path
         if files.is_file(spark, path):
@@ -38,7 +39,7 @@ class Feed:
             path = f"{folder}{separator}{{{name}}}"
         reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
         # By default a file is skipped if its timestamp is a week older than the newest one's.
-        return reader.option("maxFileAge", "36500d").parquet(path)
+        return reader.option("maxFileAge", "36500d").load(path, file_format)
 
     def start(
         self,
@@ -54,7 +55,22 @@ class Feed:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
         with _defaults(stream.sparkSession, _state_settings(stream.sparkSession)):
-            return writer.start(checkpointLocation=f"{output}/_checkpoint")
+            return writer.start(checkpointLocation=f"{output}/{_CHECKPOINT}")
+
+    def start_on_files(
+        self, spark: SparkSession, output: str, on_files: Callable[[list[str], int], object]
+    ) -> StreamingQuery:
+        """Like ``start``, but hand over the URLs of each batch's files, for the job to read."""
+
+        def on_batch(_lines: DataFrame, batch_id: int) -> None:
+            # The source's own record of the batch, unlike its rows, also shows empty files.
+            log = f"{output}/{_CHECKPOINT}/sources/0/{batch_id}"
+            log = log if files.exists(spark, log) else f"{log}.compact"
+            taken = spark.read.json(log, "path string, batchId bigint")
+            taken = taken.where(taken.batchId == batch_id).collect()
+            on_files([file.path for file in taken], batch_id)
+
+        return self.start(self.read(spark, "value string", "text"), output, on_batch)
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanrisk import schema
+from loanrisk.operators.scaling import hint_by_size
 from loanrisk.operators.uploads import validate_uploads
-from loanrisk.sources.csv_files import from_uploads
+from loanrisk.sources.csv_files import CsvFolder, from_uploads
 from loanrisk.sources.tables import append_batch, read_table
 from loanrisk.streaming.runner import Feed
 
@@ -28,3 +29,24 @@ def start_loading(spark: SparkSession, feed: Feed, line_table: str, output: str)
         append_batch(validated.verdicts, f"{output}/verdicts", batch_id)
 
     return feed.start(feed.read(spark, schema.UPLOADS), output, load_batch)
+
+
+def start_loading_files(
+    spark: SparkSession, feed: Feed, loan_location: str, file_location: str
+) -> StreamingQuery:
+    """Validate each CSV file that arrives in a folder, by its own header, and load it once.
+
+    The loans of accepted files are appended to the table at ``loan_location``, which has their
+    ``file_name`` and no key. Every file, even an empty or refused one, gets a row with its verdict
+    and headline figures in the table at ``file_location``.
+    """
+
+    def load_files(urls: list[str], batch_id: int) -> None:
+        validated = validate_uploads(CsvFolder(urls).read(spark))
+        names = hint_by_size(validated.verdicts.select("file_id", "file_name"))
+        # Files and rows are numbered anew in every batch, so those numbers are no keys here.
+        loans = validated.loans().join(names, "file_id").drop("row_id", "file_id")
+        append_batch(loans, loan_location, batch_id)
+        append_batch(validated.with_headline_figures().drop("file_id"), file_location, batch_id)
+
+    return feed.start_on_files(spark, loan_location, load_files)

@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from loanrisk.operators.applications import valid_requests
 from loanrisk.operators.scaling import BROADCAST_LIMIT_SETTING, broadcast_if_small, spread
 from loanrisk.operators.uploads import validate_uploads
+from loanrisk.plans.dashboards import open_portfolio_dashboard
 from loanrisk.queries.catalog import all_queries
 from loanrisk.queries.folder import load, path_of
 from loanrisk.sources.csv_files import from_uploads
 from loanrisk.sources.loans import read_numbered_loans
 from tests.support import setting, values_of
 
-QUERIES = all_queries()
+QUERIES = all_queries() | {
+    "panels": lambda spark, data: open_portfolio_dashboard(spark, path_of(data, "loans")).panels()
+}
 SHUFFLE = "Exchange hashpartitioning"
 
 
@@ -33,7 +36,7 @@ def plan_of(spark, capsys):
         "filtered_kpis",
         "status_counts",
         "top_risk_segments",
-        "portfolio_dashboard",
+        "panels",
         "portfolio_cube",
     ],
 )

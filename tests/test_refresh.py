@@ -2,10 +2,16 @@
 
 import pytest
 
+from loanrisk import schema
 from loanrisk.ml.forest import ForestSettings
 from loanrisk.plans import refresh
-from loanrisk.plans.refresh import DailyRefresh
-from tests.support import HEADER, Stopped, csv_line, rows_of, stop, write_csv
+from loanrisk.plans.refresh import DailyRefresh, refresh_from_table
+from loanrisk.plans.warehouse import FACT, open_warehouse
+from loanrisk.queries.folder import scratch_database
+from loanrisk.sources.database import Database
+from loanrisk.sources.loans import read_loans
+from loanrisk.sources.tables import read_table, replace_table
+from tests.support import HEADER, Stopped, csv_line, frame, loan, rows_of, stop, write_csv
 
 SMALL_FOREST = ForestSettings(trees=3, max_depth=2)
 LINES = [
@@ -43,3 +49,31 @@ def test_a_refresh_without_complete_loans_fails_only_its_check(spark, tmp_path):
     source = write_csv(tmp_path / "in", a=[HEADER, csv_line(grade="NA")])
     outcomes = DailyRefresh(spark, source, f"{tmp_path}/out").run("monday")
     assert summary(outcomes) == [*[("SUCCESS", count) for count in (1, 1, 0, 0)], ("FAILED", 0)]
+
+
+@pytest.fixture
+def keyless(spark):
+    statuses = ["Current"] * 7 + ["Default"] * 3
+    loans = [loan(0, int_rate=n + 1.0, loan_status=status) for n, status in enumerate(statuses)]
+    return frame(spark, [*loans, {}] * 2, schema.LOANS).select(*schema.REQUIRED_COLUMNS)
+
+
+def test_a_database_table_without_a_key_is_refreshed_with_its_duplicates(spark, keyless, tmp_path):
+    database, root = Database.embedded(spark, f"{tmp_path}/db"), f"{tmp_path}/out"
+    database.replace_table(keyless, "fact_loans")
+    outcomes = refresh_from_table(spark, "fact_loans", root, "monday", database, SMALL_FOREST)
+    assert summary(outcomes) == [("SUCCESS", count) for count in (22, 22, 16, 20, 0)]
+
+    fact = open_warehouse(spark, f"{root}/warehouse").table(FACT)
+    scores = read_table(spark, f"{root}/loan_risk_scores")
+    assert sorted(rows_of(fact, "loan_id")) == [(number,) for number in range(1, 23)]
+    assert fact.join(scores, ["id", "int_rate"]).count() == 20
+    assert read_table(spark, f"{root}/dashboard/preview").count() == 20
+
+
+def test_a_catalog_table_without_a_key_is_numbered_alike_however_it_is_stored(spark, keyless):
+    table, numbered = f"{scratch_database(spark)}.fact_loans", []
+    for layout in (keyless, keyless.repartition(3, "int_rate")):
+        replace_table(layout, table)
+        numbered.append(rows_of(read_loans(spark, table).orderBy("id"), "id", "int_rate"))
+    assert numbered[0] == numbered[1] and [id for id, _ in numbered[0]] == list(range(1, 23))

@@ -7,9 +7,10 @@ from loanrisk.operators import marts
 from loanrisk.operators.distributions import amount_box_stats
 from loanrisk.operators.evaluation import classification_report, roc_auc
 from loanrisk.plans.checks import run_checks
-from loanrisk.plans.dashboards import open_portfolio_dashboard, open_score_dashboard
+from loanrisk.plans.dashboards import deliver, open_portfolio_dashboard, open_score_dashboard
 from loanrisk.queries import portfolio, scores, warehouse
 from loanrisk.queries.folder import path_of
+from loanrisk.sources.tables import read_table
 from tests.support import assert_same_rows, frame, loan, rows_of, values_of, write_parquet
 
 COLUMNS = ("loan_amnt", "int_rate", "grade", "home_ownership", "annual_inc", "loan_status")
@@ -111,3 +112,19 @@ def test_ordered_results_come_in_their_order(spark, odd_dir):
     for preview in (portfolio.preview_loans, scores.preview_scores):
         keys = [row[0] for row in preview(spark, odd_dir).collect()]
         assert len(keys) == 100 and keys == sorted(keys)
+
+
+def test_every_part_of_both_dashboards_is_delivered(spark, small_dir, tmp_path, caplog):
+    def stored_rows(board) -> dict:
+        names = deliver(board, str(tmp_path))
+        return {name: read_table(spark, f"{tmp_path}/{name}").count() for name in names}
+
+    counts = stored_rows(open_portfolio_dashboard(spark, path_of(small_dir, "loans")))
+    assert set(counts) == {"filter_options", "panels", "top_segments", "box_stats", "preview"}
+    assert (counts["top_segments"], counts["preview"]) == (20, 100) and min(counts.values()) > 0
+    board = open_score_dashboard(spark, path_of(small_dir, "past_scores"))
+    assert stored_rows(board) == {"summary": 4, "histogram": 50, "preview": 100}
+    sizes = rows_of(board.summary(), "loan_count")
+    assert sizes == sorted(sizes, reverse=True)
+    assert stored_rows(open_score_dashboard(spark, f"{tmp_path}/absent"))["preview"] == 0
+    assert "no scores" in caplog.text

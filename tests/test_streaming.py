@@ -1,5 +1,6 @@
 """Streams reach the batch result through several batches, a crash and a restart."""
 
+import json
 import random
 from dataclasses import dataclass
 from pathlib import Path
@@ -10,16 +11,30 @@ from pyspark.errors import StreamingQueryException
 
 from loanrisk.ml.forest import ForestSettings
 from loanrisk.plans.merging import LiveLoans
-from loanrisk.plans.modelling import score_requests, train_model
+from loanrisk.plans.modelling import score_request_files, score_requests, train_model
 from loanrisk.queries.definitions import sql_definitions
 from loanrisk.queries.folder import load, path_of
 from loanrisk.sources.csv_files import with_upload_keys
 from loanrisk.sources.tables import read_table
-from loanrisk.streaming.applications import start_scoring, start_traffic_monitor
+from loanrisk.streaming.applications import (
+    start_scoring,
+    start_scoring_files,
+    start_traffic_monitor,
+)
 from loanrisk.streaming.loans import start_change_checks, start_grade_mart, start_merging
 from loanrisk.streaming.runner import Feed
-from loanrisk.streaming.uploads import start_loading
-from tests.support import Stopped, assert_matches_sql, assert_same_rows
+from loanrisk.streaming.uploads import start_loading, start_loading_files
+from tests.support import (
+    HEADER,
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    csv_line,
+    loan,
+    rows_of,
+    setting,
+    write_parquet,
+)
 
 
 @dataclass(frozen=True)
@@ -49,6 +64,24 @@ def run_interrupted(table: str, workspace: Path, start) -> None:
     start(Feed(str(folder), files_per_batch=1)).awaitTermination()
 
 
+def run_interrupted_on_texts(texts: dict[str, str], folder: Path, start) -> None:
+    """Deliver two text files one by one and the others together, after a crash."""
+    folder.mkdir()
+    for number, (name, text) in enumerate(texts.items(), 1):
+        (folder / name).write_bytes(text.encode())
+        if number == 2:
+            with pytest.raises(StreamingQueryException, match="Stopped"):
+                start(CrashingFeed(str(folder), files_per_batch=1)).awaitTermination()
+    start(Feed(str(folder))).awaitTermination()
+
+
+@pytest.fixture(scope="module")
+def model(spark, odd_dir, tmp_path_factory):
+    location = str(tmp_path_factory.mktemp("model"))
+    train_model(spark, path_of(odd_dir, "loans"), location, ForestSettings(trees=5, max_depth=3))
+    return location
+
+
 @pytest.mark.parametrize(
     "table, job, definition",
     [
@@ -80,10 +113,52 @@ def test_loading_uploads(spark, odd_dir, tmp_path):
         assert_matches_sql(with_upload_keys(stored), odd_dir, sql_definitions()[definition])
 
 
-def test_scoring_applications(spark, odd_dir, tmp_path):
-    output, model = f"{tmp_path}/out", f"{tmp_path}/model"
-    requests = path_of(odd_dir, "applications")
-    train_model(spark, path_of(odd_dir, "loans"), model, ForestSettings(trees=5, max_depth=3))
+def test_loading_a_watched_folder_of_csv_files(spark, tmp_path):
+    lines = [csv_line(loan_status="Default") + ',"never closed', csv_line(), csv_line(grade="NA")]
+    texts = {
+        "march [1] 5%.csv": "\r\n".join([HEADER, *lines]),
+        "one.csv": f"{HEADER}\n{csv_line(int_rate=7)}\n{csv_line(loan_amnt='')}",
+        "empty.csv": "",
+        "bad.csv": f"{HEADER}\n{csv_line(int_rate='tbd')}\n",
+    }
+    tables = f"{tmp_path}/loans", f"{tmp_path}/files"
+    with setting(spark, "spark.sql.streaming.fileSource.log.compactInterval", 2):
+        run_interrupted_on_texts(
+            texts, tmp_path / "in", lambda feed: start_loading_files(spark, feed, *tables)
+        )
+    loans, verdicts = (read_table(spark, table) for table in tables)
+    assert_same_rows(loans.groupBy("file_name").count(), [("march [1] 5%.csv", 3), ("one.csv", 1)])
+    assert_same_rows(
+        verdicts.drop("missing_columns"),
+        [
+            ("march [1] 5%.csv", "accepted", 3, 3, 2, 20000.0, 13.5, 50000.0, 50.0),
+            ("one.csv", "accepted", 2, 1, 1, 10000.0, 7.0, 50000.0, 0.0),
+            ("empty.csv", "missing_columns", 0, 0, 0, 0.0, None, None, 0.0),
+            ("bad.csv", "bad_rate", 1, 0, 0, 0.0, None, None, 0.0),
+        ],
+    )
+
+
+def test_request_files_score_like_a_table_in_batch_and_stream(spark, model, tmp_path):
+    bodies = [json.dumps(loan(n, int_rate=n, issue_d=None)) for n in range(1, 30)]
+    bodies[3:7] = [bodies[3][:-20], "", "  ", "[]"]
+    texts = {"a.jsonl": "\n".join(bodies), "b.jsonl": "\r\n".join([*bodies, ""]), "c.jsonl": ""}
+    folder, output = tmp_path / "in", f"{tmp_path}/stream"
+    run_interrupted_on_texts(
+        texts, folder, lambda feed: start_scoring_files(spark, model, feed, output)
+    )
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 2000):
+        from_files = score_request_files(spark, model, str(folder), f"{tmp_path}/files")
+    requests = [(number, body) for number, body in enumerate(bodies, 1) if body.strip()]
+    table = write_parquet(tmp_path / "requests.parquet", requests, "request_id long, body string")
+    from_table = score_requests(spark, model, table, f"{tmp_path}/table")
+    for name, answers, expected in zip(("scores", "rejected"), from_files, from_table):
+        assert_same_rows(read_table(spark, f"{output}/{name}"), answers)
+        assert_same_rows(answers.drop("file_name"), rows_of(expected) * 2)
+
+
+def test_scoring_applications(spark, model, odd_dir, tmp_path):
+    output, requests = f"{tmp_path}/out", path_of(odd_dir, "applications")
     run_interrupted(requests, tmp_path, lambda feed: start_scoring(spark, model, feed, output))
     batch = score_requests(spark, model, requests, f"{tmp_path}/batch")
     assert_same_rows(read_table(spark, f"{output}/scores"), batch.accepted)
