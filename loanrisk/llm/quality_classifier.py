@@ -21,7 +21,7 @@ from loanrisk.session import store
 
 VIEWS = ("text", "metadata")
 
-_PENALTY = 1.0
+_PENALTY = 0.1
 _HELD_OUT_EVERY = 4
 _PSEUDO_LABEL_WEIGHT = 0.5
 
@@ -45,8 +45,13 @@ class CoTraining:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Calibrated models by view, the log-odds of quality before seeing a document, and the number
-    of pseudo-labels that each view received in each exchange."""
+    """A co-trained classifier.
+
+    Attributes:
+        models: the calibrated model of each view; none if there was nothing to learn from.
+        prior: the log-odds of quality before a document is seen.
+        received: how many pseudo-labels each view was given in each exchange.
+    """
 
     settings: CoTraining
     models: dict[str, LinearModel]

@@ -1,16 +1,16 @@
 """The two views of a document that the quality classifiers learn from, as float32 vectors."""
 
-import zlib
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from loanrisk.llm.arrays import from_binary, owners, to_binary
 from loanrisk.llm.words import Words
 
 _WORD_BUCKETS = 64
-_CATEGORY_BUCKETS = 64
+# A categorical value marks several buckets, so that two values hardly ever look the same.
+_CATEGORY_BUCKETS, _MARKS_PER_VALUE = 128, 3
 _SIZE_OCTAVES = 20
 
 # The classes of ASCII characters whose shares describe a text. All other bytes are class 0.
@@ -53,8 +53,11 @@ def metadata_view(size: pa.Array, *categories: pa.Array) -> pa.Array:
     features = np.zeros((len(size), _CATEGORY_BUCKETS + _SIZE_OCTAVES + 1))
     for number, values in enumerate(categories):
         values = values.fill_null("").dictionary_encode()
-        hashes = [zlib.crc32(value.encode(), number) for value in values.dictionary.to_pylist()]
-        features[rows, np.array(hashes)[values.indices.to_numpy()] % _CATEGORY_BUCKETS] += 1
+        distinct = values.dictionary.cast(pa.binary()).to_pylist()
+        hashes = np.array([xxhash.xxh32_intdigest(value, number) for value in distinct])
+        for _ in range(_MARKS_PER_VALUE):
+            hashes, bucket = np.divmod(hashes, _CATEGORY_BUCKETS)
+            features[rows, bucket[values.indices.to_numpy()]] += _MARKS_PER_VALUE**-0.5
     octave = np.log2(pc.max_element_wise(size.fill_null(0), 1).to_numpy()).astype(np.int64)
     features[rows, _CATEGORY_BUCKETS + np.minimum(octave, _SIZE_OCTAVES)] = 1
     return _to_vectors(features)
