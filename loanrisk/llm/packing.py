@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.llm.arrays import mix, owners, run_starts, to_binary
@@ -93,13 +93,13 @@ def _cut(placed: DataFrame, sequence_length: int, id_bytes: int) -> DataFrame:
     end = F.col("end")
     begin = end - F.col("doc_tokens")
 
-    def sequence_at(position):
+    def sequence_at(position: Column) -> Column:
         return F.call_function("div", position, F.lit(sequence_length))
 
-    def piece(sequence):
+    def piece(all_ids: Column, sequence: Column) -> Column:
         first = F.greatest(begin, sequence * sequence_length)
         length = F.least(end, (sequence + 1) * sequence_length) - first
-        ids = F.substring("ids", (first - begin) * id_bytes + 1, length * id_bytes)
+        ids = F.substring(all_ids, (first - begin) * id_bytes + 1, length * id_bytes)
         return F.struct(
             (first - begin).alias("start"),
             length.alias("length"),
@@ -108,7 +108,9 @@ def _cut(placed: DataFrame, sequence_length: int, id_bytes: int) -> DataFrame:
             (first - sequence * sequence_length).alias("offset"),
         )
 
-    pieces = F.transform(F.sequence(sequence_at(begin), sequence_at(end - 1)), piece)
+    reached = F.sequence(sequence_at(begin), sequence_at(end - 1))
+    # As a lambda's argument the ids are fetched once, instead of being copied for every piece.
+    pieces = F.transform(F.array("ids"), lambda ids: F.transform(reached, partial(piece, ids)))[0]
     return placed.select("doc_id", "doc_tokens", F.inline(pieces))
 
 
