@@ -3,6 +3,7 @@
 import re
 import unicodedata
 from collections.abc import Callable
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -72,6 +73,16 @@ class Transducer(NamedTuple):
         return MappedText("".join(texts), np.concatenate(starts), np.concatenate(ends))
 
 
+def in_plain_characters(text: str) -> MappedText:
+    """The first transducer, which replaces each character by its ``plain_form``."""
+    starts = np.arange(len(text))
+    if not text.isascii():
+        forms = list(map(plain_form, text))
+        text, starts = "".join(forms), np.repeat(starts, list(map(len, forms)))
+    return MappedText(text, starts, starts + 1)
+
+
+@lru_cache(maxsize=1 << 16)
 def plain_form(character: str) -> str:
     """The ASCII that a character passes for: nothing if it is invisible, or else itself."""
     if character in _LOOKALIKES:
@@ -93,7 +104,6 @@ def _pattern(expression: str) -> re.Pattern:
 
 
 _TRANSDUCERS = (
-    Transducer(re.compile(r"[^\x00-\x7f]"), plain_form),
     Transducer(_pattern(rf"{_BRACKETED_AT}|{_PLAIN_AT}|{_SPACED_AT}"), lambda _: "@"),
     Transducer(_pattern(rf"(?<=\w)(?:{_DISGUISED_DOT})(?=\w)"), lambda _: "."),
     # Only a run of three or more is taken for a number: "one" and "un" are ordinary words.
@@ -107,7 +117,7 @@ _TRANSDUCERS = (
 
 def normalise(text: str) -> MappedText:
     """Undo look-alike and invisible characters, "at" and "dot" disguises, and spelled digits."""
-    mapped = MappedText(text, np.arange(len(text)), np.arange(1, len(text) + 1))
+    mapped = in_plain_characters(text)
     for transducer in _TRANSDUCERS:
         mapped = transducer.apply(mapped)
     return mapped
