@@ -34,7 +34,7 @@ _FURNITURE_ROLES = set(
     "navigation banner contentinfo complementary search dialog alert alertdialog menu".split()
 )
 _FURNITURE_NAME = re.compile(
-    r"(?:^|\s)(?!(?:has|with|no|tag|category)[-_])(?:[a-z0-9]+[-_]+){0,3}"
+    r"(?:^|\s)(?:(?!(?:has|with|no|and|tag|category)[-_])[a-z0-9]+[-_]+){0,3}"
     r"(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|popup|"
     r"newsletter|subscribe|nav|navbar|navigation|menu|breadcrumbs?|pagination|sidebar|related|"
     r"share|social|comments?|replies|masthead|footer)(?![a-z])"

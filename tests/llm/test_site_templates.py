@@ -28,6 +28,7 @@ SINGLE_PAGES = {
     "<p>teaser</p><article><header><h1>T</h1></header>a<aside>x</aside>b</article>": "T\na\nb",
     "<main><p class='ad'>x<p>a<span hidden>x</span><div id=user-comments><article>x</main>": "a",
     "<body class=sidebar><div class='has-sidebar'><p class='lead shadow'>a</p><form>x</form>": "a",
+    "<div class=page-with-sidebar><p>a</p><div class=left_sidebar>x</div></div>": "a",
     "<form><nav>x</nav><div role=main>a</div><div class=cookie-notice>x</div></form>": "a",
     "<div>" * 5_000 + "deep" + "</span>" * 5_000: "deep",
     f"<p>{prose(1, 50)}</p>" * 2_000: "\n".join([prose(1, 50)] * 2_000),
