@@ -41,6 +41,7 @@ def scan_records(spark: SparkSession, source: TextSource) -> tuple[DataFrame, Da
     """
     ship_library(spark)
     listing, lines = read_lines(spark, source)
+    lines = lines.withColumn("line", F.explode(_with_line_ends(F.col("line"))))
     line = without_line_end(F.col("line"))
     traits = {
         "blank": is_blank(line),
@@ -66,7 +67,7 @@ def scan_records(spark: SparkSession, source: TextSource) -> tuple[DataFrame, Da
     regrouped = checkpoint(
         placed.where("is_cut OR is_header")
         .groupBy("row_id", "file_id", "is_header")
-        .agg(without_line_end(F.array_join(parts["text"], "\n")).alias("line"))
+        .agg(without_line_end(F.array_join(parts["text"], "")).alias("line"))
     )
     headers = regrouped.where("is_header").select("file_id", F.col("line").alias("header"))
     records = placed.where("NOT is_cut").select(*regrouped.columns).union(regrouped)
@@ -76,6 +77,13 @@ def scan_records(spark: SparkSession, source: TextSource) -> tuple[DataFrame, Da
     )
 
 
+def _with_line_ends(line: Column) -> Column:
+    """A line with its line feed again, cut up further where a lone carriage return ends one."""
+    ended = F.concat(line, F.lit("\n"))
+    has_lone_return = without_line_end(line).contains("\r")
+    return F.when(has_lone_return, F.split(ended, r"(?<=\r)(?!\n)")).otherwise(F.array(ended))
+
+
 def _settle(last_pieces: DataFrame, listing: DataFrame) -> DataFrame:
     """Each block's true ``case``, and what to add to the numbers of its records."""
     file = Window.partitionBy("file_key")
@@ -146,7 +154,7 @@ def _pieces_of_block(lines: pa.RecordBatch) -> pa.RecordBatch:
             "file_key": lines["file_key"].take(starts),
             "block": lines["block"].take(starts),
             "piece": starts.astype(np.int32),
-            "text": pc.binary_join(pa.ListArray.from_arrays(edges, lines["line"]), "\n"),
+            "text": pc.binary_join(pa.ListArray.from_arrays(edges, lines["line"]), ""),
             "records": pa.ListArray.from_arrays(np.arange(len(edges)) * len(_CASES), records),
             "inside_before": masks[:-1],
             "inside_after": masks[1:],

@@ -65,8 +65,8 @@ def numbered_lines(spark: SparkSession, source: TextSource) -> DataFrame:
 
 
 def without_line_end(line: Column) -> Column:
-    """A line without the carriage return that a CRLF line end leaves behind."""
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    """A line without the LF, CRLF or CR that ends it."""
+    return F.rtrim(line, F.lit("\r\n"))
 
 
 def _file_key(url: Column) -> Column:

@@ -38,6 +38,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
 AWKWARD_FILES = {
     "unclosed": ('a,b\n1,"w\n2,x\n3,"y"\n"4', [["1", '"w'], ["2", "x"], ["3", "y"], ['"4', None]]),
     "line_ends": ('a,b\r\n1,x\n2,"y\r\nz"\r\n3,w\n', [["1", "x"], ["2", "y\r\nz"], ["3", "w"]]),
+    "returns": ('a,b,c\r1,"x\ry"\r2,z\r', [["1", "x\ry"], ["2", "z"]]),
     "tab": ("a,b\n1,x\n\t\n  \n2,y\n", [["1", "x"], ["\t", None], ["2", "y"]]),
     "empty": ("", []),
     "header [1] 100%": ('\n"long\nname",b,a\n1,x,y\n', [["y", "x"]]),
@@ -46,9 +47,8 @@ AWKWARD_FILES = {
 
 def sequential_records(text: str) -> list[str]:
     """The records that one reader finds, going through a whole file from its start."""
-    cell = r'(?:"(?:[^"]|"")*+"(?=,|\r?\n)|[^,\n]*+)'
-    records = re.findall(rf"((?>{cell})(?:,(?>{cell}))*)\r?\n", f"{text}\n")
-    records = [record.removesuffix("\r") for record in records]
+    cell = r'(?>"(?:[^"]|"")*+"(?=[,\r\n])|[^,\r\n]*)'
+    records = re.findall(rf"({cell}(?:,{cell})*)[\r\n]", f"{text}\n")
     return [record for record in records if record.strip(" ")]
 
 
@@ -69,7 +69,8 @@ def test_awkward_files_read_alike_alone_and_beside_a_larger_one(spark, tmp_path,
 @pytest.mark.parametrize("block_bytes", [23, 1 << 20])
 def test_records_do_not_depend_on_how_files_are_split(spark, tmp_path, block_bytes):
     draw = random.Random(5)
-    parts = ['"', '"', ",", "\n", "\n", "\r\n", " ", "é", ',"', '",', '\n"', '"\n', "x\n\n" * 9]
+    parts = ['"', '"', ",", "\n", "\n", "\r\n", "\r", " ", "é", ',"', '",', '\n"', '"\n']
+    parts.append("x\n\n" * 9)
     texts = ["".join(draw.choices(parts, k=35)) for _ in range(24)]
     for number, text in enumerate(texts):
         (tmp_path / f"{number:02d}.csv").write_bytes(text.encode())
