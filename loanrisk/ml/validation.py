@@ -28,6 +28,8 @@ class Holdout(NamedTuple):
         One scan counts the held-out loans by profile, and all else works on those counts.
         """
         profiles = count_profiles(self.examples.where(F.col("split") == TEST), self.model.binning)
+        # Few bytes but much work: adaptive execution would leave it all to one task.
+        profiles = profiles.repartition(profiles.sparkSession.sparkContext.defaultParallelism)
         scored = checkpoint(self.model.predict_binned(profiles).select(LABEL, PROBABILITY, LOANS))
         area = roc_auc(scored, loans=F.col(LOANS)).select("roc_auc").scalar()
         return classification_report(scored, F.col(LOANS)).withColumn("roc_auc", area)

@@ -35,13 +35,14 @@ class PortfolioDashboard:
 
     def parts(self) -> dict[str, DataFrame]:
         """Everything that the dashboard shows, by name. The panels are computed once."""
-        panels = checkpoint(self.panels())
+        scans = [self.filter_options, lambda: checkpoint(self.panels()), self.box_stats]
+        filter_options, panels, box_stats = run_together(self.loans.sparkSession, scans)
         segments = panels.where(F.col("panel") == "segment").drop("panel", "loan_status")
         return {
-            "filter_options": self.filter_options(),
+            "filter_options": filter_options,
             "panels": portfolio.in_panel_order(panels),
             "top_segments": segments.orderBy(*riskiest_first()).limit(_TOP_SEGMENTS),
-            "box_stats": self.box_stats(),
+            "box_stats": box_stats,
             "preview": self.preview(),
         }
 
