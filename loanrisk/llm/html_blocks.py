@@ -3,6 +3,7 @@
 import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import xxhash
 
@@ -54,12 +55,18 @@ def read_page(html: str) -> dict:
 
     A block is ``furniture`` if the markup declares it a menu, advert or the like, or if it consists
     of links and lies outside an article. A subtree's hash covers its tags and text but not its
-    attributes, and it is ``prose`` if it is running text or lies in an article.
+    attributes, and it is ``prose`` if it is running text, lies in an article, or holds most of the
+    text that is not furniture.
     """
     reader = _PageReader()
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
-    return {"blocks": reader.blocks, "subtrees": reader.subtrees}
+    before = [0, *accumulate(len(text) * (not furniture) for text, _, furniture in reader.blocks)]
+    subtrees = [
+        (digest, first, end, prose or 2 * (before[end] - before[first]) > before[-1])
+        for digest, first, end, prose in reader.subtrees
+    ]
+    return {"blocks": reader.blocks, "subtrees": subtrees}
 
 
 @dataclass(slots=True)

@@ -17,20 +17,20 @@ from pyspark.sql.types import DataType
 from loanrisk.llm.frames import attach, text_function
 from loanrisk.llm.hosts import host_of
 from loanrisk.llm.html_blocks import PAGE_TYPE, read_page
+from loanrisk.operators.scaling import with_column_once
 from loanrisk.session import store
 
 
 @dataclass(frozen=True)
 class Recurrence:
-    """On how many pages of a host, and on what share of them, a subtree counts as template.
+    """When a subtree is template: on a number of a host's pages and a share of them, by any pair.
 
-    Running text needs more, because articles also quote each other and share standard sentences.
+    The second pair for layout catches banners and footers that rotate among many variants. Prose
+    needs far more, because articles also quote each other and share standard sentences.
     """
 
-    pages: int = 3
-    share: float = 0.2
-    prose_pages: int = 5
-    prose_share: float = 0.7
+    layout: tuple[tuple[int, float], ...] = ((3, 0.2), (10, 0.01))
+    prose: tuple[tuple[int, float], ...] = ((5, 0.7),)
 
 
 def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
@@ -55,8 +55,10 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     covered = F.transform(template, lambda tree: F.sequence(tree["first"], tree["end"] - 1))
     every_block = F.transform("blocks", lambda _, number: number)
     remaining = F.transform("remaining", lambda number: F.get("blocks", number))
+    rows = attach(parsed, _templates(parsed, recurrence), "host", "rows", spread_by="page_id")
+    on_this_page = F.array_intersect("template", F.transform("subtrees", _key))
     return (
-        attach(parsed, _templates(parsed, recurrence), "host", "rows", spread_by="page_id")
+        with_column_once(rows, "template", on_this_page)
         .withColumn("remaining", F.array_except(every_block, F.flatten(covered)))
         .select(
             "page_id",
@@ -68,13 +70,13 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
 
 
 def _templates(parsed: DataFrame, recurrence: Recurrence) -> DataFrame:
-    """Per ``host``, its number of ``rows`` and the subtrees of its ``template``.
+    """Per ``host``, its number of ``rows`` and the keys of the subtrees in its ``template``.
 
     Each of those is on a fixed share of the pages, so their number is bounded by a multiple of the
     subtrees of one page, however many pages the host has.
     """
     distinct = parsed.groupBy("host", "content").agg(
-        F.count("*").alias("rows"), F.min(F.transform("subtrees", _key)).alias("subtrees")
+        F.count("*").alias("rows"), F.min("subtrees.hash").alias("subtrees")
     )
     hosts = distinct.groupBy("host").agg(F.count("*").alias("pages"), F.sum("rows").alias("rows"))
     hosts = store(hosts, "host-pages")
@@ -83,17 +85,20 @@ def _templates(parsed: DataFrame, recurrence: Recurrence) -> DataFrame:
         .select("host", F.explode(F.array_distinct("subtrees")).alias("subtree"))
         .groupBy("host", "subtree")
         .count()
-        .where(F.col("count") >= min(recurrence.pages, recurrence.prose_pages))
+        .where(F.col("count") >= min(pages for pages, _ in recurrence.layout + recurrence.prose))
     )
-    needed = F.when(
-        F.col("subtree") < 0,
-        F.greatest(F.lit(recurrence.prose_pages), recurrence.prose_share * F.col("pages")),
-    ).otherwise(F.greatest(F.lit(recurrence.pages), recurrence.share * F.col("pages")))
+
+    def reaches(pairs: tuple[tuple[int, float], ...]) -> Column:
+        needed = [F.greatest(F.lit(pages), share * F.col("pages")) for pages, share in pairs]
+        return F.col("count") >= F.array_min(F.array(*needed))
+
+    subtree = F.col("subtree")
+    as_layout = F.when(reaches(recurrence.layout), subtree)
+    as_prose = F.when(reaches(recurrence.prose), F.bitwise_not(subtree))
     templates = (
         attach(recurring, hosts, "host", "pages", spread_by="subtree")
-        .where(F.col("count") >= needed)
         .groupBy("host")
-        .agg(F.collect_list("subtree").alias("template"))
+        .agg(F.concat(F.collect_list(as_layout), F.collect_list(as_prose)).alias("template"))
     )
     return store(hosts.drop("pages").join(templates, "host", "left"), "templates")
 

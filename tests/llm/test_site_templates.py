@@ -64,6 +64,21 @@ def test_recurring_subtrees_go_on_their_own_host_only(spark, broadcast_limit):
         assert texts_of(spark, pages) == [*expected, "Offer 0\nText\nAll rights reserved"]
 
 
+def test_rotating_banners_go_but_an_article_shown_under_all_of_them_stays(spark):
+    articles = [prose(n if n % 3 else 0, 30) for n in range(600)]
+    pages = [
+        (f"https://a.example/{n}", unmarked_page(article, f"Offer {n % 40}"))
+        for n, article in enumerate(articles)
+    ]
+    assert texts_of(spark, pages) == articles
+
+
+def test_a_template_goes_even_where_it_is_longer_than_the_article(spark):
+    articles = [prose(n, 5 * n) for n in range(12)]
+    pages = [("//a.example", unmarked_page(article, prose(99, 20))) for article in articles]
+    assert texts_of(spark, pages) == articles
+
+
 def test_repeated_rows_and_empty_tables(spark):
     rows = [(None, "//a.example", "<p>a")] * 9
     assert rows_of(extract_main_text(frame(spark, rows, PAGES)), "text") == [("a",)] * 9
