@@ -30,7 +30,7 @@ _PSEUDO_LABEL_WEIGHT = 0.5
 class CoTraining:
     """How to train, and which columns are the metadata.
 
-    The models are fitted on the driver, on at most ``max_labelled`` labelled documents and about
+    The models are fitted in memory, on at most ``max_labelled`` labelled documents and about
     ``pseudo_labels`` more per class and view, drawn anew in each of the ``exchanges``. A view is
     confident where its probability, with both classes weighted equally, reaches ``confidence``.
     """

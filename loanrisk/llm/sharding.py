@@ -5,7 +5,7 @@ are then measured, and each overfull range is sampled and subdivided again. Cons
 up the shards, and a record's slot is its rank in its range plus the records of the ranges before.
 
 Records are ordered by key and then id, so even a key with a third of the data can be subdivided.
-The driver holds only the ranges and a few sampled keys for each.
+Only the ranges and a few sampled keys for each are ever collected.
 """
 
 import json
