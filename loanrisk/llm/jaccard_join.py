@@ -152,6 +152,7 @@ def _compare_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
     sizes = np.diff(offsets)
     lanes = math.ceil(sizes.max() * _BITS_PER_SHINGLE / 64)
     signatures = bitmaps(shingles, owners(sizes), len(sizes), lanes)
+    deviations = _deviations(shingles, offsets)
     links, root = np.zeros(len(sizes), np.int64), np.arange(len(sizes))
     for this in range(1, len(sizes)):
         # Two visitors are compared in their own band, and two sets of a block in its own tile.
@@ -159,17 +160,32 @@ def _compare_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
         differing = np.bitwise_count(signatures[rest] ^ signatures[this]).sum(1, dtype=np.int64)
         rest = rest[similarity.may_link(sizes[rest], sizes[this], differing)]
         if len(rest):
-            overlaps = _overlaps(shingles, offsets, this, rest)
-            rest = rest[similarity.is_reached(overlaps, sizes[rest] + sizes[this])]
+            size_sum = sizes[rest] + sizes[this]
+            overlap = (size_sum - _unshared(*deviations, this, rest)) // 2
+            rest = rest[similarity.is_reached(overlap, size_sum)]
             links[this] += copies[rest].sum()
             links[rest] += copies[this]
             root[np.isin(root, root[rest])] = this
     return pa.table({"node": node, "other": node[root], "links": links}).filter(links > 0)
 
 
-def _overlaps(shingles: np.ndarray, offsets: np.ndarray, this: int, rest: np.ndarray) -> np.ndarray:
-    """The exact intersection sizes of one sorted set with several others."""
-    own, sizes = shingles[offsets[this] : offsets[this + 1]], offsets[rest + 1] - offsets[rest]
-    theirs = shingles[np.repeat(offsets[rest], sizes) + positions(sizes)]
+def _deviations(shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each set's symmetric difference with the shingles that most sets have, sorted, and offsets.
+
+    Two deviations differ exactly as their sets do, but those of near copies are far shorter.
+    """
+    sets = np.split(shingles, offsets[1:-1])
+    values, holders = np.unique(shingles, return_counts=True)
+    consensus = values[2 * holders > len(sets)]
+    deviations = [np.setxor1d(own, consensus, assume_unique=True) for own in sets]
+    return np.concatenate(deviations), offsets_of([len(own) for own in deviations])
+
+
+def _unshared(values: np.ndarray, offsets: np.ndarray, this: int, rest: np.ndarray) -> np.ndarray:
+    """Intersect one sorted array with several others, and count what only one side has."""
+    own, sizes = values[offsets[this] : offsets[this + 1]], offsets[rest + 1] - offsets[rest]
+    if not len(own):
+        return sizes
+    theirs = values[np.repeat(offsets[rest], sizes) + positions(sizes)]
     is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-    return np.add.reduceat(is_shared, offsets_of(sizes)[:-1], dtype=np.int64)
+    return len(own) + sizes - 2 * np.bincount(owners(sizes)[is_shared], minlength=len(rest))
