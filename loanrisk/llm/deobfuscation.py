@@ -1,10 +1,12 @@
 """Transducers that undo disguises and remember where each character came from."""
 
+import html
 import re
 import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 
@@ -16,6 +18,10 @@ _DIGIT_NAMES = (
     "null eins zwei drei vier fünf sechs sieben acht neun",
 )
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
+_DIGITS["oh"] = "0"
+# The other words with which a number is read out.
+_SIGNS = {"plus": "+", "dash": "-", "hyphen": "-"}
+_REPEATS = {"double": 2, "triple": 3}
 
 # Cyrillic and Greek letters, dashes and stops that look like ASCII but have no compatibility form.
 _LOOKALIKES = (
@@ -25,16 +31,35 @@ _LOOKALIKES = (
     | dict.fromkeys("。｡", ".")
 )
 
-DIGIT_WORD = "|".join(_DIGITS)
-OPENING, CLOSING = r"[\[({<]", r"[\])}>]"
+_OPENING, _CLOSING = r"[\[({<]", r"[\])}>]"
+_AT_WORD, _DOT_WORD = "at|ät|arroba|arobase", "dot|punto|punkt"
+_ESCAPE = r"&#[0-9]{1,7};|&#x[0-9a-f]{1,6};|&(?:commat|period|plus|nbsp);|%(?:40|2[bde])"
+
+_SPELLED = rf"(?:(?:double|triple) )?(?:{'|'.join(_DIGITS)})"
+_DIGIT = rf"\b(?:{_SPELLED}|[0-9]+)\b"
+_DASH = " (?:dash|hyphen) "
 
-_DIGIT = rf"\b(?:{DIGIT_WORD}|[0-9]+)\b"
 _LABEL = r"[a-z0-9-]{1,63}"
-_BRACKETED_AT = rf" ?{OPENING} ?(?:at|@) ?{CLOSING} ?"
-_DISGUISED_DOT = rf" ?{OPENING} ?(?:dot|\.) ?{CLOSING} ?| dot "
+_BRACKETED_AT = rf" ?{_OPENING} ?(?:{_AT_WORD}|@) ?{_CLOSING} ?"
+_DISGUISED_DOT = (
+    rf" ?{_OPENING} ?(?:{_DOT_WORD}|point|\.) ?{_CLOSING} ?|[ _-](?:{_DOT_WORD})[ _-]"
+)
+_DETERMINER = "(?:an?|the|this|that|each|every|one|some|any|my|your|his|her|its|our|their) "
 # A plain "at" is too common to mean @, unless the domain after it is disguised as well.
-_PLAIN_AT = rf" at (?=(?:{_LABEL}\.){{0,8}}{_LABEL}(?:{_DISGUISED_DOT})[a-z])"
-_SPACED_AT = rf" @ (?=(?:{_LABEL}(?:\.|{_DISGUISED_DOT})){{1,8}}[a-z]{{2}})"
+_PLAIN_AT = (
+    rf"[ _-]at[ _-](?!{_DETERMINER})(?=(?:{_LABEL}\.){{0,8}}{_LABEL}(?:{_DISGUISED_DOT})[a-z])"
+)
+# These stand out enough to mean @ before any domain.
+_MARKED_AT = (
+    r"(?: (?:@|arroba|arobase) |(?-i:(?<=[a-z0-9])[ _-]AT[ _-](?=[a-z])))"
+    rf"(?=(?:{_LABEL}(?:\.|{_DISGUISED_DOT})){{1,8}}[a-z]{{2}})"
+)
+
+# What a text must hold for ``normalise`` to give it a digit or an @. RE2 can run this pattern.
+DISGUISE_HINT = (
+    rf"[^\x00-\x7fÀ-ÿ]|(?i:{_ESCAPE}|{_BRACKETED_AT}|{_DISGUISED_DOT}| arroba | arobase "
+    rf"|(?:{_SPELLED}(?:[ ().-]+|{_DASH})){{2}}{_SPELLED})|[ _-]AT[ _-]"
+)
 
 
 class MappedText(NamedTuple):
@@ -95,8 +120,13 @@ def plain_form(character: str) -> str:
     return compatible if compatible.isascii() else character
 
 
+def _unescaped(escape: str) -> str:
+    return "".join(map(plain_form, html.unescape(unquote(escape))))
+
+
 def _in_figures(spelled: str) -> str:
-    return "+" if spelled.lower() == "plus " else _DIGITS.get(spelled.strip(" -").lower(), spelled)
+    repeat, _, name = spelled.strip(" -").lower().rpartition(" ")
+    return (_SIGNS.get(name) or _DIGITS.get(name, name)) * _REPEATS.get(repeat, 1)
 
 
 def _pattern(expression: str) -> re.Pattern:
@@ -104,19 +134,26 @@ def _pattern(expression: str) -> re.Pattern:
 
 
 _TRANSDUCERS = (
-    Transducer(_pattern(rf"{_BRACKETED_AT}|{_PLAIN_AT}|{_SPACED_AT}"), lambda _: "@"),
+    Transducer(_pattern(_ESCAPE), _unescaped),
+    # An address with a space after every character.
+    Transducer(
+        _pattern(" "),
+        lambda _: "",
+        within=_pattern(r"(?<!\S)(?:[\w.+-] ){1,64}@(?: [\w.-](?!\w)){4,}"),
+    ),
+    Transducer(_pattern(rf"{_BRACKETED_AT}|{_PLAIN_AT}|{_MARKED_AT}"), lambda _: "@"),
     Transducer(_pattern(rf"(?<=\w)(?:{_DISGUISED_DOT})(?=\w)"), lambda _: "."),
     # Only a run of three or more is taken for a number: "one" and "un" are ordinary words.
     Transducer(
-        _pattern(rf"plus |\b(?:{DIGIT_WORD})\b(?:[ -](?=(?:{DIGIT_WORD})\b))?"),
+        _pattern(rf"plus |{_DASH}|\b{_SPELLED}\b(?:[ -](?={_SPELLED}\b))?"),
         _in_figures,
-        within=_pattern(rf"(?:\bplus )?{_DIGIT}(?:[ ().-]{{1,2}}{_DIGIT}){{2,}}"),
+        within=_pattern(rf"(?:\bplus )?{_DIGIT}(?:(?:{_DASH}|[ ().-]{{1,2}}){_DIGIT}){{2,}}"),
     ),
 )
 
 
 def normalise(text: str) -> MappedText:
-    """Undo look-alike and invisible characters, "at" and "dot" disguises, and spelled digits."""
+    """Undo look-alike, invisible and escaped characters, "at" and "dot", and spelled digits."""
     mapped = in_plain_characters(text)
     for transducer in _TRANSDUCERS:
         mapped = transducer.apply(mapped)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.llm.arrays import offsets_of
-from loanrisk.llm.deobfuscation import CLOSING, DIGIT_WORD, OPENING, normalise
+from loanrisk.llm.deobfuscation import DISGUISE_HINT, normalise
 from loanrisk.llm.frames import text_function, unwrap, wrap
 
 _SPANS = "array<struct<kind: string, start: int, end: int, disguised: boolean>>"
@@ -30,12 +30,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# Every identifier needs a digit or an @: as written, as a character beyond Latin letters that
-# passes for one, or in words.
-_SUSPICIOUS = (
-    r"[0-9@]|[^\x00-\x7fÀ-ÿ]|(?i:"
-    rf"{OPENING} ?(?:at|dot|\.) ?{CLOSING}| dot |(?:(?:{DIGIT_WORD})[ ().-]+){{2}}(?:{DIGIT_WORD}))"
-)
+# Every identifier needs a digit or an @, as written or in disguise.
+_SUSPICIOUS = f"[0-9@]|{DISGUISE_HINT}"
+_LAST_WORD = re.compile(r"[ ().-]{1,2}[^\W\d]+\Z")
+_ONE_DIGIT_REPEATED = re.compile(r"([0-9])(?:[ -]?\1)+")
 
 
 class Span(NamedTuple):
@@ -72,8 +70,16 @@ def spans_in_line(line: str) -> list[Span]:
     """The identifiers in a text without line feeds, which none of them can reach across."""
     plain, mapped = set(_identifiers(line)), normalise(line)
     found = _identifiers(mapped.text) if mapped.text != line else ()
-    disguised = {(kind, *mapped.source_span(start, end)) for kind, start, end in found} - plain
-    return [Span(*span, span in disguised) for span in plain | disguised]
+    disguised = set()
+    for kind, *span in found:
+        start, end = mapped.source_span(*span)
+        # One number word after a whole identifier goes on with the sentence, and one that is merely
+        # repeated, as in a table of nulls, spells no card number.
+        last_word = _LAST_WORD.search(line, start, end)
+        goes_on = last_word and (kind, start, last_word.start()) in plain
+        if not goes_on and not _ONE_DIGIT_REPEATED.fullmatch(mapped.text, *span):
+            disguised.add((kind, start, end))
+    return [Span(*span, span not in plain) for span in plain | disguised]
 
 
 def spans_in_texts(texts: pa.Array) -> list[list[Span]]:

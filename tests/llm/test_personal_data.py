@@ -25,6 +25,7 @@ FRAGMENTS = st.sampled_from(
 )
 DISGUISES = st.sampled_from(
     [" at ", " dot ", "[at]", "(.)", "one ", "Two", "fünf", "plus ", "＠", "４", "\u200b", "ª", "²"]
+    + ["&commat;", "&#46;", "%40", " AT ", "_dot_", " arroba ", "double ", "oh", " dash ", "x.yz"]
 )
 
 
@@ -73,6 +74,13 @@ def test_plain_spans_follow_the_definition_and_no_line_is_skipped(text):
         ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｏｒｇ"),
         ("email", "jо@еxаmple.org"),
         ("email", "jo\u200b@\u200bexample.org"),
+        ("email", "jo&#64;example&period;org"),
+        ("email", "&#x6a;o%40example.org"),
+        ("email", "jo AT example.org"),
+        ("email", "jo_at_example_dot_org"),
+        ("email", "jo arroba example punto org"),
+        ("email", "jo (arobase) example (point) org"),
+        ("email", "j o @ e x a m p l e . o r g"),
         ("ip", "192[.]0[.]2[.]44"),
         ("ip", "one nine two dot zero dot two dot four four"),
         ("ip", "①⑨②.0.2.⑳"),
@@ -81,6 +89,7 @@ def test_plain_spans_follow_the_definition_and_no_line_is_skipped(text):
         ("card", "٤١١١ ١١١١ ١١١١ ١١١١"),
         ("phone", "plus one five five five zero one zero nine nine nine nine"),
         ("phone", "+49 (drei null) FÜNF fünf fünf-0199"),
+        ("phone", "plus one triple five dash oh one oh dash double nine double nine"),
     ],
 )
 def test_a_disguised_identifier_maps_back_to_its_source_characters(kind, written):
@@ -95,14 +104,20 @@ def test_a_disguised_identifier_maps_back_to_its_source_characters(kind, written
         "Meet me at noon. One or two of the nine are at example.org now.",
         "Un, deux, trois: a polka dot dress at 5.30 for 3 @ 4.50 each.",
         "Это обычный текст. Ο κόσμος. version 1.2.3 and 300.1.1.1",
+        "We look at the dot com years, at some point in created_at_utc.value or LOOK AT THIS.TXT",
+        "null " * 16,
         "7" * 200_000 + " " + "a" * 200_000 + "@" + " at x" * 20_000,
     ],
-    ids=["at", "dot", "scripts", "long runs"],
+    ids=["at", "dot", "scripts", "phrases", "nulls", "long runs"],
 )
 def test_ordinary_text_has_no_spans(text):
     assert spans_of(text) == []
 
 
+def test_an_article_after_a_number_is_not_its_last_digit():
+    assert spans_of("Au +1 555 010 9999 un ami répond.") == [("phone", 3, 18, False)]
+
+
 def test_redaction_of_odd_rows(spark):
     texts = [*ODD_TEXTS, *["é jo dot doe@example.org\n10.0.0.1 or +1 (555) 010-9999."] * 2]
     docs = support.with_clashing_columns(documents(spark, texts, [None] * len(texts)), "spans")
