@@ -34,6 +34,9 @@ _COUNTER_SLICES = 256
 _ANCHORS_PER_BUCKET = 100_000
 # Comparing all holders of an anchor this far above the usual count is left to the join's tiles.
 _CROWD = 256
+# In a huge corpus, counters differ by more than that through chance alone. A crowd must also exceed
+# this many standard deviations, or unrelated documents would merge into one neighbourhood.
+_CROWD_DEVIATIONS = 8
 
 # A sort key holds, from its high bits down: the segment, the shingle's count and its hash.
 _COUNT_BITS, _HASH_BITS = 8, 32
@@ -51,7 +54,7 @@ def neighbourhoods(docs: DataFrame, similarity: Similarity, counters: int = 1 <<
     ship_library(spark)
     docs = docs.select("doc_id", "text")
     counts = _shingle_counts(docs, similarity, math.ceil(counters / _COUNTER_SLICES))
-    grades = spark.sparkContext.broadcast(_frequency_grades(counts))
+    grades = spark.sparkContext.broadcast(frequency_grades(counts))
     anchors = docs.mapInArrow(
         partial(_anchor_rows, similarity, grades), "anchor long, doc_id long, bitmap long, size int"
     )
@@ -101,10 +104,11 @@ def _shingle_counts(docs: DataFrame, similarity: Similarity, slice_length: int)
     return totals
 
 
-def _frequency_grades(counts: np.ndarray) -> np.ndarray:
+def frequency_grades(counts: np.ndarray) -> np.ndarray:
     """Each counter's quantile in one byte, whose highest value is kept for the crowded ones."""
     steps = np.quantile(counts, np.linspace(0, 1, _CROWDED + 1)[1:-1])
-    is_crowded = counts > np.median(counts) + _CROWD
+    one_below, usual = np.quantile(counts, [0.16, 0.5])
+    is_crowded = counts > usual + max(_CROWD, _CROWD_DEVIATIONS * (usual - one_below))
     return np.where(is_crowded, _CROWDED, np.searchsorted(steps, counts)).astype(np.uint8)
 
 

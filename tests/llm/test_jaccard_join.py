@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from loanrisk.llm import queries
 from loanrisk.llm.components import component_roots
 from loanrisk.llm.frames import attach
 from loanrisk.llm.jaccard_join import drop_near_duplicates, jaccard_join
-from loanrisk.llm.neighbourhoods import neighbourhoods
+from loanrisk.llm.neighbourhoods import frequency_grades, neighbourhoods
 from loanrisk.llm.similarity import Similarity
 from tests.llm import support
 from tests.llm.support import NO_BROADCASTS, ODD_TEXTS, documents, edited, prose
@@ -73,6 +74,13 @@ def test_a_shared_passage_does_not_make_a_neighbourhood(spark):
     assert neighbourhoods(documents(spark, texts), Similarity()).count() < 30
 
 
+@pytest.mark.parametrize(("usual", "crowd"), [(50, 1_000), (15_000_000, 100_000)])
+def test_chance_does_not_make_counters_crowded_at_any_corpus_size(usual, crowd):
+    counts = np.random.default_rng(1).poisson(usual, 1 << 16)
+    counts[:3] += crowd
+    assert np.flatnonzero(frequency_grades(counts) == 255).tolist() == [0, 1, 2]
+
+
 def test_query_matches_its_sql(spark, medium_dir):
     docs = queries.read_corpus_table(spark, medium_dir, "documents")
     expected = support.rows_by_sql("near_duplicate_components", docs)
