@@ -24,11 +24,10 @@ from pyspark.sql import functions as F
 
 from loanrisk.llm.arrays import owners, positions
 from loanrisk.llm.frames import by_bytes, unwrap, wrap
-from loanrisk.llm.words import Words
+from loanrisk.llm.words import ASCII_MARKS_AS_SPACES, Words
 from loanrisk.operators.scaling import hint_by_size
 from loanrisk.session import ship_library, store
 
-_ASCII_MARKS_AS_SPACES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 # The punctuation and spaces of the Latin-1, General Punctuation and CJK Symbols blocks.
 _WIDE_MARKS = r"[\x{80}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}]"
 # Kana and the unified ideographs, which are written without spaces.
@@ -167,7 +166,7 @@ def comparable_words(texts: pa.Array) -> Words:
     spaced = pc.replace_substring_regex(
         pa.array(folded, pa.string()), f"{_WIDE_MARKS}|{_UNSPACED}", r" \1 "
     )
-    return Words(spaced, _ASCII_MARKS_AS_SPACES)
+    return Words(spaced, ASCII_MARKS_AS_SPACES)
 
 
 def _scan(index: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

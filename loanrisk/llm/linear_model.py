@@ -50,9 +50,9 @@ def fit_logistic(
     return LinearModel(fitted[:-1], float(fitted[-1]))
 
 
-def calibrated(model: LinearModel, features: np.ndarray, labels: np.ndarray) -> LinearModel:
-    """Rescale a model by Platt's method, so that its probabilities hold on held-out rows."""
+def platt_scale(log_odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """The slope and shift with which the log-odds of held-out rows give true probabilities."""
     good, bad = np.count_nonzero(labels), np.count_nonzero(labels == 0)
     targets = np.where(labels, (good + 1) / (good + 2), 1 / (bad + 2))
-    scale = fit_logistic(model.log_odds(features)[:, None], targets, np.ones(len(labels)), 0.1)
-    return LinearModel(model.weights * scale.weights[0], model.bias * scale.weights[0] + scale.bias)
+    scale = fit_logistic(log_odds[:, None], targets, np.ones(len(labels)), 0.1)
+    return float(scale.weights[0]), scale.bias

@@ -1,62 +1,29 @@
-"""A quality classifier that is co-trained on two views of each document (see ``views``).
+"""A quality classifier that is co-trained on the text and the metadata of each document.
 
-One logistic model reads the text, the other only the page's metadata. In every exchange Spark
-scores all unlabelled documents with both, and each model is refitted with a draw of the documents
-about which the *other* is confident. Both are then calibrated on held-out labels, and their
-evidence is added up. A view that knows nothing is never confident and ends with no say.
+A document is fit for training if it is well written and not toxic. Fluent abuse and harmless junk
+look nothing alike, so each of the two labels gets its own pair of models (see ``co_training``).
+Texts are read once for both.
 """
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanrisk.llm.co_training import CoTrained, CoTraining, co_train, store_examples
 from loanrisk.llm.frames import text_function
-from loanrisk.llm.linear_model import LinearModel, calibrated, fit_logistic
-from loanrisk.llm.views import as_matrix, metadata_view, text_view
-from loanrisk.session import store
+from loanrisk.llm.views import VIEW_TYPE, VIEWS, metadata_view, text_view
 
-VIEWS = ("text", "metadata")
-
-_PENALTY = 0.1
-_HELD_OUT_EVERY = 4
-_PSEUDO_LABEL_WEIGHT = 0.5
-
-
-@dataclass(frozen=True)
-class CoTraining:
-    """How to train, and which columns are the metadata.
-
-    The models are fitted in memory, on at most ``max_labelled`` labelled documents and about
-    ``pseudo_labels`` more per class and view, drawn anew in each of the ``exchanges``. A view is
-    confident where its probability, with both classes weighted equally, reaches ``confidence``.
-    """
-
-    exchanges: int = 3
-    confidence: float = 0.95
-    pseudo_labels: int = 2_000
-    max_labelled: int = 20_000
-    size_column: str = "n_chars"
-    category_columns: tuple[str, ...] = ("source", "lang")
+_UNTRAINED = CoTrained({}, 0.0, [])
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A co-trained classifier.
-
-    Attributes:
-        models: the calibrated model of each view; none if there was nothing to learn from.
-        prior: the log-odds of quality before a document is seen.
-        received: how many pseudo-labels each view was given in each exchange.
-    """
+    """The co-trained classifiers of both labels."""
 
     settings: CoTraining
-    models: dict[str, LinearModel]
-    prior: float
-    received: list[dict[str, int]]
+    quality: CoTrained
+    toxicity: CoTrained
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score documents that the model was not trained with, as ``classify_quality`` does."""
@@ -66,23 +33,33 @@ class QualityModel:
 def classify_quality(
     docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()
 ) -> tuple[QualityModel, DataFrame]:
-    """Co-train on documents and their ``labels`` (``doc_id``, ``quality``) and score them all.
+    """Co-train on ``labels`` (``doc_id``, ``quality``, optionally ``toxic``) and score all ``docs``.
+
+    Each row, repeated or not, gets its ``doc_id``, the probability of good quality by each view
+    (``text_score``, ``metadata_score``) and by both (``quality_score``), and ``toxic_score``. It is
+    ``kept`` if its quality score is at least one half and its toxic score is not above that.
 
-    Each row gets its ``doc_id``, ``text_score``, ``metadata_score``, the combined probability
-    ``quality_score``, and ``kept`` if that is at least one half. Null texts and categories count as
-    empty and a null size as 0. Labels other than 0 and 1, and those that contradict each other, are
-    ignored. Without two labels of each class nothing can be learnt, and all scores are the smoothed
-    share of good labels, which is one half if there are none.
+    Null texts and categories count as empty and a null size as 0. Labels other than 0 and 1, and
+    those that contradict each other, are ignored. Without two labels of each class nothing can be
+    learnt: the quality scores are then the smoothed share of good labels, which is one half if
+    there are none, and the toxic score is null. No documents give no rows.
     """
-    agreed = (
-        labels.where(F.col("quality").isin(0, 1))
+    examples = store_examples(_views(docs, settings))
+    quality, toxicity = co_train(examples, _agreed(labels, "quality"), settings), _UNTRAINED
+    if "toxic" in labels.columns:
+        toxicity = co_train(examples, _agreed(labels, "toxic"), settings)
+    model = QualityModel(settings, quality, toxicity)
+    return model, _scores(model, examples)
+
+
+def _agreed(labels: DataFrame, name: str) -> DataFrame:
+    return (
+        labels.where(F.col(name).isin(0, 1))
         .groupBy("doc_id")
-        .agg(F.min("quality").cast("int").alias("label"), F.max("quality").alias("highest"))
+        .agg(F.min(name).cast("int").alias("label"), F.max(name).alias("highest"))
         .where(F.col("label") == F.col("highest"))
+        .drop("highest")
     )
-    examples = store(_views(docs, settings).join(agreed.drop("highest"), "doc_id", "left"), "views")
-    model = _co_train(examples, settings)
-    return model, _scores(model, examples)
 
 
 def _views(docs: DataFrame, settings: CoTraining) -> DataFrame:
@@ -90,104 +67,28 @@ def _views(docs: DataFrame, settings: CoTraining) -> DataFrame:
     size = F.col(settings.size_column).cast("long")
     return docs.select(
         "doc_id",
-        text_function(text_view, "binary")("text").alias("text"),
-        F.arrow_udf(metadata_view, "binary")(size, *categories).alias("metadata"),
-    )
-
-
-def _co_train(examples: DataFrame, settings: CoTraining) -> QualityModel:
-    labelled = _labelled_sample(examples, settings.max_labelled)
-    labels = labelled["label"].to_numpy()
-    if np.bincount(labels, minlength=2).min() < 2:
-        return QualityModel(settings, {}, _prior(labels), [])
-    rank_in_class = np.where(labels, np.cumsum(labels), np.cumsum(1 - labels))
-    is_held_out = rank_in_class % _HELD_OUT_EVERY == 1
-    training, held_out = labelled.filter(~is_held_out), labelled.filter(is_held_out)
-
-    unlabelled = examples.where(F.col("label").isNull()).drop("label")
-    models = {view: _fit(view, training, training.slice(0, 0)) for view in VIEWS}
-    received = []
-    for exchange in range(settings.exchanges):
-        drawn = _pseudo_labels(unlabelled, models, settings, seed=exchange)
-        lessons = {view: drawn.filter(pc.field("teacher") != view) for view in VIEWS}
-        models = {view: _fit(view, training, lessons[view]) for view in VIEWS}
-        received.append({view: len(lessons[view]) for view in VIEWS})
-
-    truth = labels[is_held_out]
-    models = {view: calibrated(models[view], _matrix(view, held_out), truth) for view in VIEWS}
-    return QualityModel(settings, models, _prior(truth), received)
-
-
-def _labelled_sample(examples: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` labelled documents, chosen and ordered by a hash of their id."""
-    labelled = examples.where(F.col("label").isNotNull()).withColumn("draw", _uniform(-1))
-    # Thinning first keeps every task from sending its own ``limit`` rows.
-    thinned = labelled.where(F.col("draw") * labelled.count() < 1.1 * limit)
-    return thinned.orderBy("draw", "doc_id").limit(limit).toArrow()
-
-
-def _pseudo_labels(
-    unlabelled: DataFrame, models: dict[str, LinearModel], settings: CoTraining, seed: int
-) -> pa.Table:
-    """An even draw, per ``teacher`` view and ``label``, from all confidently scored documents."""
-    opinions = [
-        F.struct(F.lit(view).alias("teacher"), F.col(f"{view}_odds").alias("odds"))
-        for view in VIEWS
-    ]
-    confident = (
-        unlabelled.withColumns({f"{view}_odds": _log_odds(models[view], view) for view in VIEWS})
-        .select("doc_id", *VIEWS, F.inline(F.array(*opinions)))
-        .where(F.abs("odds") >= float(np.log(settings.confidence / (1 - settings.confidence))))
-        .withColumn("label", (F.col("odds") > 0).cast("int"))
+        text_function(text_view, VIEW_TYPE)("text").alias("text"),
+        F.arrow_udf(metadata_view, VIEW_TYPE)(size, *categories).alias("metadata"),
     )
-    chance = F.lit(0.0)
-    for teacher, label, count in confident.groupBy("teacher", "label").count().collect():
-        is_group = (F.col("teacher") == teacher) & (F.col("label") == label)
-        chance = F.when(is_group, settings.pseudo_labels / count).otherwise(chance)
-    return confident.where(_uniform(seed) < chance).distinct().toArrow().sort_by("doc_id")
-
-
-def _fit(view: str, labelled: pa.Table, pseudo: pa.Table) -> LinearModel:
-    both = pa.concat_tables([part.select([view, "label"]) for part in (labelled, pseudo)])
-    labels = both["label"].to_numpy()
-    weights = np.repeat([1.0, _PSEUDO_LABEL_WEIGHT], [len(labelled), len(pseudo)])
-    weights *= (weights.sum() / 2 / np.bincount(labels, weights))[labels]
-    return fit_logistic(_matrix(view, both), labels, weights, _PENALTY)
 
 
 def _scores(model: QualityModel, views: DataFrame) -> DataFrame:
-    odds = {
-        view: _log_odds(model.models[view], view) if model.models else F.lit(model.prior)
-        for view in VIEWS
-    }
-    # Each calibrated view already includes the prior, which must count only once.
-    combined = F.col("text") + F.col("metadata") - model.prior
-    return views.withColumns(odds).select(
+    quality, toxicity = model.quality, model.toxicity
+    toxic_odds = toxicity.prior + sum(toxicity.evidence(view) for view in VIEWS)
+    evidence = views.select(
         "doc_id",
-        *(_probability(F.col(view)).alias(f"{view}_score") for view in VIEWS),
+        *(quality.evidence(view).alias(view) for view in VIEWS),
+        F.when(F.lit(bool(toxicity.models)), toxic_odds).alias("toxic_odds"),
+    )
+    combined = quality.prior + sum(map(F.col, VIEWS))
+    return evidence.select(
+        "doc_id",
+        *(_probability(quality.prior + F.col(view)).alias(f"{view}_score") for view in VIEWS),
         _probability(combined).alias("quality_score"),
-        (combined >= 0).alias("kept"),
+        _probability(F.col("toxic_odds")).alias("toxic_score"),
+        ((combined >= 0) & (F.zeroifnull("toxic_odds") <= 0)).alias("kept"),
     )
 
 
-def _log_odds(model: LinearModel, view: str) -> Column:
-    def log_odds(vectors: pa.Array) -> pa.Array:
-        return pa.array(model.log_odds(as_matrix(vectors)))
-
-    return F.arrow_udf(log_odds, "double").asNondeterministic()(view)
-
-
-def _matrix(view: str, examples: pa.Table) -> np.ndarray:
-    return as_matrix(examples[view].combine_chunks())
-
-
-def _prior(labels: np.ndarray) -> float:
-    return float(np.log((np.count_nonzero(labels) + 1) / (np.count_nonzero(labels == 0) + 1)))
-
-
 def _probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
-
-
-def _uniform(seed: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(1 << 53)

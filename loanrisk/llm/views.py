@@ -1,13 +1,27 @@
-"""The two views of a document that the quality classifiers learn from, as float32 vectors."""
+"""The two views of a document that the quality classifiers learn from.
+
+A view is a short ``vector`` that describes the whole, and its distinct ``terms`` as sorted 64-bit
+numbers: the words of the text, or the hashed values of the metadata. A model weighs the vector and
+its *markers*, the terms and word stems that tell its labels apart. So a few words can decide about a
+long text, however they are inflected.
+"""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from loanrisk.llm.arrays import from_binary, owners, to_binary
-from loanrisk.llm.words import Words
+from loanrisk.llm.arrays import from_binary, owners, positions, run_starts, to_binary
+from loanrisk.llm.words import ASCII_MARKS_AS_SPACES, Words
+
+VIEWS = ("text", "metadata")
+VIEW_TYPE = "struct<vector: binary, terms: binary>"
 
+_CANDIDATES, _MARKERS = 1_024, 128
+# Two markers say the same if their holders differ by no more than this share.
+_ECHO_SHARE = 0.2
+# The bits of a term that follow a whole word, and a stem of seven down to four bytes.
+_ENDINGS = np.array([(1 << 8 * count) - 1 for count in range(5)], np.uint64)
 _WORD_BUCKETS = 64
 # A categorical value marks several buckets, so that two values hardly ever look the same.
 _CATEGORY_BUCKETS, _MARKS_PER_VALUE = 128, 3
@@ -32,40 +46,104 @@ for _number, _members in enumerate(_CHARACTER_CLASSES, 1):
 
 
 def text_view(texts: pa.Array) -> pa.Array:
-    """What a text says and how: hashed words, character classes and repetition."""
+    """What a text says and how: its words, character classes and repetition."""
     words = Words(texts)
+    terms, offsets = Words(pc.utf8_lower(texts), ASCII_MARKS_AS_SPACES).spelling_sets()
     n_words, n_bytes = np.maximum(words.counts, 1), np.diff(words.byte_offsets)
     bucket = (words.hashes % _WORD_BUCKETS).astype(np.int64)
     classes = _shares(owners(n_bytes), _CLASS_OF.take(words.data), n_bytes, _CLASS_OF.max() + 1)
-    features = [
+    measures = [
         np.sqrt(_shares(words.text_of, bucket, n_words, _WORD_BUCKETS)),
         np.sqrt(classes),
-        np.diff(words.shingle_sets(1)[1]) / n_words,
+        np.minimum(np.diff(offsets) / n_words, 1),
         words.repeated(3) / n_words,
         np.log(np.minimum(n_bytes / n_words, 50)),
+        np.log(n_words) / 4,
     ]
-    return _to_vectors(np.column_stack(features))
+    return _to_view(np.column_stack(measures), terms, offsets)
 
 
 def metadata_view(size: pa.Array, *categories: pa.Array) -> pa.Array:
-    """What is known about a page without reading it: its size and hashed categorical fields."""
+    """What is known about a page without reading it: its size and categorical fields."""
     rows = np.arange(len(size))
-    features = np.zeros((len(size), _CATEGORY_BUCKETS + _SIZE_OCTAVES + 1))
+    vectors = np.zeros((len(size), _CATEGORY_BUCKETS + _SIZE_OCTAVES + 1))
+    terms = np.zeros((len(size), len(categories)), np.uint64)
     for number, values in enumerate(categories):
         values = values.fill_null("").dictionary_encode()
         distinct = values.dictionary.cast(pa.binary()).to_pylist()
         hashes = np.array([xxhash.xxh32_intdigest(value, number) for value in distinct])
+        terms[:, number] = hashes = hashes[values.indices.to_numpy()]
         for _ in range(_MARKS_PER_VALUE):
             hashes, bucket = np.divmod(hashes, _CATEGORY_BUCKETS)
-            features[rows, bucket[values.indices.to_numpy()]] += _MARKS_PER_VALUE**-0.5
+            vectors[rows, bucket] += _MARKS_PER_VALUE**-0.5
     octave = np.log2(pc.max_element_wise(size.fill_null(0), 1).to_numpy()).astype(np.int64)
-    features[rows, _CATEGORY_BUCKETS + np.minimum(octave, _SIZE_OCTAVES)] = 1
-    return _to_vectors(features)
+    vectors[rows, _CATEGORY_BUCKETS + np.minimum(octave, _SIZE_OCTAVES)] = 1
+    offsets = np.arange(len(size) + 1) * len(categories)
+    return _to_view(vectors, np.sort(terms << 32).ravel(), offsets)
+
+
+def features(view: pa.StructArray, markers: np.ndarray) -> np.ndarray:
+    """A row for each of one or more documents: its vector, then its damped counts of ``markers``."""
+    vectors = from_binary(view.field("vector"), np.float16)[0].reshape(len(view), -1)
+    counts = np.zeros((len(view), len(markers)), np.float32)
+    np.add.at(counts, _occurrences(view, markers), 1)
+    return np.hstack([vectors, np.log2(1 + counts)], dtype=np.float32)
+
+
+def telling_markers(view: pa.StructArray, labels: np.ndarray) -> np.ndarray:
+    """The lowest and highest term of the stems whose presence says most of the label, by G-test.
+
+    A stem must beat what the best of as many meaningless ones would reach. Of stems with much the
+    same holders only one is taken, so the words of a much-copied text cannot crowd out the rest.
+    """
+    terms, offsets = from_binary(view.field("terms"), np.uint64)
+    sizes, count, total = np.diff(offsets), labels.sum(), len(labels)
+    is_first, is_positive = run_starts(owners(sizes)), np.repeat(labels == 1, sizes)
+    candidates, gains = [], []
+    for ending in _ENDINGS:
+        # A stem's range starts just above it: standing alone, it is often another word.
+        stems = terms & ~ending | (terms & ending > 0)
+        is_new = (run_starts(stems) | is_first) & ((stems & ending > 0) | (ending == 0))
+        values, holders = np.unique(stems[is_new], return_counts=True)
+        positive = np.sort(stems[is_new & is_positive])
+        hits = np.searchsorted(positive, values, "right") - np.searchsorted(positive, values)
+        split = _log_likelihood(hits, holders) + _log_likelihood(count - hits, total - holders)
+        gain = split - _log_likelihood(count, total)
+        tells = gain > np.log(len(values) + 1)
+        candidates.append(np.column_stack([values, values | ending])[tells])
+        gains.append(gain[tells])
+    best = np.argsort(-np.concatenate(gains), kind="stable")[:_CANDIDATES]
+    return _without_echoes(view, np.concatenate(candidates)[best])
+
+
+def _without_echoes(view: pa.StructArray, candidates: np.ndarray) -> np.ndarray:
+    """The first candidates that neither lie within an earlier one nor have much its holders."""
+    holds = np.zeros((len(view), len(candidates)), bool)
+    holds[_occurrences(view, candidates)] = True
+    held, taken = np.packbits(holds.T, axis=1), []
+    for number, own in enumerate(held):
+        (low, high), (lows, highs) = candidates[number], candidates[taken].T
+        differing = np.bitwise_count(held[taken] ^ own).sum(axis=1)
+        echoes = differing <= _ECHO_SHARE * np.bitwise_count(own).sum()
+        if len(taken) < _MARKERS and not (echoes | (lows <= low) & (high <= highs)).any():
+            taken.append(number)
+    return candidates[taken]
+
+
+def _occurrences(view: pa.StructArray, markers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The document and the marker, for every term that falls in a marker's range."""
+    terms, offsets = from_binary(view.field("terms"), np.uint64)
+    at = np.flatnonzero(pc.is_in(terms >> 32, pa.array(markers[:, 0] >> 32)))
+    at = at[np.argsort(terms[at])]
+    first = np.searchsorted(terms[at], markers[:, 0])
+    counts = np.searchsorted(terms[at], markers[:, 1], "right") - first
+    found = at[np.repeat(first, counts) + positions(counts)]
+    return np.searchsorted(offsets, found, "right") - 1, owners(counts)
 
 
-def as_matrix(vectors: pa.Array) -> np.ndarray:
-    """One or more vectors of a view as the rows of a matrix."""
-    return from_binary(vectors, np.float32)[0].reshape(len(vectors), -1)
+def _log_likelihood(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
+    """Of so many hits and misses, if each had just that share."""
+    return sum(n * np.log(np.maximum(n, 1) / np.maximum(trials, 1)) for n in (hits, trials - hits))
 
 
 def _shares(row: np.ndarray, column: np.ndarray, totals: np.ndarray, width: int) -> np.ndarray:
@@ -73,6 +151,10 @@ def _shares(row: np.ndarray, column: np.ndarray, totals: np.ndarray, width: int)
     return counts.reshape(len(totals), -1) / totals[:, None]
 
 
-def _to_vectors(matrix: np.ndarray) -> pa.Array:
-    rows, width = matrix.shape
-    return to_binary(matrix.astype(np.float32).ravel(), np.arange(rows + 1) * width)
+def _to_view(vectors: np.ndarray, terms: np.ndarray, offsets: np.ndarray) -> pa.StructArray:
+    rows, width = vectors.shape
+    parts = {
+        "vector": to_binary(vectors.astype(np.float16).ravel(), np.arange(rows + 1) * width),
+        "terms": to_binary(terms, offsets),
+    }
+    return pa.StructArray.from_arrays(parts.values(), list(parts))

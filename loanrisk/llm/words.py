@@ -9,6 +9,9 @@ import pyarrow.compute as pc
 
 from loanrisk.llm.arrays import GOLDEN, from_binary, mix, offsets_of, owners, positions, run_starts
 
+# A translation for ``Words`` that makes ASCII punctuation end a word.
+ASCII_MARKS_AS_SPACES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -29,8 +32,9 @@ class Words:
         if translation:
             self.data = np.frombuffer(self.data.tobytes().translate(translation), np.uint8)
         edges = np.flatnonzero(np.diff(is_space(self.data), prepend=True))
-        self.hashes = _span_hashes(self.data, edges[::2], edges[1::2])
-        self.offsets = np.searchsorted(edges[::2], self.byte_offsets)
+        self.starts, self.lengths = edges[::2], edges[1::2] - edges[::2]
+        self.hashes = _span_hashes(self.data, self.starts, self.lengths)
+        self.offsets = np.searchsorted(self.starts, self.byte_offsets)
         self.counts = np.diff(self.offsets)
 
     @cached_property
@@ -61,11 +65,15 @@ class Words:
         A text of fewer than ``width`` words has one shingle, and a text without words has none.
         """
         starts_shingle = (self.remaining >= width) | run_starts(self.text_of)
-        shingles, text_of = self.grams(width)[starts_shingle], self.text_of[starts_shingle]
-        for start, end in pairwise(self._offsets_by_text(text_of).tolist()):
-            shingles[start:end].sort()
-        distinct = run_starts(shingles) | run_starts(text_of)
-        return shingles[distinct], self._offsets_by_text(text_of[distinct])
+        return self._sets(self.grams(width)[starts_shingle], self.text_of[starts_shingle])
+
+    def spelling_sets(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's distinct words as the numbers that their first eight bytes spell, and offsets.
+
+        The first byte is the highest, so the words with one stem form a range of numbers.
+        """
+        spelled = _lanes(self.data)[self.starts] & _LOW_BYTES[np.minimum(self.lengths, 8)]
+        return self._sets(spelled.byteswap(), self.text_of)
 
     def repeated(self, width: int) -> np.ndarray:
         """Per text, the words that lie in a window of ``width`` words that occurs twice in it."""
@@ -79,14 +87,24 @@ class Words:
             covered[starts + ahead] = True
         return np.bincount(self.text_of[covered], minlength=len(self.counts))
 
+    def _sets(self, values: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        for start, end in pairwise(self._offsets_by_text(text_of).tolist()):
+            values[start:end].sort()
+        distinct = run_starts(values) | run_starts(text_of)
+        return values[distinct], self._offsets_by_text(text_of[distinct])
+
     def _offsets_by_text(self, text_of: np.ndarray) -> np.ndarray:
         return offsets_of(np.bincount(text_of, minlength=len(self.counts)))
 
 
-def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _lanes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each byte on, as a number."""
+    return np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+
+
+def _span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """64-bit hashes of byte spans: the sum of their eight-byte lanes, each mixed with its place."""
-    lanes = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
-    lengths = ends - starts
+    lanes = _lanes(data)
     first = lanes[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
     hashes = mix(first + lengths.astype(np.uint64) * GOLDEN)
     longer = np.flatnonzero(lengths > 8)

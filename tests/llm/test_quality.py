@@ -3,11 +3,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from loanrisk.llm import queries
-from loanrisk.llm.quality_classifier import CoTraining, classify_quality
+from loanrisk.llm.co_training import CoTraining
+from loanrisk.llm.quality_classifier import classify_quality
 from loanrisk.llm.quality_rules import SIGNALS, beta_prior, judge_documents, keep_by_rules
+from loanrisk.llm.views import features, telling_markers, text_view
 from tests.llm import support
 from tests.llm.support import NO_BROADCASTS, ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, data_folder, frame, pairwise_auc, rows_of, setting
@@ -71,6 +74,21 @@ def test_classifier_on_held_out_labels(spark):
     assert np.mean((score >= 0.5) == truth) > 0.95
     assert score.mean() == pytest.approx(truth.mean(), abs=0.03)
 
+    good, toxic, kept = np.array(rows_of(held_out, "quality", "toxic", "kept"), bool).T
+    assert kept[toxic].mean() < 0.1
+    assert kept[good & ~toxic].mean() > 0.98
+
+
+def test_one_inflected_word_in_a_long_text_is_seen_beside_a_much_copied_text():
+    # "Zorp" is made up to stand for an insult, with a new ending every time.
+    texts = [prose(n) + f" (Zorp{n}!)" * (n % 10 == 0) for n in range(400)]
+    texts += [" ".join(f"copied{word}" for word in range(n, 500 + n)) for n in range(200)]
+    labels = np.array([n % 10 == 0 or n >= 400 for n in range(600)], int)
+    markers = telling_markers(text_view(pa.array(texts)), labels)
+    filler = " ".join(map(str, range(20_000)))
+    unseen = text_view(pa.array([f"{filler} zorp", f"{filler} zorpish"]))
+    assert features(unseen, markers)[:, -len(markers) :].sum(axis=1).tolist() == [0, 1]
+
 
 def test_each_view_learns_from_the_other_what_the_labels_do_not_show(spark):
     # Labelled junk is all shouting from one source. Digit soup, and a second source, have no label.
@@ -88,7 +106,7 @@ def test_each_view_learns_from_the_other_what_the_labels_do_not_show(spark):
 
     def unseen_junk_scores(exchanges: int) -> np.ndarray:
         model, _ = classify_quality(docs, labels, CoTraining(exchanges, confidence=0.9))
-        assert all(min(received.values()) > 0 for received in model.received)
+        assert all(min(received.values()) > 0 for received in model.quality.received)
         scores = model.score(docs).orderBy("doc_id").collect()
         return np.array([scores[2].text_score, scores[3].metadata_score])
 
