@@ -86,22 +86,59 @@ def co_train(examples: DataFrame, labels: DataFrame, settings: CoTraining) -> Co
         return CoTrained({}, _prior(truth), [])
     rank_in_class = np.where(truth, np.cumsum(truth), np.cumsum(1 - truth))
     is_held_out = rank_in_class % _HELD_OUT_EVERY == 1
-    training, held_out = labelled.filter(~is_held_out), labelled.filter(is_held_out)
-
-    def fitted(lessons: dict[str, pa.Table], received: list[dict[str, int]]) -> CoTrained:
-        models = {view: _fit(view, training, lessons[view], held_out) for view in VIEWS}
-        return CoTrained(models, _prior(truth[is_held_out]), received)
+    learners = {view: _Learner(labelled[view].chunk(0), truth, is_held_out) for view in VIEWS}
+    untaught = {view: learner.fit([]) for view, learner in learners.items()}
 
     unlabelled = examples.join(chosen, "key", "left_anti")
-    trained = fitted(dict.fromkeys(VIEWS, training.slice(0, 0)), [])
+    trained = CoTrained(untaught, _prior(truth[is_held_out]), [])
     for exchange in range(settings.exchanges):
         drawn = _pseudo_labels(unlabelled, trained, settings, seed=exchange)
         drawn = _collect(examples.join(F.broadcast(drawn), "key"), "key", "teacher")
-        lessons = {view: drawn.filter(pc.field("teacher") != view) for view in VIEWS}
-        trained = fitted(lessons, [*trained.received, {view: len(lessons[view]) for view in VIEWS}])
+        models, received = dict(untaught), {}
+        for view in VIEWS:
+            lesson = drawn.select([view, "label"]).filter(pc.not_equal(drawn["teacher"], view))
+            received[view] = len(lesson)
+            if len(lesson):
+                pseudo = _Sample(lesson[view].combine_chunks(), lesson["label"].to_numpy())
+                models[view] = learners[view].fit([pseudo])
+        trained = CoTrained(models, trained.prior, [*trained.received, received])
     return trained
 
 
+class _Sample(NamedTuple):
+    examples: pa.StructArray
+    labels: np.ndarray
+
+
+class _Learner:
+    """Fits one view to the labelled sample, which it searches for markers only once."""
+
+    def __init__(self, examples: pa.StructArray, labels: np.ndarray, is_held_out: np.ndarray):
+        self.labelled, self.is_held_out = _Sample(examples, labels), is_held_out
+        self.markers = telling_markers(examples, labels)
+        self.trial_markers = telling_markers(examples.filter(~is_held_out), labels[~is_held_out])
+        pa.default_memory_pool().release_unused()
+
+    def fit(self, lessons: list[_Sample]) -> ViewModel:
+        """A model of all labels, scaled as a trial model without the held-out ones needs to be."""
+        taught = [telling_markers(*lesson) for lesson in lessons]
+        trial = self._unscaled([self.trial_markers, *taught], ~self.is_held_out, lessons)
+        odds = trial.linear.log_odds(features(self.labelled.examples, trial.markers))
+        slope, shift = platt_scale(odds[self.is_held_out], self.labelled.labels[self.is_held_out])
+        markers, linear = self._unscaled([self.markers, *taught], np.ones(len(odds)), lessons)
+        return ViewModel(markers, LinearModel(slope * linear.weights, slope * linear.bias + shift))
+
+    def _unscaled(
+        self, marker_sets: list[np.ndarray], is_used: np.ndarray, lessons: list[_Sample]
+    ) -> ViewModel:
+        markers, samples = np.unique(np.vstack(marker_sets), axis=0), [self.labelled, *lessons]
+        matrix = np.vstack([features(sample.examples, markers) for sample in samples])
+        labels = np.concatenate([sample.labels for sample in samples])
+        weights = np.append(is_used, np.full(len(labels) - len(is_used), _PSEUDO_LABEL_WEIGHT))
+        weights *= (weights.sum() / 2 / np.bincount(labels, weights))[labels]
+        return ViewModel(markers, fit_logistic(matrix, labels, weights, _PENALTY))
+
+
 def _chosen_labels(examples: DataFrame, labels: DataFrame, settings: CoTraining) -> DataFrame:
     """The ``key`` and ``label`` of at most ``max_labelled`` documents, chosen by a hash."""
     known = examples.select("doc_id", "key", "size").distinct().join(labels, "doc_id")
@@ -142,26 +179,12 @@ def _chance(wanted: float, count: int, size: int, settings: CoTraining) -> float
 
 
 def _collect(drawn: DataFrame, *identity: str) -> pa.Table:
+    """A draw as a table of one chunk, in an order that does not depend on the partitioning."""
     rows = drawn.select(*identity, "label", *VIEWS).distinct().toArrow()
-    return rows.sort_by([(name, "ascending") for name in identity])
-
-
-def _fit(view: str, training: pa.Table, pseudo: pa.Table, held_out: pa.Table) -> ViewModel:
-    """A model of all labels, scaled as a trial model without the held-out ones needs to be."""
-    markers, trial = _fit_unscaled(view, training, pseudo)
-    unseen = trial.log_odds(features(held_out[view].combine_chunks(), markers))
-    slope, shift = platt_scale(unseen, held_out["label"].to_numpy())
-    markers, (weights, bias) = _fit_unscaled(view, pa.concat_tables([training, held_out]), pseudo)
-    return ViewModel(markers, LinearModel(slope * weights, slope * bias + shift))
-
-
-def _fit_unscaled(view: str, labelled: pa.Table, pseudo: pa.Table) -> ViewModel:
-    both = pa.concat_tables([part.select([view, "label"]) for part in (labelled, pseudo)])
-    examples, labels = both[view].combine_chunks(), both["label"].to_numpy()
-    weights = np.repeat([1.0, _PSEUDO_LABEL_WEIGHT], [len(labelled), len(pseudo)])
-    weights *= (weights.sum() / 2 / np.bincount(labels, weights))[labels]
-    markers = telling_markers(examples, labels)
-    return ViewModel(markers, fit_logistic(features(examples, markers), labels, weights, _PENALTY))
+    rows = rows.combine_chunks()
+    rows = rows.sort_by([(name, "ascending") for name in identity])
+    pa.default_memory_pool().release_unused()
+    return rows
 
 
 def _log_odds(model: ViewModel, view: str) -> Column:

@@ -6,6 +6,7 @@ import numpy as np
 
 _MAX_STEPS = 50
 _TOLERANCE = 1e-6
+_BLOCK_ROWS = 2_048
 
 
 class LinearModel(NamedTuple):
@@ -40,7 +41,10 @@ def fit_logistic(
     for _ in range(_MAX_STEPS):
         predicted = sigmoid(design @ fitted)
         gradient = design.T @ (weights * (predicted - targets)) + ridge * fitted
-        curvature = (design.T * (weights * predicted * (1 - predicted))) @ design + np.diag(ridge)
+        curvature, variance = np.diag(ridge), weights * predicted * (1 - predicted)
+        for start in range(0, len(design), _BLOCK_ROWS):
+            block = slice(start, start + _BLOCK_ROWS)
+            curvature += (design[block].T * variance[block]) @ design[block]
         step, before = np.linalg.solve(curvature, gradient), loss(fitted)
         while loss(fitted - step) > before and np.abs(step).max() > _TOLERANCE:
             step /= 2

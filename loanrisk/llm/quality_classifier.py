@@ -33,7 +33,7 @@ class QualityModel:
 def classify_quality(
     docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()
 ) -> tuple[QualityModel, DataFrame]:
-    """Co-train on ``labels`` (``doc_id``, ``quality``, optionally ``toxic``) and score all ``docs``.
+    """Co-train on ``labels`` (``doc_id``, ``quality``, optionally ``toxic``) and score ``docs``.
 
     Each row, repeated or not, gets its ``doc_id``, the probability of good quality by each view
     (``text_score``, ``metadata_score``) and by both (``quality_score``), and ``toxic_score``. It is

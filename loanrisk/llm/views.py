@@ -2,10 +2,12 @@
 
 A view is a short ``vector`` that describes the whole, and its distinct ``terms`` as sorted 64-bit
 numbers: the words of the text, or the hashed values of the metadata. A model weighs the vector and
-its *markers*, the terms and word stems that tell its labels apart. So a few words can decide about a
-long text, however they are inflected.
+its *markers*, the terms and word stems that tell its labels apart. So a few words can decide about
+a long text, however they are inflected.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +20,7 @@ VIEWS = ("text", "metadata")
 VIEW_TYPE = "struct<vector: binary, terms: binary>"
 
 _CANDIDATES, _MARKERS = 1_024, 128
+_COUNTING_PARTS, _BLOCK_ROWS = 13, 2_048
 # Two markers say the same if their holders differ by no more than this share.
 _ECHO_SHARE = 0.2
 # The bits of a term that follow a whole word, and a stem of seven down to four bytes.
@@ -83,11 +86,10 @@ def metadata_view(size: pa.Array, *categories: pa.Array) -> pa.Array:
 
 
 def features(view: pa.StructArray, markers: np.ndarray) -> np.ndarray:
-    """A row for each of one or more documents: its vector, then its damped counts of ``markers``."""
+    """A row for each of one or more documents: its vector, then damped counts of ``markers``."""
     vectors = from_binary(view.field("vector"), np.float16)[0].reshape(len(view), -1)
-    counts = np.zeros((len(view), len(markers)), np.float32)
-    np.add.at(counts, _occurrences(view, markers), 1)
-    return np.hstack([vectors, np.log2(1 + counts)], dtype=np.float32)
+    damped = [np.log2(1 + counts) for counts in _counts(view, markers)]
+    return np.hstack([vectors, np.vstack(damped)])
 
 
 def telling_markers(view: pa.StructArray, labels: np.ndarray) -> np.ndarray:
@@ -97,30 +99,38 @@ def telling_markers(view: pa.StructArray, labels: np.ndarray) -> np.ndarray:
     same holders only one is taken, so the words of a much-copied text cannot crowd out the rest.
     """
     terms, offsets = from_binary(view.field("terms"), np.uint64)
-    sizes, count, total = np.diff(offsets), labels.sum(), len(labels)
-    is_first, is_positive = run_starts(owners(sizes)), np.repeat(labels == 1, sizes)
-    candidates, gains = [], []
-    for ending in _ENDINGS:
-        # A stem's range starts just above it: standing alone, it is often another word.
-        stems = terms & ~ending | (terms & ending > 0)
-        is_new = (run_starts(stems) | is_first) & ((stems & ending > 0) | (ending == 0))
-        values, holders = np.unique(stems[is_new], return_counts=True)
-        positive = np.sort(stems[is_new & is_positive])
-        hits = np.searchsorted(positive, values, "right") - np.searchsorted(positive, values)
-        split = _log_likelihood(hits, holders) + _log_likelihood(count - hits, total - holders)
-        gain = split - _log_likelihood(count, total)
-        tells = gain > np.log(len(values) + 1)
-        candidates.append(np.column_stack([values, values | ending])[tells])
-        gains.append(gain[tells])
-    best = np.argsort(-np.concatenate(gains), kind="stable")[:_CANDIDATES]
-    return _without_echoes(view, np.concatenate(candidates)[best])
+    found = []
+    # All words with one stem have the same first bytes, so the terms can be counted part by part.
+    part_of = terms.view(np.uint32)[1::2] % _COUNTING_PARTS
+    for part in range(_COUNTING_PARTS):
+        at = np.flatnonzero(part_of == part)
+        document = np.searchsorted(offsets, at, "right") - 1
+        found += [_telling_stems(terms[at], document, labels, ending) for ending in _ENDINGS]
+    candidates, gains = map(np.concatenate, zip(*found))
+    return _without_echoes(view, candidates[np.argsort(-gains, kind="stable")[:_CANDIDATES]])
+
+
+def _telling_stems(
+    terms: np.ndarray, document: np.ndarray, labels: np.ndarray, ending: np.uint64
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges of the telling stems of one length, and the log-likelihood that each gains."""
+    # A stem's range starts just above it: standing alone, it is often another word.
+    stems = terms & ~ending | (terms & ending > 0)
+    is_new = (run_starts(stems) | run_starts(document)) & ((stems & ending > 0) | (ending == 0))
+    values, holders = np.unique(stems[is_new], return_counts=True)
+    positive = np.sort(stems[is_new & (labels[document] == 1)])
+    hits = np.searchsorted(positive, values, "right") - np.searchsorted(positive, values)
+    count, total = labels.sum(), len(labels)
+    split = _log_likelihood(hits, holders) + _log_likelihood(count - hits, total - holders)
+    gain = split - _log_likelihood(count, total)
+    tells = gain > np.log(_COUNTING_PARTS * len(values) + 1)
+    return np.column_stack([values, values | ending])[tells], gain[tells]
 
 
 def _without_echoes(view: pa.StructArray, candidates: np.ndarray) -> np.ndarray:
     """The first candidates that neither lie within an earlier one nor have much its holders."""
-    holds = np.zeros((len(view), len(candidates)), bool)
-    holds[_occurrences(view, candidates)] = True
-    held, taken = np.packbits(holds.T, axis=1), []
+    held = np.hstack([np.packbits(counts.T > 0, axis=1) for counts in _counts(view, candidates)])
+    taken = []
     for number, own in enumerate(held):
         (low, high), (lows, highs) = candidates[number], candidates[taken].T
         differing = np.bitwise_count(held[taken] ^ own).sum(axis=1)
@@ -130,15 +140,19 @@ def _without_echoes(view: pa.StructArray, candidates: np.ndarray) -> np.ndarray:
     return candidates[taken]
 
 
-def _occurrences(view: pa.StructArray, markers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The document and the marker, for every term that falls in a marker's range."""
-    terms, offsets = from_binary(view.field("terms"), np.uint64)
-    at = np.flatnonzero(pc.is_in(terms >> 32, pa.array(markers[:, 0] >> 32)))
-    at = at[np.argsort(terms[at])]
-    first = np.searchsorted(terms[at], markers[:, 0])
-    counts = np.searchsorted(terms[at], markers[:, 1], "right") - first
-    found = at[np.repeat(first, counts) + positions(counts)]
-    return np.searchsorted(offsets, found, "right") - 1, owners(counts)
+def _counts(view: pa.StructArray, markers: np.ndarray) -> Iterator[np.ndarray]:
+    """How many terms of each document fall in each marker's range, a block of rows at a time."""
+    for start in range(0, len(view), _BLOCK_ROWS):
+        block = view.field("terms").slice(start, _BLOCK_ROWS)
+        terms, offsets = from_binary(block, np.uint64)
+        at = np.flatnonzero(pc.is_in(terms >> 32, pa.array(markers[:, 0] >> 32)))
+        at = at[np.argsort(terms[at])]
+        first = np.searchsorted(terms[at], markers[:, 0])
+        hits = np.searchsorted(terms[at], markers[:, 1], "right") - first
+        found = at[np.repeat(first, hits) + positions(hits)]
+        counts = np.zeros((len(block), len(markers)), np.float32)
+        np.add.at(counts, (np.searchsorted(offsets, found, "right") - 1, owners(hits)), 1)
+        yield counts
 
 
 def _log_likelihood(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:

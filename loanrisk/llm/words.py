@@ -68,7 +68,7 @@ class Words:
         return self._sets(self.grams(width)[starts_shingle], self.text_of[starts_shingle])
 
     def spelling_sets(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's distinct words as the numbers that their first eight bytes spell, and offsets.
+        """Each text's distinct words as the numbers that their first 8 bytes spell, and offsets.
 
         The first byte is the highest, so the words with one stem form a range of numbers.
         """
