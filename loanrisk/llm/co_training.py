@@ -1,4 +1,4 @@
-"""Co-training one classifier per view (see ``views``) on a yes-or-no label.
+"""Co-training one classifier per view (see ``views``) on each of some yes-or-no labels.
 
 In every exchange Spark scores all documents outside the labelled sample with both models, and each
 is refitted with a draw of the documents about which the *other* is confident. Every model is
@@ -6,9 +6,11 @@ calibrated on held-out labels, so the evidence of the two can be added up, and a
 nothing is never confident and ends with no say.
 
 The corpus's views are only scanned: draws are made among ids, and the drawn ids are broadcast.
+All labels share these scans.
 """
 
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -77,31 +79,26 @@ def store_examples(views: DataFrame) -> DataFrame:
     return store(views.withColumns({"key": F.xxhash64("doc_id", *VIEWS), "size": size}), "views")
 
 
-def co_train(examples: DataFrame, labels: DataFrame, settings: CoTraining) -> CoTrained:
-    """Train on ``store_examples`` and at most one ``label``, 0 or 1, per ``doc_id``."""
+def co_train(examples: DataFrame, labels: DataFrame, settings: CoTraining) -> dict[str, CoTrained]:
+    """Train on ``store_examples``, for each column of ``labels`` other than ``doc_id``.
+
+    ``labels`` has at most one row per ``doc_id``, and a label is 0, 1 or null where unknown.
+    """
+    names = [name for name in labels.columns if name != "doc_id"]
     chosen = F.broadcast(_chosen_labels(examples, labels, settings))
-    labelled = _collect(examples.join(chosen, "key"), "key")
-    truth = labelled["label"].to_numpy()
-    if np.bincount(truth, minlength=2).min() < 2:
-        return CoTrained({}, _prior(truth), [])
-    rank_in_class = np.where(truth, np.cumsum(truth), np.cumsum(1 - truth))
-    is_held_out = rank_in_class % _HELD_OUT_EVERY == 1
-    learners = {view: _Learner(labelled[view].chunk(0), truth, is_held_out) for view in VIEWS}
-    untaught = {view: learner.fit([]) for view, learner in learners.items()}
-
-    unlabelled = examples.join(chosen, "key", "left_anti")
-    trained = CoTrained(untaught, _prior(truth[is_held_out]), [])
-    for exchange in range(settings.exchanges):
-        drawn = _pseudo_labels(unlabelled, trained, settings, seed=exchange)
-        drawn = _collect(examples.join(F.broadcast(drawn), "key"), "key", "teacher")
-        models, received = dict(untaught), {}
-        for view in VIEWS:
-            lesson = drawn.select([view, "label"]).filter(pc.not_equal(drawn["teacher"], view))
-            received[view] = len(lesson)
-            if len(lesson):
-                pseudo = _Sample(lesson[view].combine_chunks(), lesson["label"].to_numpy())
-                models[view] = learners[view].fit([pseudo])
-        trained = CoTrained(models, trained.prior, [*trained.received, received])
+    labelled = _collect(examples.join(chosen, "key").select("key", *names, *VIEWS), "key")
+    trained, learners = {}, {}
+    for name in names:
+        trained[name], learners[name] = _from_labels(labelled.select([name, *VIEWS]).drop_null())
+
+    candidates = examples.join(chosen, "key", "left")
+    learnable = [name for name in names if learners[name]]
+    for exchange in range(settings.exchanges if learnable else 0):
+        teachers = {name: trained[name] for name in learnable}
+        lessons = _lessons(examples, _pseudo_labels(candidates, teachers, settings, seed=exchange))
+        for name in learnable:
+            own = lessons.filter(pc.field("name") == name)
+            trained[name] = _exchanged(trained[name], learners[name], own)
     return trained
 
 
@@ -118,70 +115,113 @@ class _Learner:
         self.markers = telling_markers(examples, labels)
         self.trial_markers = telling_markers(examples.filter(~is_held_out), labels[~is_held_out])
         pa.default_memory_pool().release_unused()
+        self.untaught = self.fit([])
 
     def fit(self, lessons: list[_Sample]) -> ViewModel:
         """A model of all labels, scaled as a trial model without the held-out ones needs to be."""
         taught = [telling_markers(*lesson) for lesson in lessons]
-        trial = self._unscaled([self.trial_markers, *taught], ~self.is_held_out, lessons)
-        odds = trial.linear.log_odds(features(self.labelled.examples, trial.markers))
+        _, odds = self._unscaled([self.trial_markers, *taught], ~self.is_held_out, lessons)
         slope, shift = platt_scale(odds[self.is_held_out], self.labelled.labels[self.is_held_out])
-        markers, linear = self._unscaled([self.markers, *taught], np.ones(len(odds)), lessons)
+        (markers, linear), _ = self._unscaled([self.markers, *taught], np.ones(len(odds)), lessons)
         return ViewModel(markers, LinearModel(slope * linear.weights, slope * linear.bias + shift))
 
     def _unscaled(
         self, marker_sets: list[np.ndarray], is_used: np.ndarray, lessons: list[_Sample]
-    ) -> ViewModel:
+    ) -> tuple[ViewModel, np.ndarray]:
+        """An uncalibrated model, and the log-odds that it gives the labelled sample."""
         markers, samples = np.unique(np.vstack(marker_sets), axis=0), [self.labelled, *lessons]
         matrix = np.vstack([features(sample.examples, markers) for sample in samples])
         labels = np.concatenate([sample.labels for sample in samples])
         weights = np.append(is_used, np.full(len(labels) - len(is_used), _PSEUDO_LABEL_WEIGHT))
         weights *= (weights.sum() / 2 / np.bincount(labels, weights))[labels]
-        return ViewModel(markers, fit_logistic(matrix, labels, weights, _PENALTY))
+        linear = fit_logistic(matrix, labels, weights, _PENALTY)
+        return ViewModel(markers, linear), linear.log_odds(matrix[: len(is_used)])
+
+
+def _from_labels(labelled: pa.Table) -> tuple[CoTrained, dict[str, _Learner]]:
+    """What the label in the first column teaches by itself. Too few of a class give no learners."""
+    truth = labelled[0].to_numpy()
+    if np.bincount(truth, minlength=2).min() < 2:
+        return CoTrained({}, _prior(truth), []), {}
+    rank_in_class = np.where(truth, np.cumsum(truth), np.cumsum(1 - truth))
+    is_held_out = rank_in_class % _HELD_OUT_EVERY == 1
+    learners = {view: _Learner(labelled[view].chunk(0), truth, is_held_out) for view in VIEWS}
+    models = {view: learner.untaught for view, learner in learners.items()}
+    return CoTrained(models, _prior(truth[is_held_out]), []), learners
+
+
+def _exchanged(trained: CoTrained, learners: dict[str, _Learner], lessons: pa.Table) -> CoTrained:
+    """Refit each view with the pseudo-labels that the other has given."""
+    models, received = {}, {}
+    for view, learner in learners.items():
+        lesson = lessons.select([view, "label"]).drop_null()
+        pseudo = _Sample(lesson[view].combine_chunks(), lesson["label"].to_numpy())
+        models[view] = learner.fit([pseudo]) if len(lesson) else learner.untaught
+        received[view] = len(lesson)
+    return CoTrained(models, trained.prior, [*trained.received, received])
 
 
 def _chosen_labels(examples: DataFrame, labels: DataFrame, settings: CoTraining) -> DataFrame:
-    """The ``key`` and ``label`` of at most ``max_labelled`` documents, chosen by a hash."""
+    """The ``key`` and labels of at most ``max_labelled`` documents, chosen by a hash."""
     known = examples.select("doc_id", "key", "size").distinct().join(labels, "doc_id")
     known = store(known, "labels")
     count, size = known.agg(F.count("*"), F.sum("size")).first()
     # Thinning first keeps every task from sending a whole sample of its own.
-    chance = _chance(1.1 * settings.max_labelled, count, size, settings) if count else 0.0
-    thinned = known.where(_uniform(-1) < chance).select("key", "label")
+    chance = _chance(1.1 * settings.max_labelled, count, size, settings)
+    thinned = known.where(_uniform(-1) < chance).drop("doc_id", "size")
     return store(thinned.orderBy("key").limit(settings.max_labelled), "chosen-labels")
 
 
 def _pseudo_labels(
-    unlabelled: DataFrame, trained: CoTrained, settings: CoTraining, seed: int
+    candidates: DataFrame, teachers: dict[str, CoTrained], settings: CoTraining, seed: int
 ) -> DataFrame:
-    """An even draw of keys, per ``teacher`` view and ``label``, from all confident scores."""
+    """An even draw of keys, per label ``name``, ``teacher`` view and class, from confident scores.
+
+    All ``candidates`` are scored, and those whose label is null take part in its draw.
+    """
+    pairs = list(product(teachers, VIEWS))
+    odds = {f"{name}_{view}_odds": teachers[name].evidence(view) for name, view in pairs}
     opinions = [
-        F.struct(F.lit(view).alias("teacher"), F.col(f"{view}_odds").alias("odds"))
-        for view in VIEWS
+        F.struct(
+            F.lit(name).alias("name"),
+            F.lit(view).alias("teacher"),
+            F.when(F.isnull(name), F.col(column)).alias("odds"),
+        )
+        for (name, view), column in zip(pairs, odds)
     ]
     confident = store(
-        unlabelled.withColumns({f"{view}_odds": trained.evidence(view) for view in VIEWS})
+        candidates.withColumns(odds)
         .select("key", "size", F.inline(F.array(*opinions)))
         .where(F.abs("odds") >= float(np.log(settings.confidence / (1 - settings.confidence))))
-        .select("key", "size", "teacher", (F.col("odds") > 0).cast("int").alias("label")),
+        .select("key", "size", "name", "teacher", (F.col("odds") > 0).cast("int").alias("label")),
         "confident",
     )
-    groups = confident.groupBy("teacher", "label").agg(F.count("*"), F.sum("size"))
-    chance = F.lit(0.0)
-    for teacher, label, count, size in groups.collect():
-        own = _chance(settings.pseudo_labels, count, size, settings)
-        is_group = (F.col("teacher") == teacher) & (F.col("label") == label)
-        chance = F.when(is_group, own).otherwise(chance)
-    return confident.where(_uniform(seed) < chance).drop("size").distinct()
+    groups = [
+        (F.col("name") == name) & (F.col("teacher") == view) & (F.col("label") == label)
+        for (name, view), label in product(pairs, (0, 1))
+    ]
+    totals = [F.struct(F.count_if(group), F.sum(F.when(group, F.col("size")))) for group in groups]
+    chances = [
+        F.when(group, _chance(settings.pseudo_labels, count, size, settings))
+        for group, (count, size) in zip(groups, confident.agg(*totals).first())
+    ]
+    return confident.where(_uniform(seed) < F.coalesce(*chances)).drop("size").distinct()
+
+
+def _lessons(examples: DataFrame, drawn: DataFrame) -> pa.Table:
+    """The drawn pseudo-labels with the view that is to learn them. The teacher's own is null."""
+    pupils = [F.when(F.col("teacher") != view, F.col(view)).alias(view) for view in VIEWS]
+    rows = examples.join(F.broadcast(drawn), "key")
+    return _collect(rows.select("key", "name", "teacher", "label", *pupils), "key", "teacher")
 
 
 def _chance(wanted: float, count: int, size: int, settings: CoTraining) -> float:
-    return wanted / max(count, size / settings.example_bytes)
+    return wanted / max(count, size / settings.example_bytes) if count else 0.0
 
 
 def _collect(drawn: DataFrame, *identity: str) -> pa.Table:
     """A draw as a table of one chunk, in an order that does not depend on the partitioning."""
-    rows = drawn.select(*identity, "label", *VIEWS).distinct().toArrow()
-    rows = rows.combine_chunks()
+    rows = drawn.distinct().toArrow().combine_chunks()
     rows = rows.sort_by([(name, "ascending") for name in identity])
     pa.default_memory_pool().release_unused()
     return rows

@@ -41,10 +41,12 @@ def fit_logistic(
     for _ in range(_MAX_STEPS):
         predicted = sigmoid(design @ fitted)
         gradient = design.T @ (weights * (predicted - targets)) + ridge * fitted
-        curvature, variance = np.diag(ridge), weights * predicted * (1 - predicted)
+        curvature, deviation = np.diag(ridge), np.sqrt(weights * predicted * (1 - predicted))
         for start in range(0, len(design), _BLOCK_ROWS):
             block = slice(start, start + _BLOCK_ROWS)
-            curvature += (design[block].T * variance[block]) @ design[block]
+            # The curvature only steers the steps, so single precision leaves the optimum as it is.
+            scaled = (design[block] * deviation[block, None]).astype(np.float32)
+            curvature += scaled.T @ scaled
         step, before = np.linalg.solve(curvature, gradient), loss(fitted)
         while loss(fitted - step) > before and np.abs(step).max() > _TOLERANCE:
             step /= 2

@@ -45,21 +45,18 @@ def classify_quality(
     there are none, and the toxic score is null. No documents give no rows.
     """
     examples = store_examples(_views(docs, settings))
-    quality, toxicity = co_train(examples, _agreed(labels, "quality"), settings), _UNTRAINED
-    if "toxic" in labels.columns:
-        toxicity = co_train(examples, _agreed(labels, "toxic"), settings)
-    model = QualityModel(settings, quality, toxicity)
+    names = ["quality", "toxic"] if "toxic" in labels.columns else ["quality"]
+    trained = co_train(examples, _agreed(labels, names), settings)
+    model = QualityModel(settings, trained["quality"], trained.get("toxic", _UNTRAINED))
     return model, _scores(model, examples)
 
 
-def _agreed(labels: DataFrame, name: str) -> DataFrame:
-    return (
-        labels.where(F.col(name).isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.min(name).cast("int").alias("label"), F.max(name).alias("highest"))
-        .where(F.col("label") == F.col("highest"))
-        .drop("highest")
-    )
+def _agreed(labels: DataFrame, names: list[str]) -> DataFrame:
+    def agreed(name: str) -> Column:
+        valid = F.when(F.col(name).isin(0, 1), F.col(name).cast("int"))
+        return F.when(F.min(valid) == F.max(valid), F.min(valid)).alias(name)
+
+    return labels.groupBy("doc_id").agg(*map(agreed, names)).dropna("all", subset=names)
 
 
 def _views(docs: DataFrame, settings: CoTraining) -> DataFrame:

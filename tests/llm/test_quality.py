@@ -8,6 +8,7 @@ import pytest
 
 from loanrisk.llm import queries
 from loanrisk.llm.co_training import CoTraining
+from loanrisk.llm.linear_model import fit_logistic, sigmoid
 from loanrisk.llm.quality_classifier import classify_quality
 from loanrisk.llm.quality_rules import SIGNALS, beta_prior, judge_documents, keep_by_rules
 from loanrisk.llm.views import features, telling_markers, text_view
@@ -126,6 +127,30 @@ def test_classifier_on_odd_rows_and_without_usable_labels(spark):
     assert scores.where("quality_score between 0 and 1").count() == docs.count()
 
 
+def test_labels_that_cover_different_documents_are_learnt_side_by_side(spark):
+    # "Zorp" is made up to stand for an insult.
+    is_good, is_toxic = np.arange(400) % 2 == 0, np.arange(400) % 5 == 0
+    texts = [
+        (prose(n) if is_good[n] else prose(n).upper().replace(" ", "!! ")) + " zorp" * int(toxic)
+        for n, toxic in enumerate(is_toxic)
+    ]
+    labels = [(n, int(is_good[n]), None) for n in range(150)]
+    labels += [(n, 7, int(is_toxic[n])) for n in range(100, 300)]
+    labels = frame(spark, labels, f"{LABELS}, toxic int")
+    _, scores = classify_quality(documents(spark, texts), labels, CoTraining(1))
+    expected = list(enumerate((is_good & ~is_toxic).tolist()))
+    assert_same_rows(rows_of(scores, "doc_id", "kept"), expected)
+
+
+def test_the_fit_reaches_the_optimum_with_features_that_repeat_each_other():
+    chance = np.random.default_rng(3)
+    matrix = np.tile(chance.random((5_000, 20), np.float32), 2)
+    targets = chance.random(5_000) < matrix[:, 0]
+    model = fit_logistic(matrix, targets, np.ones(5_000), penalty=0.1)
+    gradient = matrix.T @ (sigmoid(model.log_odds(matrix)) - targets) + 0.1 * model.weights
+    assert np.abs(gradient).max() < 1e-3
+
+
 def test_no_documents_get_no_verdicts(spark):
     assert judge_documents(documents(spark, [])).collect() == []
     assert classify_quality(documents(spark, []), frame(spark, [(1, 1)], LABELS))[1].collect() == []
