@@ -19,25 +19,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.llm.arrays import owners, positions
-from loanrisk.llm.frames import by_bytes, unwrap, wrap
+from loanrisk.llm.frames import text_function, unwrap, wrap
 from loanrisk.llm.words import ASCII_MARKS_AS_SPACES, Words
 from loanrisk.operators.scaling import hint_by_size
-from loanrisk.session import ship_library, store
+from loanrisk.session import store
 
 # The punctuation and spaces of the Latin-1, General Punctuation and CJK Symbols blocks.
 _WIDE_MARKS = r"[\x{80}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}]"
 # Kana and the unified ideographs, which are written without spaces.
 _UNSPACED = r"([\x{3040}-\x{30ff}\x{3400}-\x{9fff}])"
 _SIEVE_BITS = 22
-_LEAKS = "doc_id long, item_id long, distance long"
+_BLOCK_BYTES = 16 << 20
+_LEAKS = "array<struct<item_id: long, distance: long>>"
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, error_percent: int = 20, block_bytes: int = 16 << 20
+    docs: DataFrame, benchmark: DataFrame, error_percent: int = 20, block_bytes: int = _BLOCK_BYTES
 ) -> DataFrame:
     """The ``doc_id``, ``item_id`` and least edit ``distance`` of each item found in a document.
 
@@ -47,34 +48,35 @@ def find_leaks(
 
     The benchmark is broadcast in blocks of about ``block_bytes``, each of which takes one scan.
     """
-    if not 0 <= error_percent < 100:
-        raise ValueError("The error budget must be from 0 to 99 percent")
-    spark = docs.sparkSession
-    ship_library(spark)
     docs = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text")
-    blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / block_bytes)
-    scans = []
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = spark.sparkContext.broadcast(PieceIndex(own.toArrow(), error_percent))
-        scans.append(docs.mapInArrow(partial(_scan, index), _LEAKS))
-    return reduce(DataFrame.union, scans)
+    searches = _searches(benchmark, error_percent, block_bytes)
+    return reduce(DataFrame.union, (docs.select("doc_id", F.inline(own)) for own in searches))
 
 
-def flag_contamination(docs: DataFrame, benchmark: DataFrame, error_percent: int = 20) -> DataFrame:
-    """Add ``contaminated``, the ``n_items`` that ``find_leaks`` finds, and their ``min_distance``.
+def flag_contamination(
+    docs: DataFrame, benchmark: DataFrame, error_percent: int = 20, block_bytes: int = _BLOCK_BYTES
+) -> DataFrame:
+    """Add ``contaminated``, the ``n_items`` found as by ``find_leaks``, and their ``min_distance``.
 
-    Rows that share an id share the verdict, and a row without an id is not contaminated.
+    Every row is judged by its own text, repeated or not, with an id or without. A null text is
+    clean, and so is every text if the benchmark is empty.
     """
-    rows = _with_leaks(docs, benchmark, error_percent).fillna(0, "n_items")
-    flagged = rows.withColumn("contaminated", F.col("n_items") > 0)
-    return unwrap(flagged, "contaminated", "n_items", "min_distance")
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_percent: int = 20) -> DataFrame:
+    leaks = F.col("leaks")
+    verdicts = {
+        "contaminated": F.size(leaks) > 0,
+        "n_items": F.size(F.array_distinct(leaks["item_id"])).cast("long"),
+        "min_distance": F.array_min(leaks["distance"]),
+    }
+    rows = _with_leaks(docs, *_searches(benchmark, error_percent, block_bytes))
+    return unwrap(rows.withColumns(verdicts), *verdicts)
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, error_percent: int = 20, block_bytes: int = _BLOCK_BYTES
+) -> DataFrame:
     """The documents that ``flag_contamination`` finds clean, unchanged."""
-    return unwrap(_with_leaks(docs, benchmark, error_percent).where(F.col("n_items").isNull()))
+    rows = _with_leaks(docs, *_searches(benchmark, error_percent, block_bytes))
+    return unwrap(rows.where(F.size("leaks") == 0))
 
 
 def least_edit_distance(pattern: Sequence[Hashable], text: Iterable[Hashable]) -> int:
@@ -169,25 +171,38 @@ def comparable_words(texts: pa.Array) -> Words:
     return Words(spaced, ASCII_MARKS_AS_SPACES)
 
 
-def _scan(index: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for run in by_bytes(batch["text"]):
-            if found := index.value.matches(batch["text"][run]):
-                texts, items = map(list, zip(*found))
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][run].take(texts),
-                        "item_id": index.value.item_ids.take(items),
-                        "distance": list(found.values()),
-                    }
-                )
-
-
-def _with_leaks(docs: DataFrame, benchmark: DataFrame, error_percent: int) -> DataFrame:
-    leaks = find_leaks(docs, benchmark, error_percent).groupBy("doc_id")
-    per_document = leaks.agg(
-        F.count_distinct(F.struct("item_id")).alias("n_items"),
-        F.min("distance").alias("min_distance"),
-    )
-    rows = wrap(docs, doc_id=F.col("doc_id"))
-    return rows.join(hint_by_size(store(per_document, "leaks")), "doc_id", "left")
+def _searches(benchmark: DataFrame, error_percent: int, block_bytes: int) -> list[Column]:
+    """For each block of the benchmark, the list of its items that a row's ``text`` holds."""
+    if not 0 <= error_percent < 100:
+        raise ValueError("The error budget must be from 0 to 99 percent")
+    context = benchmark.sparkSession.sparkContext
+    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text")
+    blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / block_bytes)
+    searches = []
+    for block in range(blocks):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        index = context.broadcast(PieceIndex(own.toArrow(), error_percent))
+        searches.append(text_function(partial(_leak_lists, index), _LEAKS)("text"))
+    return searches
+
+
+def _leak_lists(index: Broadcast, texts: pa.Array) -> pa.Array:
+    leaks = [[] for _ in range(len(texts))]
+    for (text, item), distance in index.value.matches(texts).items():
+        leaks[text].append((index.value.item_ids[item].as_py(), distance))
+    return pa.array(leaks, pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int64()})))
+
+
+def _with_leaks(docs: DataFrame, first: Column, *further: Column) -> DataFrame:
+    """Wrap the rows with their ``leaks``. Those of the first block need no join.
+
+    A task holds only one block, so further ones are searched beforehand and joined in.
+    """
+    if not further:
+        return wrap(docs, leaks=first)
+    # With the id in the key, the copies of one text do not meet in one task.
+    key = F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key")
+    scans = (docs.select(key, F.explode(own).alias("leak")) for own in further)
+    found = reduce(DataFrame.union, scans).groupBy("key").agg(F.collect_set("leak").alias("more"))
+    rows = wrap(docs, leaks=first, key=key).join(hint_by_size(store(found, "leaks")), "key", "left")
+    return rows.withColumn("leaks", F.coalesce(F.concat("leaks", "more"), "leaks"))

@@ -4,6 +4,7 @@ import random
 import re
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -79,10 +80,10 @@ def test_reformatted_items_among_odd_rows(spark):
 
     flagged = flag_contamination(docs, benchmark)
     found = rows_of(flagged.where("contaminated"), "doc_id", "n_items", "min_distance")
-    assert_same_rows(found, [(0, 1, 0), (0, 1, 0), (1, 1, 1)])
+    assert_same_rows(found, [(0, 1, 0), (0, 1, 0), (1, 1, 1), (None, 1, 0)])
     support.assert_keeps_clashing_columns(flagged)
     kept = drop_contaminated(docs, benchmark)
-    assert (kept.columns, kept.count()) == (docs.columns, len(ODD_TEXTS) + 1)
+    assert (kept.columns, kept.count()) == (docs.columns, len(ODD_TEXTS))
 
 
 def test_empty_tables(spark):
@@ -98,3 +99,17 @@ def test_query_flags_the_documents_that_quote_an_item(spark, medium_dir):
     flagged = {row.doc_id for row in result if row.contaminated}
     assert len(result) == len(docs)
     assert quoting and quoting <= flagged and len(flagged) <= 1.2 * len(quoting)
+
+
+@pytest.mark.parametrize("block_bytes", [400, 1 << 20])
+def test_each_row_is_judged_by_its_own_text_however_the_benchmark_is_cut(spark, block_bytes):
+    items = [prose(seed, 30) for seed in range(50, 56)]
+    benchmark = frame(spark, list(enumerate(items)), "item_id long, text string")
+    cases = [(1, " ".join(items), 6), (1, prose(1), 0), (2, None, 0), (None, prose(2), 0)]
+    cases += [(id, f"{prose(3)} {item}", 1) for item in items for id in (None, 3, 3)]
+    ids, texts, _ = zip(*cases)
+    docs = documents(spark, texts, ids)
+    flagged = flag_contamination(docs, benchmark, block_bytes=block_bytes)
+    assert_same_rows(rows_of(flagged, "doc_id", "text", "n_items"), cases)
+    kept = drop_contaminated(docs, benchmark, block_bytes=block_bytes)
+    assert_same_rows(rows_of(kept, "doc_id", "text"), [case[:2] for case in cases if not case[2]])
