@@ -2,6 +2,7 @@
 
 import pytest
 
+from loanrisk.ml.forest import DefaultModel
 from tests import odd_tables, support
 
 
@@ -28,3 +29,16 @@ def odd_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return support.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def forest_inputs(monkeypatch):
+    """The frames on whose every row a forest is run during the test."""
+    inputs, predict = [], DefaultModel.predict_binned
+
+    def recording(self, rows, *arguments, **options):
+        inputs.append(rows)
+        return predict(self, rows, *arguments, **options)
+
+    monkeypatch.setattr(DefaultModel, "predict_binned", recording)
+    return inputs
