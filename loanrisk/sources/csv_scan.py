@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from loanrisk.functions.csv_text import closes_quotes, ends_inside_quotes, is_blank
 from loanrisk.operators.ordered import in_order
 from loanrisk.operators.scaling import broadcast_if_small
-from loanrisk.session import checkpoint, ship_library, store
-from loanrisk.sources.text_files import TextSource, read_lines, without_line_end
+from loanrisk.session import checkpoint, ship_library
+from loanrisk.sources.text_files import TextSource, read_lines, store_lines, without_line_end
 
 # A case is the sum of the facts that hold. Bit n of `inside_before` and `inside_after`, and element
 # n of `records`, which counts the records begun in the block so far, describe case n.
@@ -49,7 +49,7 @@ def scan_records(spark: SparkSession, source: TextSource) -> tuple[DataFrame, Da
         "stays_open": ~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line)),
         "closes": closes_quotes(line),
     }
-    pieces = store(lines.withColumns(traits).mapInArrow(_pieces, _PIECES), "csv-pieces")
+    pieces = store_lines(lines.withColumns(traits).mapInArrow(_pieces, _PIECES), "csv-pieces")
     blocks = broadcast_if_small(_settle(pieces.where("is_last"), listing))
 
     case = F.col("case")

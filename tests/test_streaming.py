@@ -33,6 +33,7 @@ from tests.support import (
     loan,
     rows_of,
     setting,
+    write_csv,
     write_parquet,
 )
 
@@ -139,6 +140,19 @@ def test_loading_a_watched_folder_of_csv_files(spark, tmp_path):
     )
 
 
+def test_many_small_files_share_few_tasks(spark, tmp_path):
+    folder = write_csv(tmp_path / "in", **{f"f{n}": [HEADER, csv_line()] for n in range(600)})
+    settings, tracker = spark.conf.getAll, spark.sparkContext.statusTracker()
+    job = start_loading_files(spark, Feed(folder), f"{tmp_path}/loans", f"{tmp_path}/files")
+    assert spark.streams.get(job.id) is not None
+    job.awaitTermination()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job.runId))
+    stages = [tracker.getStageInfo(stage) for each in jobs for stage in each.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 12
+    assert read_table(spark, f"{tmp_path}/loans").count() == 600
+    assert spark.conf.getAll == settings
+
+
 def test_request_files_score_like_a_table_in_batch_and_stream(spark, model, tmp_path):
     bodies = [json.dumps(loan(n, int_rate=n, issue_d=None)) for n in range(1, 30)]
     bodies[3:7] = [bodies[3][:-20], "", "  ", "[]"]
