@@ -153,6 +153,17 @@ def test_reasons_equal_rescoring_each_altered_loan(spark, small_dir, small_model
         assert reason.score_increase == pytest.approx(increase)
 
 
+def test_reasons_are_found_per_profile_beyond_the_broadcast_limit(
+    spark, small_dir, small_model, forest_inputs
+):
+    examples = model.training_set(spark, small_dir)
+    with setting(spark, BROADCAST_LIMIT_SETTING, -1):
+        reasons = high_score_reasons(small_model, examples.union(examples))
+    distinct = small_model.binning.transform(examples).select(*profiles.PROFILE).distinct()
+    assert forest_inputs[0].count() == distinct.count()
+    assert_same_rows(reasons, rows_of(high_score_reasons(small_model, examples)) * 2)
+
+
 def test_reasons_come_strongest_first(spark, odd_dir):
     by_loan = defaultdict(list)
     for row in model.explain_scores(spark, odd_dir).orderBy("position").collect():
@@ -172,6 +183,8 @@ def test_scoring_each_profile_once_equals_scoring_every_loan(spark, odd_dir, sma
     with setting(spark, BROADCAST_LIMIT_SETTING, -1):
         one_by_one = small_model.predict(examples)
     assert_same_rows(small_model.predict(examples), one_by_one)
+    every_loan = small_model.predict_binned(small_model.binning.transform(examples))
+    assert_same_rows(one_by_one, every_loan.drop(*profiles.BINS))
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
