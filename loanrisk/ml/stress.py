@@ -1,8 +1,9 @@
 """What the model makes of the portfolio if rates rise or incomes fall."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +11,11 @@ from loanrisk.functions.reshape import as_rows, record
 from loanrisk.functions.risk import HIGH_EDGE, risk_score
 from loanrisk.ml.features import complete_loans
 from loanrisk.ml.forest import DefaultModel
+from loanrisk.ml.profiles import BINS, LOANS, PROFILE
 from loanrisk.schema import FEATURES, PROBABILITY
+from loanrisk.session import checkpoint
+
+_SHOCKED_BINS = ("int_rate_bin", "annual_inc_bin")
 
 
 class Scenario(NamedTuple):
@@ -31,25 +36,41 @@ STANDARD_SCENARIOS = {
 def stress_by_grade(
     model: DefaultModel, loans: DataFrame, scenarios: Mapping[str, Scenario]
 ) -> DataFrame:
-    """Per scenario and grade: the complete loans' risk, and how many enter or leave high risk."""
+    """Per scenario and grade: the complete loans' risk, and how many enter or leave high risk.
+
+    One scan totals the loans that score alike in every scenario. All else works on those totals.
+    """
     shocks = [
-        record(
-            scenario=F.lit(name),
-            int_rate=F.col("int_rate") + scenario.rate_shift,
-            annual_inc=F.col("annual_inc") * scenario.income_factor,
-        )
-        for name, scenario in scenarios.items()
+        record(scenario=F.lit(name), **{bin: F.col(f"{bin}_{number}") for bin in _SHOCKED_BINS})
+        for number, name in enumerate(scenarios)
     ]
-    fixed = [name for name in FEATURES if name not in ("int_rate", "annual_inc")]
-    unstressed = model.predict(complete_loans(loans).select(*FEATURES), "unstressed")
-    stressed = model.predict(unstressed.select(*fixed, "unstressed", as_rows(shocks)))
+    fixed = [name for name in PROFILE if name not in _SHOCKED_BINS]
+    totals = checkpoint(_totals(loans, model.binning, scenarios.values()))
+    unstressed = checkpoint(model.predict_profiles(totals, "unstressed"))
+    shocked = unstressed.select(*fixed, LOANS, "exposure", "unstressed", as_rows(shocks))
+    stressed = model.predict_profiles(shocked)
     is_high, was_high = risk_score() > HIGH_EDGE, risk_score("unstressed") > HIGH_EDGE
+    size = F.col(LOANS)
     return stressed.groupBy("scenario", "grade").agg(
-        F.count("*").alias("loan_count"),
-        F.sum("loan_amnt").alias("total_exposure"),
-        F.avg(PROBABILITY).alias("avg_probability"),
-        F.sum(F.col("loan_amnt") * F.col(PROBABILITY)).alias("weighted_exposure"),
-        F.count_if(is_high).alias("high_risk_loans"),
-        F.count_if(is_high & ~was_high).alias("entered_high_risk"),
-        F.count_if(was_high & ~is_high).alias("left_high_risk"),
+        F.sum(size).alias("loan_count"),
+        F.sum("exposure").alias("total_exposure"),
+        (F.sum(size * F.col(PROBABILITY)) / F.sum(size)).alias("avg_probability"),
+        F.sum(F.col("exposure") * F.col(PROBABILITY)).alias("weighted_exposure"),
+        F.sum(size * is_high.cast("int")).alias("high_risk_loans"),
+        F.sum(size * (is_high & ~was_high).cast("int")).alias("entered_high_risk"),
+        F.sum(size * (was_high & ~is_high).cast("int")).alias("left_high_risk"),
     )
+
+
+def _totals(loans: DataFrame, binning: Bucketizer, scenarios: Iterable[Scenario]) -> DataFrame:
+    """``loans`` and ``exposure`` by profile and by the bins that each numbered scenario gives."""
+    rows = complete_loans(loans).select(*FEATURES)
+    rows = rows.withColumns({"rate": F.col("int_rate"), "income": F.col("annual_inc")})
+    rate, income, keys = F.col("rate"), F.col("income"), list(PROFILE)
+    for number, (shift, factor) in enumerate(scenarios):
+        shocked = rows.withColumns({"int_rate": rate + shift, "annual_inc": income * factor})
+        numbered = {bin: f"{bin}_{number}" for bin in _SHOCKED_BINS}
+        rows = binning.transform(shocked).withColumnsRenamed(numbered).drop(*BINS)
+        keys += numbered.values()
+    rows = binning.transform(rows.withColumns({"int_rate": rate, "annual_inc": income}))
+    return rows.groupBy(*keys).agg(F.count("*").alias(LOANS), F.sum("loan_amnt").alias("exposure"))
