@@ -12,6 +12,7 @@ from loanrisk.ml.features import complete_loans, training_examples
 from loanrisk.ml.forest import DefaultModel, ForestSettings
 from loanrisk.ml.stress import STANDARD_SCENARIOS
 from loanrisk.operators.changes import apply_changes
+from loanrisk.operators.scaling import BROADCAST_LIMIT_SETTING
 from loanrisk.plans import promotion, rescoring
 from loanrisk.plans.modelling import stress_test, train_model
 from loanrisk.queries import model as queries
@@ -26,6 +27,7 @@ from tests.support import (
     loan,
     pairwise_auc,
     rows_of,
+    setting,
     stop,
     values_of,
     write_parquet,
@@ -94,6 +96,17 @@ def test_only_new_and_altered_loans_reach_the_model(spark, model, tmp_path, monk
     assert values_of(live.read(), "score_state", "id") == ["kept", "rescored", "added"]
 
 
+def test_starting_loans_are_scored_per_profile_beyond_the_broadcast_limit(
+    spark, model, tmp_path, forest_inputs
+):
+    live = rescoring.LiveScores(spark, str(tmp_path), model)
+    with setting(spark, BROADCAST_LIMIT_SETTING, -1):
+        live.start_from(frame(spark, map(loan, range(50)), schema.LOANS))
+    assert [rows.count() for rows in forest_inputs] == [1]
+    scores = rows_of(live.read(), "score_state", "first_probability", PROBABILITY)
+    assert [(state, first == present) for state, first, present in scores] == [("kept", True)] * 50
+
+
 def test_only_a_strictly_better_candidate_is_served(spark, tmp_path):
     def portfolio(name, is_risky):
         loans = [
