@@ -157,11 +157,12 @@ def test_reasons_are_found_per_profile_beyond_the_broadcast_limit(
     spark, small_dir, small_model, forest_inputs
 ):
     examples = model.training_set(spark, small_dir)
+    twice = examples.union(examples)
     with setting(spark, BROADCAST_LIMIT_SETTING, -1):
-        reasons = high_score_reasons(small_model, examples.union(examples))
+        reasons = high_score_reasons(small_model, twice)
     distinct = small_model.binning.transform(examples).select(*profiles.PROFILE).distinct()
     assert forest_inputs[0].count() == distinct.count()
-    assert_same_rows(reasons, rows_of(high_score_reasons(small_model, examples)) * 2)
+    assert_same_rows(reasons, high_score_reasons(small_model, twice))
 
 
 def test_reasons_come_strongest_first(spark, odd_dir):
