@@ -18,7 +18,10 @@ from loanrisk.sources.loans import read_loans
 from loanrisk.sources.tables import replace_table, storage_location
 from loanrisk.sources.versions import current_folder
 
-_SCORE_FIELDS = f"{PROBABILITY} double, first struct<{schema.FEATURE_FIELDS}, {PROBABILITY} double>"
+_SCORE_FIELDS = (
+    f"{PROBABILITY} double, is_first boolean, "
+    f"first struct<{schema.FEATURE_FIELDS}, {PROBABILITY} double>"
+)
 
 
 @dataclass(frozen=True)
@@ -34,43 +37,58 @@ class LiveScores:
 
     @property
     def loans(self) -> LiveLoans:
-        """The loans with their present probability and their ``first`` features and probability."""
+        """The loans with their present probability and their ``first`` features and probability.
+
+        Until a starting loan changes, it is marked ``is_first`` instead of holding them twice.
+        """
         return LiveLoans(self.spark, self.location, extra_fields=_SCORE_FIELDS)
 
     def start_from(self, loans: DataFrame) -> None:
         """Score and store the complete starting loans, unless that has been done."""
         if not self.loans.is_started():
             scored = self.model.predict(complete_loans(loans))
-            self.loans.start_from(scored.withColumn("first", F.struct(*FEATURES, PROBABILITY)))
+            self.loans.start_from(scored.withColumn("is_first", F.lit(True)))
 
-    def apply(self, changes: DataFrame) -> None:
-        """Take a batch of changes. Only loans that are new or have other features are scored."""
-        still_valid = F.when(_has_features_of("before"), F.col(f"before.{PROBABILITY}"))
-        entries = (
-            self.loans.effects(changes)
-            .withColumns({PROBABILITY: still_valid, "first": F.col("before.first")})
-            .drop("before")
-        )
-        is_due = F.isnull(PROBABILITY) & all_present(FEATURES) & ~F.col("is_deleted")
-        scored = self.model.predict(entries.where(is_due).drop(PROBABILITY))
-        self.loans.apply(entries.where(~is_due).unionByName(scored))
+    def apply(self, *batches: DataFrame) -> None:
+        """Take batches of changes in turn, scoring only loans that are new or have other features.
+
+        The snapshot is rewritten at most once, and only to merge what earlier calls left pending.
+        """
+        self.loans.merge_if_due()
+        for changes in batches:
+            self.loans.append(self._scored_effects(changes))
 
     def read(self) -> DataFrame:
         """The score of every present, complete loan, and how it relates to the first scoring."""
         state = (
-            F.when(F.isnull("first"), "added")
+            F.when(F.col("is_first"), "kept")
+            .when(F.isnull("first"), "added")
             .when(_has_features_of("first"), "kept")
             .otherwise("rescored")
         )
+        own = F.when(F.col("is_first"), F.col(PROBABILITY))
         scores = complete_loans(self.loans.entries().where(~F.col("is_deleted"))).select(
             "id",
             *FEATURES,
             state.alias("score_state"),
-            F.col(f"first.{PROBABILITY}").alias("first_probability"),
+            F.coalesce(own, f"first.{PROBABILITY}").alias("first_probability"),
             PROBABILITY,
         )
         return with_portfolio_score(scores)
 
+    def _scored_effects(self, changes: DataFrame) -> DataFrame:
+        still_valid = F.when(_has_features_of("before"), F.col(f"before.{PROBABILITY}"))
+        replaced = F.struct(*(f"before.{name}" for name in (*FEATURES, PROBABILITY)))
+        first = F.when(F.col("before.is_first"), replaced).otherwise(F.col("before.first"))
+        entries = (
+            self.loans.effects(changes)
+            .withColumns({PROBABILITY: still_valid, "is_first": F.lit(False), "first": first})
+            .drop("before")
+        )
+        is_due = F.isnull(PROBABILITY) & all_present(FEATURES) & ~F.col("is_deleted")
+        scored = self.model.predict(entries.where(is_due).drop(PROBABILITY))
+        return entries.where(~is_due).unionByName(scored)
+
 
 def rescore_changed_loans(
     spark: SparkSession,
@@ -89,8 +107,7 @@ def rescore_changed_loans(
     model_version = posixpath.basename(current_folder(spark, model_location))
     live = LiveScores(spark, f"{storage_location(spark, table)}/_live/{model_version}", model)
     live.start_from(read_loans(spark, loan_table))
-    for batch in in_batches(changes, batches):
-        live.apply(batch)
+    live.apply(*in_batches(changes, batches))
     return replace_table(live.read(), table)
 
 

@@ -1,9 +1,12 @@
 """Stored loans and marts under late, repeated and interrupted batches of changes."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from loanrisk import schema
+from loanrisk.operators.scaling import BROADCAST_LIMIT_SETTING, split_by_ids
 from loanrisk.plans import incremental
 from loanrisk.plans.incremental import IncrementalMart
 from loanrisk.plans.merging import LiveLoans, merge_changes
@@ -98,3 +101,29 @@ def test_a_small_batch_reads_only_part_of_the_snapshot(spark, small_dir, tmp_pat
     assert len(live.records_near(batch).inputFiles()) == 2
     found = rows_of(live.effects(batch), "id", "before.id")
     assert sorted(found) == [(-5, None), (3, 3), (1900, 1900)]
+
+
+@pytest.mark.parametrize("limit", [-1, 500, 10**6], ids=["full bitmap", "sparse bitmap", "ids"])
+def test_splitting_by_ids_is_exact_at_any_broadcast_limit(spark, limit):
+    ids, wanted = [None, None, 7, 8, 2**62, *range(-500, 500)], range(-700, 700, 7)
+    rows = frame(spark, [(id,) for id in ids], "id bigint")
+    lookup = frame(spark, [(id,) for id in [None, 7, *wanted]], "id int")
+    with setting(spark, BROADCAST_LIMIT_SETTING, limit):
+        among, others = split_by_ids(rows, lookup)
+    assert Counter(rows_of(among)) == Counter((id,) for id in ids if id in wanted)
+    assert Counter(rows_of(others)) == Counter((id,) for id in ids if id not in wanted)
+
+
+def test_the_snapshot_is_thinned_before_a_large_batch_shuffles_it(spark, tmp_path, capsys):
+    live = LiveLoans(spark, str(tmp_path), merge_share=1000)
+    live.start_from(frame(spark, map(loan, range(1000)), schema.LOANS))
+    batch = changes_of(spark, *(change(id, id, day=1, grade="B") for id in range(0, 1000, 20)))
+    with setting(spark, BROADCAST_LIMIT_SETTING, 1000):
+        assert sorted(rows_of(live.effects(batch), "before.id")) == rows_of(batch, "id")
+        live.apply(batch)
+        current = live.read()
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        current.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out.partition("ShuffledHashJoin")[2]
+    expected = [(id, "A" if id % 20 else "B") for id in range(1000)]
+    assert sorted(rows_of(current, "id", "grade")) == expected

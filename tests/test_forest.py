@@ -14,7 +14,7 @@ from loanrisk.ml import features, profiles
 from loanrisk.ml.forest import DefaultModel, ForestSettings, ModelNotFound, NoTrainingData
 from loanrisk.ml.reasons import high_score_reasons
 from loanrisk.ml.splits import with_split
-from loanrisk.operators.scaling import BROADCAST_LIMIT_SETTING
+from loanrisk.operators.scaling import BROADCAST_LIMIT_SETTING, fits_broadcast
 from loanrisk.plans import modelling
 from loanrisk.queries import applications, model, streams
 from loanrisk.queries.definitions import sql_definitions
@@ -188,6 +188,30 @@ def test_scoring_each_profile_once_equals_scoring_every_loan(spark, odd_dir, sma
     assert_same_rows(one_by_one, every_loan.drop(*profiles.BINS))
 
 
+def test_profiles_that_share_a_key_are_scored_without_a_shuffle(spark, small_model, capsys):
+    loans = [loan(id, annual_inc=2000.0 * id) for id in range(100)]
+    binned = small_model.binning.transform(frame(spark, loans, schema.LOANS))
+    with setting(spark, BROADCAST_LIMIT_SETTING, 1500):
+        assert not fits_broadcast(binned.select(*profiles.PROFILE).distinct())
+        scored = small_model.predict_profiles(binned)
+    scored.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+    assert_same_rows(scored, small_model.predict_binned(binned))
+
+
+def test_training_encodes_each_profile_once(spark, monkeypatch):
+    encoded, transform = [], features.Encoder.transform
+
+    def recording(self, rows):
+        encoded.append(rows.count())
+        return transform(self, rows)
+
+    monkeypatch.setattr(features.Encoder, "transform", recording)
+    loans = frame(spark, [loan(id, grade="AB"[id % 2]) for id in range(50)], schema.LOANS)
+    DefaultModel.fit(features.training_examples(loans), SMALL_FOREST)
+    assert encoded == [2]
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_profiles_account_for_every_loan(spark, request, tables):
     examples = model.training_set(spark, request.getfixturevalue(tables))

@@ -19,6 +19,7 @@ from loanrisk.queries import model as queries
 from loanrisk.queries.folder import load, path_of
 from loanrisk.schema import FEATURES, LABEL, PROBABILITY
 from loanrisk.sources.run_log import RunLog
+from loanrisk.sources.versions import superseded_folders
 from tests.support import (
     Stopped,
     assert_same_rows,
@@ -107,6 +108,33 @@ def test_starting_loans_are_scored_per_profile_beyond_the_broadcast_limit(
     assert [(state, first == present) for state, first, present in scores] == [("kept", True)] * 50
 
 
+def test_batches_leave_the_snapshot_until_the_next_call(spark, location, model, tmp_path):
+    loans = write_parquet(tmp_path / "loans.parquet", map(loan, range(1, 6)), schema.LOANS)
+    changes = [
+        change(1, 1, day=9, int_rate=25.0),
+        change(2, 2, day=1, int_rate=25.0),
+        change(3, 1, day=2, int_rate=5.0),
+        change(4, 3, day=2, is_deleted=True),
+        change(5, 2, day=3),
+        change(6, 6, day=3),
+    ]
+
+    def rescore(changes) -> tuple[list[tuple], int]:
+        arguments = location, loans, frame(spark, changes, schema.LOAN_CHANGES), f"{tmp_path}/out"
+        scores = rescoring.rescore_changed_loans(spark, *arguments)
+        (snapshots,) = tmp_path.glob("out/_live/*/snapshot")
+        rows = rows_of(scores, "id", "score_state", "first_probability", PROBABILITY)
+        return sorted(rows), len(superseded_folders(spark, str(snapshots)))
+
+    afresh = scores_by_id(model, frame(spark, [loan(1), loan(2, int_rate=25.0)], schema.LOANS))
+    usual, costly = afresh[1][1], afresh[2][1]
+    kept, rescored = ("kept", usual, usual), ("rescored", usual, costly)
+    expected = [(1, *rescored), (2, *kept), (4, *kept), (5, *kept), (6, "added", None, usual)]
+    assert rescore(changes) == (expected, 0)
+    expected[2] = (4, *rescored)
+    assert rescore([change(7, 4, day=4, int_rate=25.0)]) == (expected, 1)
+
+
 def test_only_a_strictly_better_candidate_is_served(spark, tmp_path):
     def portfolio(name, is_risky):
         loans = [
